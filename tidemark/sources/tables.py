@@ -35,7 +35,7 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if os.path.isdir(path):
-        return reader.parquet(path)
+        return reader.option("recursiveFileLookup", "true").parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
 
 
