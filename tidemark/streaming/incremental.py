@@ -54,8 +54,9 @@ class EventTimeJob:
     order_col: str = "seq"
     prepare: Callable[[DataFrame], tuple[DataFrame, DataFrame | None]] = field(
         default=lambda df: (df, None))
-    # on_batch(accepted_rows_of_this_batch, all_accepted_rows) -> {output: rows}
-    on_batch: Callable[[DataFrame, DataFrame], dict[str, DataFrame]] | None = None
+    # on_batch(accepted rows of this batch, all accepted rows with their
+    # batch_id, this batch's id) -> {output: rows}
+    on_batch: Callable[[DataFrame, DataFrame, int], dict[str, DataFrame]] | None = None
 
     def path(self, *parts: str) -> str:
         return os.path.join(self.job_dir, *parts)
@@ -99,7 +100,8 @@ class EventTimeJob:
         hi = None if max_ts is None else max_ts - self.bound_s
         if self.on_batch is not None:
             fresh = written.where(~F.col("late")).drop("late", "prev_max_ts")
-            for name, rows in self.on_batch(fresh, self.accepted(spark)).items():
+            every = spark.read.parquet(self.path("intake")).where(~F.col("late")).drop("late", "prev_max_ts")
+            for name, rows in self.on_batch(fresh, every, batch_id).items():
                 rows.write.mode("overwrite").parquet(self.path(name, f"step={batch_id:012d}"))
         if hi is not None and (lo is None or hi > lo):
             acc = self.accepted(spark)

@@ -87,10 +87,10 @@ def visitors_upsert_job(job_dir: str) -> EventTimeJob:
     recounted from all their accepted views and written as updates; the
     current table is the latest update per window end.
     """
-    def on_batch(fresh: DataFrame, acc: DataFrame):
+    def on_batch(fresh: DataFrame, acc: DataFrame, batch_id: int):
         touched = fresh.where(F.col("behavior") == trending.VIEW).select(
             traffic.hour_end("ts").alias("we")).distinct()
-        views = acc.withColumn("we", traffic.hour_end("ts")).join(touched, "we", "left_semi")
+        views = acc.drop("batch_id").withColumn("we", traffic.hour_end("ts")).join(touched, "we", "left_semi")
         counts = traffic.unique_visitors_bitmap(views.drop("we"))
         return {"updates": counts}
     return EventTimeJob(job_dir, {}, BEHAVIOR_BOUND_S, on_batch=on_batch,
@@ -103,6 +103,47 @@ def latest_per_key(updates: DataFrame, keys: list[str], value_cols: list[str], v
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
 
 
+def _sql_top5(rows: DataFrame) -> DataFrame:
+    """Row numbers 1-5 of items per hopping hour window over all behaviours."""
+    counts = trending.hopping_counts(rows)
+    from tidemark.operators.ranking import top_n
+    ranked = top_n(counts, ["window_end"], [F.col("cnt").desc(), F.col("item_id").asc()], 5, "row_num")
+    return ranked.select("item_id", "window_end", F.col("row_num").cast("int").alias("row_num"))
+
+
+def changelog_job(job_dir: str) -> EventTimeJob:
+    """Additions and retractions that keep a live top 5 per hopping window.
+
+    After each micro-batch the windows it touched are ranked twice, over the
+    rows accepted before it and over the rows accepted up to it; rows only
+    in the old ranking are retracted and rows only in the new one added.
+    Replaying the log in step order rebuilds the current ranking.
+    """
+    def on_batch(fresh: DataFrame, acc: DataFrame, batch_id: int):
+        ends = trending.hopping_counts(fresh.select("item_id", "ts")).select("window_end").distinct()
+        lo = fresh.agg(F.min("ts")).first()[0]
+        if lo is None:
+            empty = acc.sparkSession.createDataFrame(
+                [], "is_add boolean, item_id bigint, window_end timestamp, row_num int")
+            return {"changes": empty}
+        scope = ts_range(acc, "ts", lo - trending.HOUR, None).select("item_id", "ts", "batch_id")
+        new = _sql_top5(scope.drop("batch_id")).join(ends, "window_end", "left_semi")
+        old = _sql_top5(scope.where(F.col("batch_id") < batch_id).drop("batch_id")).join(ends, "window_end", "left_semi")
+        cols = ["item_id", "window_end", "row_num"]
+        retract = old.select(*cols).exceptAll(new.select(*cols)).select(F.lit(False).alias("is_add"), *cols)
+        add = new.select(*cols).exceptAll(old.select(*cols)).select(F.lit(True).alias("is_add"), *cols)
+        return {"changes": retract.unionByName(add)}
+    return EventTimeJob(job_dir, {}, BEHAVIOR_BOUND_S, on_batch=on_batch,
+                        prepare=lambda b: (b.select("item_id", "ts", "seq"), None))
+
+
+def apply_changelog(changes: DataFrame) -> DataFrame:
+    """The ranking a changelog leads to: rows added more often than retracted."""
+    net = changes.groupBy("item_id", "window_end", "row_num").agg(
+        F.sum(F.when(F.col("is_add"), 1).otherwise(-1)).alias("n"))
+    return net.where(F.col("n") > 0).select("item_id", "window_end", "row_num")
+
+
 # -- web logs ----------------------------------------------------------------------
 
 def url_views_job(job_dir: str) -> EventTimeJob:
@@ -230,6 +271,12 @@ def unique_visitors_stream_upsert(spark: SparkSession, base_dir: str, max_files:
     return latest_per_key(job.log(spark, "updates"), ["window_end"], ["visitors"])
 
 
+def hot_items_changelog(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
+    """Changelog rows: step (micro-batch), is_add, item_id, window_end, row_num."""
+    job = _run(spark, changelog_job(new_run_dir(spark, "hot_items_changelog")), base_dir, "user_behavior", max_files)
+    return job.log(spark, "changes").select("step", "is_add", "item_id", "window_end", "row_num")
+
+
 def url_views_stream(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
     job = _run(spark, url_views_job(new_run_dir(spark, "url_views_stream")), base_dir, "access_log", max_files)
     return job.result(spark, "counts")
