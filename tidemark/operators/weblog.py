@@ -41,24 +41,30 @@ def url_request_lists(requests: DataFrame, size_s: int = TEN_MINUTES, slide_s: i
     """Per URL and sliding window, its requests in (ts, line_id) order as one text.
 
     The text is the URL, a colon, and the requests joined by commas, each
-    written as ``ApachelogEvent(ip,user_id,epoch_ms,method,url)``.
+    written as ``ApachelogEvent(ip,user_id,epoch_ms,method,url)``.  Requests
+    are first joined per (URL, pane) in order; each window then joins the
+    texts of its panes in pane order, so a window sorts at most
+    ``size / slide`` pieces however many requests it holds.
     """
     if size_s % slide_s:
         raise ValueError("window size must be a multiple of the slide")
     n = size_s // slide_s
     r = with_epoch(requests)
-    pane = floor_div("ts_s", slide_s)
     item = F.struct(
         F.col("ts_s"), F.col("line_id"),
         F.format_string("ApachelogEvent(%s,%s,%d,%s,%s)", "ip", "user_id", F.unix_millis("ts"), "method", "url")
         .alias("text"))
-    fanned = r.select("url", F.explode(F.sequence(pane + 1, pane + n)).alias("end_idx"), item.alias("req"))
-    grouped = fanned.groupBy("url", "end_idx").agg(F.array_sort(F.collect_list("req")).alias("reqs"))
+    panes = r.groupBy("url", floor_div("ts_s", slide_s).alias("pane")).agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(item)), lambda x: x["text"]), ",").alias("text"),
+        F.count(F.lit(1)).alias("n"))
+    fanned = panes.select("url", F.explode(F.sequence(F.col("pane") + 1, F.col("pane") + n)).alias("end_idx"),
+                          F.struct("pane", "text", "n").alias("piece"))
+    grouped = fanned.groupBy("url", "end_idx").agg(F.array_sort(F.collect_list("piece")).alias("pieces"))
     return grouped.select(
         "url",
         event_time(F.col("end_idx") * slide_s).alias("window_end"),
-        F.size("reqs").cast("long").alias("n_requests"),
-        F.concat(F.col("url"), F.lit(":"), F.array_join(F.transform("reqs", lambda x: x["text"]), ","))
+        F.aggregate("pieces", F.lit(0).cast("long"), lambda acc, x: acc + x["n"]).alias("n_requests"),
+        F.concat(F.col("url"), F.lit(":"), F.array_join(F.transform("pieces", lambda x: x["text"]), ","))
         .alias("requests"))
 
 

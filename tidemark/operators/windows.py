@@ -74,21 +74,21 @@ def sliding_count_runs(df: DataFrame, ts_col: str, keys: Sequence[str], size_s:
     """
     n = _check(size_s, slide_s)
     panes = pane_counts(df, ts_col, keys, slide_s)
-    changes = panes.select(*keys, (F.col("pane") + 1).alias("k"), F.col("n").alias("d")).unionByName(
-        panes.select(*keys, (F.col("pane") + n + 1).alias("k"), (-F.col("n")).alias("d")))
-    points = changes.groupBy(*keys, "k").agg(F.sum("d").alias("d")).where(F.col("d") != 0)
-    w = Window.partitionBy(*keys).orderBy("k")
+    changes = panes.select(*keys, (F.col("pane") + 1).alias("_k"), F.col("n").alias("_d")).unionByName(
+        panes.select(*keys, (F.col("pane") + n + 1).alias("_k"), (-F.col("n")).alias("_d")))
+    points = changes.groupBy(*keys, "_k").agg(F.sum("_d").alias("_d")).where(F.col("_d") != 0)
+    w = Window.partitionBy(*keys).orderBy("_k")
     runs = points.select(
-        *keys, "k",
-        F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("level"),
-        F.lead("k").over(w).alias("next_k"))
-    runs = runs.where(F.col("level") > 0)
+        *keys, "_k",
+        F.sum("_d").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_level"),
+        F.lead("_k").over(w).alias("_next"))
+    runs = runs.where(F.col("_level") > 0)
     return runs.select(
         *keys,
-        (F.col("k") * slide_s).alias("first_end_s"),
-        ((F.col("next_k") - 1) * slide_s).alias("last_end_s"),
-        (F.col("next_k") - F.col("k")).alias("windows"),
-        F.col("level").cast("long").alias(out_col))
+        (F.col("_k") * slide_s).alias("first_end_s"),
+        ((F.col("_next") - 1) * slide_s).alias("last_end_s"),
+        (F.col("_next") - F.col("_k")).alias("windows"),
+        F.col("_level").cast("long").alias(out_col))
 
 
 def expand_runs(runs: DataFrame, keys: Sequence[str], slide_s: int, out_col: str = "count",
