@@ -103,7 +103,7 @@ def latest_per_key(updates: DataFrame, keys: list[str], value_cols: list[str], v
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
 
 
-def _sql_top5(rows: DataFrame) -> DataFrame:
+def sql_top5(rows: DataFrame) -> DataFrame:
     """Row numbers 1-5 of items per hopping hour window over all behaviours."""
     counts = trending.hopping_counts(rows)
     from tidemark.operators.ranking import top_n
@@ -127,8 +127,8 @@ def changelog_job(job_dir: str) -> EventTimeJob:
                 [], "is_add boolean, item_id bigint, window_end timestamp, row_num int")
             return {"changes": empty}
         scope = ts_range(acc, "ts", lo - trending.HOUR, None).select("item_id", "ts", "batch_id")
-        new = _sql_top5(scope.drop("batch_id")).join(ends, "window_end", "left_semi")
-        old = _sql_top5(scope.where(F.col("batch_id") < batch_id).drop("batch_id")).join(ends, "window_end", "left_semi")
+        new = sql_top5(scope.drop("batch_id")).join(ends, "window_end", "left_semi")
+        old = sql_top5(scope.where(F.col("batch_id") < batch_id).drop("batch_id")).join(ends, "window_end", "left_semi")
         cols = ["item_id", "window_end", "row_num"]
         retract = old.select(*cols).exceptAll(new.select(*cols)).select(F.lit(False).alias("is_add"), *cols)
         add = new.select(*cols).exceptAll(old.select(*cols)).select(F.lit(True).alias("is_add"), *cols)
