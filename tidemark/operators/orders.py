@@ -18,20 +18,20 @@ CREATE = "create"
 PAY = "pay"
 
 
-def _distinct_events(orders: DataFrame) -> DataFrame:
-    """Distinct (order_id, ts, kind) with kind 0 for creates and 1 for pays."""
+def _events(orders: DataFrame) -> DataFrame:
+    """(order_id, ts, kind) of creates (kind 0) and pays (kind 1)."""
     return (orders.where(F.col("event_type").isin(CREATE, PAY))
-            .select("order_id", "ts", F.when(F.col("event_type") == PAY, 1).otherwise(0).alias("kind"))
-            .distinct())
+            .select("order_id", "ts", F.when(F.col("event_type") == PAY, 1).otherwise(0).alias("kind")))
 
 
 def judged_creates(orders: DataFrame, timeout_s: int = TIMEOUT_S, before_s: int = 0) -> DataFrame:
     """Distinct creates with ``paid``: a pay of the order lies in
-    ``[c - before_s, c + timeout_s]``."""
-    ev = _distinct_events(orders)
+    ``[c - before_s, c + timeout_s]``.  The window runs on the raw events
+    and copies are dropped afterwards, on the same partitioning by order,
+    so the job shuffles once."""
     w = Window.partitionBy("order_id").orderBy("ts").rangeBetween(-before_s, timeout_s)
-    return (ev.withColumn("paid", F.max("kind").over(w) == 1)
-            .where(F.col("kind") == 0).select("order_id", F.col("ts").alias("create_ts"), "paid"))
+    return (_events(orders).withColumn("paid", F.max("kind").over(w) == 1)
+            .where(F.col("kind") == 0).select("order_id", F.col("ts").alias("create_ts"), "paid").distinct())
 
 
 def timeout_msg(order_id: Column) -> Column:
@@ -115,12 +115,12 @@ def timeout_rate_hourly(orders: DataFrame, timeout_s: int = TIMEOUT_S, size_s: i
 def pay_delays(orders: DataFrame) -> DataFrame:
     """Per distinct create, seconds to the first pay at or after it (creates
     never paid afterwards are left out)."""
-    ev = _distinct_events(orders)
     w = (Window.partitionBy("order_id").orderBy(F.col("ts").desc(), F.col("kind").desc())
          .rowsBetween(Window.unboundedPreceding, 0))
-    nxt = ev.withColumn("next_pay", F.min(F.when(F.col("kind") == 1, F.col("ts"))).over(w))
+    nxt = _events(orders).withColumn("next_pay", F.min(F.when(F.col("kind") == 1, F.col("ts"))).over(w))
     return (nxt.where((F.col("kind") == 0) & F.col("next_pay").isNotNull())
-            .select("order_id", F.col("ts").alias("create_ts"), (F.col("next_pay") - F.col("ts")).alias("delay")))
+            .select("order_id", F.col("ts").alias("create_ts"), (F.col("next_pay") - F.col("ts")).alias("delay"))
+            .distinct())
 
 
 def pay_delay_quantiles(orders: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -133,3 +133,18 @@ def pay_delay_quantiles(orders: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.percentile_approx("delay", [0.5, 0.9, 0.99], accuracy).alias("q"))
     return g.select("day", "n", F.col("q")[0].cast("long").alias("p50"), F.col("q")[1].cast("long").alias("p90"),
                     F.col("q")[2].cast("long").alias("p99"))
+
+
+def receipt_lag_daily(orders: DataFrame, receipts: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Seconds from a payment to its provider's first receipt, per pay
+    channel and UTC day of the payment: count and approximate quartiles
+    and 99th percentile.  Built on the tx_id reconciliation, so repeated
+    rows never count twice."""
+    matched = receipt_reconcile(orders, receipts).where(F.col("status") == "matched")
+    lag = matched.select(utc_day("pay_ts").alias("day"), "pay_channel",
+                         (F.col("receipt_ts") - F.col("pay_ts")).alias("lag_s"))
+    g = lag.groupBy("day", "pay_channel").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("lag_s", [0.5, 0.9, 0.99], accuracy).alias("q"))
+    return g.select("day", "pay_channel", "n", F.col("q")[0].cast("long").alias("p50"),
+                    F.col("q")[1].cast("long").alias("p90"), F.col("q")[2].cast("long").alias("p99"))

@@ -20,3 +20,16 @@ def arrival_counts(topic_lines: DataFrame, size_s: int = 60) -> DataFrame:
     g = (topic_lines.groupBy(end.alias("we"), "topic")
          .agg(F.count(F.lit(1)).alias("messages"), F.count(F.when(bad, 1)).alias("bad_messages")))
     return g.select(F.timestamp_micros("we").alias("window_end"), "topic", "messages", "bad_messages")
+
+
+def reject_reasons_hourly(topic_lines: DataFrame) -> DataFrame:
+    """Malformed messages per topic, reason and arrival hour, so a producer
+    that starts sending bad lines is noticed."""
+    reason = F.lit("unknown topic")
+    for topic, layout in LAYOUTS.items():
+        reason = F.when(F.col("topic") == topic, invalid_reason(F.col("value"), layout)).otherwise(reason)
+    us = 3600 * 1_000_000
+    end = (F.floor(F.unix_micros("arrived_at") / F.lit(us)).cast("long") + 1) * us
+    bad = topic_lines.select(end.alias("we"), "topic", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return (bad.groupBy("we", "topic", "reason").agg(F.count(F.lit(1)).alias("messages"))
+            .select(F.timestamp_micros("we").alias("window_end"), "topic", "reason", "messages"))

@@ -46,3 +46,8 @@ def order_timeout_rate_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
 def order_pay_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate pay-delay quantiles per UTC day."""
     return od.pay_delay_quantiles(_orders(spark, base_dir))
+
+
+def order_receipt_lag_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pay-to-receipt delay per pay channel and day."""
+    return od.receipt_lag_daily(_orders(spark, base_dir), read_table(spark, base_dir, "pay_receipts"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.topics import arrival_counts
+from tidemark.operators.topics import arrival_counts, reject_reasons_hourly
 from tidemark.sources.lines import Parsed, parse_topic, to_line
 from tidemark.sources.tables import read_table
 
@@ -43,3 +43,8 @@ def topic_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     """The behaviour log as comma-separated messages: seq and value."""
     b = read_table(spark, base_dir, "user_behavior")
     return b.select("seq", to_line("user_id", "item_id", "category_id", "behavior", "ts").alias("value"))
+
+
+def topic_reject_reasons_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Malformed messages per topic, reason and arrival hour."""
+    return reject_reasons_hourly(read_table(spark, base_dir, "topic_lines"))

@@ -210,6 +210,15 @@ def login_bursts_job(job_dir: str, lookback_s: int = BURST_LOOKBACK_S) -> EventT
     return EventTimeJob(job_dir, {"warnings": emit}, BEHAVIOR_BOUND_S)
 
 
+def ip_bursts_job(job_dir: str, lookback_s: int = BURST_LOOKBACK_S) -> EventTimeJob:
+    """Per-address burst warnings, written once the watermark passes their deadline."""
+    def emit(acc, lo, hi):
+        rows = ts_range(acc, "ts", _minus(lo, logins.HORIZON_S + lookback_s), hi)
+        b = logins.ip_fail_bursts(rows).withColumn("_d", F.col("first_ts") + logins.HORIZON_S)
+        return b.where(between("_d", lo, hi, lo_open=False, hi_closed=False)).drop("_d")
+    return EventTimeJob(job_dir, {"warnings": emit}, BEHAVIOR_BOUND_S)
+
+
 def login_pairs_job(job_dir: str) -> EventTimeJob:
     """Adjacent failed-login pairs, each written once its second row is final."""
     def emit(acc, lo, hi):
@@ -298,6 +307,12 @@ def login_fail_bursts_stream(spark: SparkSession, base_dir: str, max_files: int
     return job.result(spark, "warnings")
 
 
+def login_fail_bursts_by_ip_stream(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
+    job = _run(spark, ip_bursts_job(new_run_dir(spark, "login_fail_bursts_by_ip_stream")), base_dir, "login_log",
+               max_files)
+    return job.result(spark, "warnings")
+
+
 def login_fail_pairs_stream(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
     job = _run(spark, login_pairs_job(new_run_dir(spark, "login_fail_pairs_stream")), base_dir, "login_log", max_files)
     return job.result(spark, "matches")
