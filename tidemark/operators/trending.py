@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import leaderboard
 from tidemark.functions.time import event_time, utc_text
 from tidemark.operators.ranking import top_n
-from tidemark.operators.windows import pane_counts, sliding_counts, windows_from_panes
+from tidemark.operators.windows import pane_counts, sliding_counts
 
 HOUR = 3600
 FIVE_MINUTES = 300
@@ -131,13 +131,8 @@ def sql_views(counts: DataFrame, view_name: str) -> None:
     counts.createOrReplaceTempView(view_name)
 
 
-def panes_to_windows(panes: DataFrame, key: str, size_s: int, slide_s: int, out_col: str) -> DataFrame:
-    """Window counts from per-key pane counts (``key``, ``pane``, ``n``)."""
-    return windows_from_panes(panes, [key], size_s // slide_s, slide_s, out_col)
-
-
 __all__ = [
     "views", "key_views_sliding", "item_views_sliding", "top_keys", "hot_items", "hot_categories",
     "hopping_counts", "item_leaderboard", "hot_items_approx", "item_behavior_daily", "dedup_behavior",
-    "sql_views", "panes_to_windows", "pane_counts",
+    "sql_views", "pane_counts",
 ]

@@ -2,9 +2,11 @@
 
 Sliding windows are computed from panes: rows are first counted per
 (key, pane) where a pane is one slide long, which collapses the data with
-map-side partial aggregation, and only the pane counts are fanned out to
-the ``size / slide`` windows that contain them.  This keeps the fan-out off
-the raw rows, which matters for long windows with short slides.
+map-side partial aggregation.  A pane's count enters the window ending
+just after it and leaves ``size / slide`` windows later, so per key the
+window counts only change at those points: a running sum over the change
+points gives runs of windows with equal counts, and each run is expanded
+where it lies.  The fan-out never reaches a shuffle or a hash aggregate.
 """
 
 from __future__ import annotations
@@ -36,20 +38,13 @@ def sliding_counts(df: DataFrame, ts_col: str, keys: Sequence[str], size_s: int,
     """Rows per key in every window of ``size_s`` sliding by ``slide_s``.
 
     Returns ``keys``, ``window_end_s`` (epoch seconds) and ``out_col`` for
-    every window holding at least one row.
+    every window holding at least one row.  Computed from the runs of
+    :func:`sliding_count_runs`: only pane counts and change points are
+    shuffled, and each run is expanded in place, so no (key, window) pair is
+    hash-aggregated.
     """
-    n = _check(size_s, slide_s)
-    panes = pane_counts(df, ts_col, keys, slide_s)
-    return windows_from_panes(panes, keys, n, slide_s, out_col)
-
-
-def windows_from_panes(panes: DataFrame, keys: Sequence[str], n: int, slide_s: int,
-                       out_col: str = "count") -> DataFrame:
-    """Fan pane counts (``keys``, ``pane``, ``n``) out to the windows of ``n`` panes."""
-    fanned = panes.select(*keys, F.explode(F.sequence(F.col("pane") + 1, F.col("pane") + n)).alias("end_idx"),
-                          F.col("n"))
-    return (fanned.groupBy(*keys, "end_idx").agg(F.sum("n").cast("long").alias(out_col))
-            .select(*keys, (F.col("end_idx") * slide_s).alias("window_end_s"), out_col))
+    runs = sliding_count_runs(df, ts_col, keys, size_s, slide_s, out_col)
+    return expand_runs(runs, keys, slide_s, out_col)
 
 
 def tumbling_counts(df: DataFrame, ts_col: str, keys: Sequence[str], size_s: int,
