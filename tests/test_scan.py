@@ -40,3 +40,19 @@ def test_rank_within(spark):
     got = rank_within(df, ["k"], "v", "o", "r", bucket_s=37).select("k", "o", "r")
     want = df.select("k", "o", F.row_number().over(Window.partitionBy("k").orderBy("v", "o")).alias("r"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_with_previous_and_last_marked(spark):
+    from tidemark.operators.scan import last_marked_before, with_previous
+
+    rows = [(k, ts, o, ts % 3 == 0) for k, o, ts in ((r[0], r[1], r[2]) for r in _rows(300))]
+    df = spark.createDataFrame(rows, "k string, ts bigint, o bigint, flag boolean")
+    got = with_previous(df, ["k"], "ts", "o", ["o", "flag"], n=2, bucket_s=50)
+    w = Window.partitionBy("k").orderBy("ts", "o")
+    want = df.select("k", "o", F.lag("o", 1).over(w).alias("p1"), F.lag("o", 2).over(w).alias("p2"),
+                     F.lag("flag", 2).over(w).alias("f2"))
+    assert sorted(got.select("k", "o", "prev1_o", "prev2_o", "prev2_flag").collect()) == sorted(want.collect())
+    marked = last_marked_before(df, ["k"], "ts", "o", F.col("flag"), "last", bucket_s=50)
+    brute = df.select("k", "o", F.max(F.when(F.col("flag"), F.struct(F.col("ts").alias("ts"), F.col("o").alias("tie"))))
+                      .over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("last"))
+    assert sorted(marked.select("k", "o", "last").collect()) == sorted(brute.collect())

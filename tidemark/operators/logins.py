@@ -13,14 +13,16 @@ events of the segment).  Segments are short, so no key's whole history is
 ever gathered in one place.
 
 Pairs and triples: adjacent rows of a user (any status) that all failed,
-found with ``lag`` over the user's rows in (ts, seq) order.
+found from the rows just before each row in (ts, seq) order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.scan import last_marked_before, with_previous
+
 HORIZON_S = 2
 MIN_FAILS = 2
 FAIL = "fail"
@@ -31,12 +33,15 @@ _BURST = "struct<t0:bigint,last:bigint,cnt:bigint,users:array<bigint>>"
 
 
 def _segments(events: DataFrame, key: str, horizon_s: int) -> DataFrame:
-    w = Window.partitionBy(key).orderBy("ts", "seq")
-    prev_ts = F.lag("ts").over(w)
-    prev_ok = F.lag("is_fail").over(w)
-    starts = (prev_ts.isNull() | (F.col("ts") - prev_ts > horizon_s) | (~prev_ok)).cast("int")
-    seg = F.sum(F.col("_start")).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    return events.withColumn("_start", starts).withColumn("segment", seg)
+    """Add ``segment``: (ts, seq) of the event that opened the event's
+    segment.  A segment opens at a key's first event, after a success, and
+    after a gap longer than the horizon.  Predecessors and the latest
+    opening are found per (key, hour) piece, so a key with a large share of
+    the events is spread over its hours."""
+    p = with_previous(events, [key], "ts", "seq", ["ts", "is_fail"])
+    opens = (F.col("prev1_ts").isNull() | (F.col("ts") - F.col("prev1_ts") > horizon_s)
+             | ~F.col("prev1_is_fail"))
+    return last_marked_before(p, [key], "ts", "seq", opens, "segment").drop("prev1_ts", "prev1_is_fail")
 
 
 def _fold(events: Column, horizon_s: int, min_fails: int) -> Column:
@@ -102,20 +107,18 @@ def consecutive_fails(logins: DataFrame, steps: int = 2, within_s: int = HORIZON
                       inclusive: bool = False) -> DataFrame:
     """Runs of ``steps`` adjacent rows of a user, all failed, whose last and
     first times differ by less than ``within_s`` (or at most, with
-    ``inclusive``).  Matches may overlap."""
+    ``inclusive``).  Matches may overlap.  The rows before each row come
+    from the bucketed predecessor lookup."""
     if steps < 2:
         raise ValueError("a pattern needs at least two steps")
-    w = Window.partitionBy("user_id").orderBy("ts", "seq")
     back = steps - 1
-    r = logins.select(
-        "user_id", "ts", "seq", F.col("status"),
-        F.lag("ts", back).over(w).alias("first_ts"),
-        F.lag("seq", back).over(w).alias("first_seq"),
-        *[F.lag("status", i).over(w).alias(f"s{i}") for i in range(1, steps)])
-    span = F.col("ts") - F.col("first_ts")
+    r = with_previous(logins.select("user_id", "ts", "seq", "status"), ["user_id"], "ts", "seq",
+                      ["ts", "seq", "status"], n=back)
+    span = F.col("ts") - F.col(f"prev{back}_ts")
     ok = (F.col("status") == FAIL)
     for i in range(1, steps):
-        ok = ok & (F.col(f"s{i}") == FAIL)
+        ok = ok & (F.col(f"prev{i}_status") == FAIL)
     ok = ok & (span <= within_s if inclusive else span < within_s)
-    return r.where(ok).select("user_id", "first_seq", F.col("seq").alias("last_seq"), "first_ts",
-                              F.col("ts").alias("last_ts"), F.lit(MSG).alias("msg"))
+    return r.where(ok).select("user_id", F.col(f"prev{back}_seq").alias("first_seq"), F.col("seq").alias("last_seq"),
+                              F.col(f"prev{back}_ts").alias("first_ts"), F.col("ts").alias("last_ts"),
+                              F.lit(MSG).alias("msg"))

@@ -100,3 +100,58 @@ def rank_within(df: DataFrame, partition_cols: Sequence[str], ts_col: str, tie_c
     return (b.join(carried, on=[*keys, _B], how="inner")
             .withColumn(out_col, (F.col("_carry") + F.row_number().over(inner)).cast("long"))
             .drop(_B, "_carry"))
+
+
+def with_previous(df: DataFrame, partition_cols: Sequence[str], ts_col: str, tie_col: str,
+                  cols: Sequence[str], n: int = 1, bucket_s: int = 3600, prefix: str = "prev") -> DataFrame:
+    """Add ``<prefix><k>_<col>``: the value of ``col`` on the row ``k`` places
+    earlier (``k`` = 1..n) within the partition in (``ts_col``, ``tie_col``)
+    order, NULL when there is none.
+
+    Rows are ordered inside (partition, time bucket) pieces; the first ``n``
+    rows of a piece take their predecessors from the last ``n`` rows of the
+    nearest earlier pieces, which are carried with a window over a table of
+    at most ``n`` rows per piece.  A partition with very many rows is
+    therefore spread over its time buckets.
+    """
+    keys = list(partition_cols)
+    fields = [ts_col, tie_col, *[c for c in cols if c not in (ts_col, tie_col)]]
+    w_in = Window.partitionBy(*keys, _B).orderBy(ts_col, tie_col)
+    b = (df.withColumn(_B, F.floor(F.col(ts_col) / F.lit(bucket_s)).cast("long"))
+         .withColumn("_i", F.row_number().over(w_in))
+         .withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy(*keys, _B))))
+    tails = (b.where(F.col("_i") > F.col("_cnt") - n).groupBy(*keys, _B)
+             .agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("_tail")))
+    carried = tails.select(
+        *keys, _B,
+        F.flatten(F.collect_list("_tail").over(Window.partitionBy(*keys).orderBy(_B).rowsBetween(-n, -1)))
+        .alias("_carry"))
+    out = b.join(carried, on=[*keys, _B], how="left")
+    m = F.coalesce(F.size("_carry"), F.lit(0))
+    for k in range(1, n + 1):
+        pos = m - (F.lit(k) - F.col("_i"))
+        from_carry = F.when((F.col("_i") <= k) & (pos >= 1), F.try_element_at(F.col("_carry"), pos.cast("int")))
+        for c in cols:
+            out = out.withColumn(f"{prefix}{k}_{c}",
+                                 F.when(F.col("_i") > k, F.lag(c, k).over(w_in)).otherwise(from_carry[c]))
+    return out.drop(_B, "_i", "_cnt", "_carry")
+
+
+def last_marked_before(df: DataFrame, partition_cols: Sequence[str], ts_col: str, tie_col: str,
+                       mark: Column, out_col: str, bucket_s: int = 3600) -> DataFrame:
+    """Add ``out_col``: (ts, tie) of the latest row at or before each row, in
+    (``ts_col``, ``tie_col``) order within the partition, for which ``mark``
+    holds.  Computed per (partition, time bucket) with the latest mark of
+    earlier buckets carried over, like :func:`with_previous`."""
+    keys = list(partition_cols)
+    marked = F.when(mark, F.struct(F.col(ts_col).alias("ts"), F.col(tie_col).alias("tie")))
+    b = df.withColumn(_B, F.floor(F.col(ts_col) / F.lit(bucket_s)).cast("long")).withColumn("_m", marked)
+    w_in = Window.partitionBy(*keys, _B).orderBy(ts_col, tie_col).rowsBetween(Window.unboundedPreceding, 0)
+    per_bucket = b.groupBy(*keys, _B).agg(F.max("_m").alias("_bm"))
+    carried = per_bucket.select(
+        *keys, _B,
+        F.max("_bm").over(Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_carry"))
+    return (b.join(carried, on=[*keys, _B], how="left")
+            .withColumn(out_col, F.coalesce(F.max("_m").over(w_in), F.col("_carry")))
+            .drop(_B, "_m", "_carry"))
