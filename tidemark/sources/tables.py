@@ -46,3 +46,18 @@ def read_stream_dir(spark: SparkSession, path: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def read_text_lines(spark: SparkSession, path: str, value_col: str = "value") -> DataFrame:
+    """Read text files as lines: ``line_id`` and the line text.
+
+    ``line_id`` is unique and increases with the position of the line in its
+    file and with the file order.  The parsers in
+    :mod:`tidemark.sources.lines` and :mod:`tidemark.sources.access_log`
+    take the result directly.  Streams of lines come from a topic
+    (:func:`tidemark.sources.kafka.read_topic`), whose offsets number them.
+    """
+    from pyspark.sql import functions as F
+
+    return spark.read.text(path).select(F.monotonically_increasing_id().alias("line_id"),
+                                        F.col("value").alias(value_col))
