@@ -63,27 +63,28 @@ class EventTimeJob:
 
     # -- state kept between micro-batches ---------------------------------
     def _progress(self, spark: SparkSession, batch_id: int):
-        if batch_id < 0:
-            return None
         p = self.path("progress", f"batch_id={batch_id}")
-        try:
-            row = spark.read.parquet(p).first()
-        except Exception:
+        if batch_id < 0 or not path_exists(spark, p):
             return None
-        return row
+        return spark.read.parquet(p).first()
 
     def _latest_progress(self, spark: SparkSession):
-        try:
-            df = spark.read.parquet(self.path("progress"))
-        except Exception:
+        if not path_exists(spark, self.path("progress")):
             return None
-        return df.orderBy(F.col("batch_id").desc()).first()
+        return spark.read.parquet(self.path("progress")).orderBy(F.col("batch_id").desc()).first()
 
     def accepted(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path("intake")).where(~F.col("late")).drop("late", "prev_max_ts", "batch_id")
 
     # -- one micro-batch ----------------------------------------------------
     def step(self, batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            self._step(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _step(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prev = self._progress(spark, batch_id - 1)
         carried = None if prev is None or prev["max_ts"] is None else F.lit(prev["max_ts"]).cast("long")
@@ -153,6 +154,13 @@ class EventTimeJob:
         return query
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def ts_range(rows: DataFrame, ts_col: str, lo: int | None, hi: int | None, inclusive_hi: bool = False) -> DataFrame:
     """Rows with ``lo <= ts`` and ``ts < hi`` (``<=`` with ``inclusive_hi``); None is unbounded."""
     cond = F.lit(True)

@@ -162,7 +162,7 @@ def url_views_job(job_dir: str) -> EventTimeJob:
 # -- ad clicks ---------------------------------------------------------------------
 
 def _capped_slice(acc: DataFrame, lo, hi):
-    """Clicks of the days that can hold clicks in ``(lo, hi]``, ranked."""
+    """Clicks of the UTC+8 days that hold times in ``(lo, hi]``, up to ``hi``."""
     start = None if lo is None else _day_start(lo + 1)
     return ts_range(acc, "ts", start, hi, inclusive_hi=True)
 
