@@ -53,18 +53,13 @@ def unpaid_either_side(orders: DataFrame, timeout_s: int = TIMEOUT_S) -> DataFra
 def pending_as_of(orders: DataFrame, as_of: int | None = None, timeout_s: int = TIMEOUT_S) -> DataFrame:
     """State of every create seen by ``as_of`` (epoch seconds): paid,
     timeout or pending.  Without ``as_of`` the latest event time of the log
-    is used, taken from a one-row aggregate joined in the same plan."""
-    if as_of is None:
-        bound = orders.agg(F.max("ts").alias("as_of"))
-    else:
-        bound = orders.sparkSession.range(1).select(F.lit(as_of).cast("long").alias("as_of"))
-    # One row: broadcasting it is always safe.
-    bound = F.broadcast(bound)
-    seen = orders.crossJoin(bound).where(F.col("ts") <= F.col("as_of")).drop("as_of")
-    j = judged_creates(seen, timeout_s).crossJoin(bound)
+    is used, as a scalar subquery of the same plan."""
+    moment = orders.agg(F.max("ts")).scalar() if as_of is None else F.lit(as_of).cast("long")
+    seen = orders.where(F.col("ts") <= moment)
+    j = judged_creates(seen, timeout_s)
     deadline = F.col("create_ts") + timeout_s
     state = (F.when(F.col("paid"), F.lit("paid"))
-             .when(deadline < F.col("as_of"), F.lit("timeout")).otherwise(F.lit("pending")))
+             .when(deadline < moment, F.lit("timeout")).otherwise(F.lit("pending")))
     return j.select("order_id", "create_ts", deadline.alias("deadline_ts"), state.alias("state"))
 
 

@@ -11,9 +11,10 @@ flooding user) the ordered column is cut into buckets instead:
    combine it with the carried value.
 
 Step 3 is partitioned by (key, bucket), so a hot key is spread over many
-tasks.  The bucket width is derived from the data in the same plan (no
-action on the driver): the ordered column's range divided into at most
-``max_buckets`` parts of roughly ``rows_per_bucket`` rows.
+tasks.  The bucket width is derived from the data in the same plan, by a
+scalar subquery rather than an action on the driver: the ordered column's
+range divided into at most ``max_buckets`` parts of roughly
+``rows_per_bucket`` rows.
 """
 
 from __future__ import annotations
@@ -27,21 +28,16 @@ _B = "_scan_bucket"
 
 
 def _with_bucket(df: DataFrame, order_col: str, rows_per_bucket: int, max_buckets: int) -> DataFrame:
-    """Add an equal-width range bucket over ``order_col`` (a whole number)."""
-    stats = df.agg(
-        F.min(order_col).alias("_lo"),
-        F.max(order_col).alias("_hi"),
-        F.count(F.lit(1)).alias("_n"),
-    )
+    """Add an equal-width range bucket over ``order_col`` (a whole number).
+
+    The lowest value and the width come from one scalar subquery over the
+    same input, evaluated once per query.
+    """
     n_buckets = F.least(F.lit(max_buckets),
-                        F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_bucket)))).cast("long")
-    stats = stats.select(
-        "_lo",
-        F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / n_buckets)).cast("long").alias("_w"),
-    )
-    # One row: broadcasting it is always safe.
-    joined = df.crossJoin(F.broadcast(stats))
-    return joined.withColumn(_B, F.floor((F.col(order_col) - F.col("_lo")) / F.col("_w")).cast("long")).drop("_lo", "_w")
+                        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_bucket)))).cast("long")
+    width = F.greatest(F.lit(1), F.ceil((F.max(order_col) - F.min(order_col) + 1) / n_buckets)).cast("long")
+    stats = df.agg(F.struct(F.min(order_col).alias("lo"), width.alias("w"))).scalar()
+    return df.withColumn(_B, F.floor((F.col(order_col) - stats["lo"]) / stats["w"]).cast("long"))
 
 
 def prefix_max_before(df: DataFrame, value_col: str, order_col: str, out_col: str,
