@@ -41,7 +41,7 @@ def _with_bucket(df: DataFrame, order_col: str, rows_per_bucket: int, max_bucket
 
 
 def prefix_max_before(df: DataFrame, value_col: str, order_col: str, out_col: str,
-                      partition_cols: Sequence[str] = (), rows_per_bucket: int = 1_000_000,
+                      partition_cols: Sequence[str] = (), rows_per_bucket: int = 50_000,
                       max_buckets: int = 65536) -> DataFrame:
     """Add ``out_col``: the largest ``value_col`` among rows of the same
     partition whose ``order_col`` is strictly smaller (NULL when none)."""
@@ -61,7 +61,7 @@ def prefix_max_before(df: DataFrame, value_col: str, order_col: str, out_col: st
 
 
 def running_sum(df: DataFrame, value: Column, order_col: str, out_col: str,
-                partition_cols: Sequence[str] = (), rows_per_bucket: int = 1_000_000,
+                partition_cols: Sequence[str] = (), rows_per_bucket: int = 50_000,
                 max_buckets: int = 65536) -> DataFrame:
     """Add ``out_col``: the sum of ``value`` over rows of the same partition
     whose ``order_col`` is at most this row's (rows with equal order values

@@ -110,8 +110,8 @@ class EventTimeJob:
                 emit(acc, lo, hi).write.mode("overwrite").parquet(self.path(name, f"step={batch_id:012d}"))
         else:
             hi = lo
-        spark.createDataFrame([(max_ts, hi)], "max_ts bigint, wm bigint").write.mode("overwrite").parquet(
-            self.path("progress", f"batch_id={batch_id}"))
+        spark.range(1).select(F.lit(max_ts).cast("long").alias("max_ts"), F.lit(hi).cast("long").alias("wm")) \
+            .write.mode("overwrite").parquet(self.path("progress", f"batch_id={batch_id}"))
 
     def finish(self, spark: SparkSession) -> None:
         """End of input: every remaining result becomes final."""
