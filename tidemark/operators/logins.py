@@ -38,7 +38,7 @@ def _segments(events: DataFrame, key: str, horizon_s: int) -> DataFrame:
     after a gap longer than the horizon.  Predecessors and the latest
     opening are found per (key, hour) piece, so a key with a large share of
     the events is spread over its hours."""
-    p = with_previous(events, [key], "ts", "seq", ["ts", "is_fail"])
+    p = with_previous(events, [key], "ts", "seq", ["ts", "is_fail"], keep_bucket=True)
     opens = (F.col("prev1_ts").isNull() | (F.col("ts") - F.col("prev1_ts") > horizon_s)
              | ~F.col("prev1_is_fail"))
     return last_marked_before(p, [key], "ts", "seq", opens, "segment").drop("prev1_ts", "prev1_is_fail")

@@ -99,7 +99,8 @@ def rank_within(df: DataFrame, partition_cols: Sequence[str], ts_col: str, tie_c
 
 
 def with_previous(df: DataFrame, partition_cols: Sequence[str], ts_col: str, tie_col: str,
-                  cols: Sequence[str], n: int = 1, bucket_s: int = 3600, prefix: str = "prev") -> DataFrame:
+                  cols: Sequence[str], n: int = 1, bucket_s: int = 3600, prefix: str = "prev",
+                  keep_bucket: bool = False) -> DataFrame:
     """Add ``<prefix><k>_<col>``: the value of ``col`` on the row ``k`` places
     earlier (``k`` = 1..n) within the partition in (``ts_col``, ``tie_col``)
     order, NULL when there is none.
@@ -108,7 +109,8 @@ def with_previous(df: DataFrame, partition_cols: Sequence[str], ts_col: str, tie
     rows of a piece take their predecessors from the last ``n`` rows of the
     nearest earlier pieces, which are carried with a window over a table of
     at most ``n`` rows per piece.  A partition with very many rows is
-    therefore spread over its time buckets.
+    therefore spread over its time buckets.  With ``keep_bucket`` the
+    bucket column stays, for :func:`last_marked_before` to reuse.
     """
     keys = list(partition_cols)
     fields = [ts_col, tie_col, *[c for c in cols if c not in (ts_col, tie_col)]]
@@ -130,7 +132,8 @@ def with_previous(df: DataFrame, partition_cols: Sequence[str], ts_col: str, tie
         for c in cols:
             out = out.withColumn(f"{prefix}{k}_{c}",
                                  F.when(F.col("_i") > k, F.lag(c, k).over(w_in)).otherwise(from_carry[c]))
-    return out.drop(_B, "_i", "_cnt", "_carry")
+    out = out.drop("_i", "_cnt", "_carry")
+    return out if keep_bucket else out.drop(_B)
 
 
 def last_marked_before(df: DataFrame, partition_cols: Sequence[str], ts_col: str, tie_col: str,
@@ -138,10 +141,13 @@ def last_marked_before(df: DataFrame, partition_cols: Sequence[str], ts_col: str
     """Add ``out_col``: (ts, tie) of the latest row at or before each row, in
     (``ts_col``, ``tie_col``) order within the partition, for which ``mark``
     holds.  Computed per (partition, time bucket) with the latest mark of
-    earlier buckets carried over, like :func:`with_previous`."""
+    earlier buckets carried over, like :func:`with_previous`; a bucket
+    column left by ``with_previous(keep_bucket=True)`` is reused, so the
+    rows are not shuffled again."""
     keys = list(partition_cols)
     marked = F.when(mark, F.struct(F.col(ts_col).alias("ts"), F.col(tie_col).alias("tie")))
-    b = df.withColumn(_B, F.floor(F.col(ts_col) / F.lit(bucket_s)).cast("long")).withColumn("_m", marked)
+    b = df if _B in df.columns else df.withColumn(_B, F.floor(F.col(ts_col) / F.lit(bucket_s)).cast("long"))
+    b = b.withColumn("_m", marked)
     w_in = Window.partitionBy(*keys, _B).orderBy(ts_col, tie_col).rowsBetween(Window.unboundedPreceding, 0)
     per_bucket = b.groupBy(*keys, _B).agg(F.max("_m").alias("_bm"))
     carried = per_bucket.select(
