@@ -1,17 +1,20 @@
 """Order-payment detectors and reports.
 
 An order's events are creates and pays (event types compared exactly).
-Each distinct (order, create time) is judged on its own.  Lookups of "a pay
-within the deadline" are window frames over the order's events sorted by
-time, never pairwise joins, so an order with many events costs one sort.
+Each distinct (order, create time) is judged on its own.  "A pay within the
+deadline" is answered by the nearest pay before or after each create, an
+as-of lookup computed per (order, hour) piece with the latest pay of
+neighbouring pieces carried over: never pairwise joins, and never one task
+for one order's whole history.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import event_time, floor_div, utc_day
+from tidemark.operators.scan import last_marked_before
 
 TIMEOUT_S = 900
 CREATE = "create"
@@ -24,14 +27,36 @@ def _events(orders: DataFrame) -> DataFrame:
             .select("order_id", "ts", F.when(F.col("event_type") == PAY, 1).otherwise(0).alias("kind")))
 
 
+def _next_pay(ev: DataFrame, tie: Column, out_col: str) -> DataFrame:
+    """Add ``out_col``: time of the first pay at or after each row, in
+    (ts, tie) order within the order.  Scans the order's events backwards
+    with the bucketed latest-mark lookup."""
+    r = ev.withColumn("_rts", -F.col("ts")).withColumn("_rtie", -tie)
+    m = last_marked_before(r, ["order_id"], "_rts", "_rtie", F.col("kind") == 1, "_np")
+    return m.withColumn(out_col, -F.col("_np.ts")).drop("_rts", "_rtie", "_np")
+
+
+def _prev_pay(ev: DataFrame, tie: Column, out_col: str) -> DataFrame:
+    """Add ``out_col``: time of the last pay at or before each row."""
+    m = last_marked_before(ev.withColumn("_tie", tie), ["order_id"], "ts", "_tie", F.col("kind") == 1, "_pp")
+    return m.withColumn(out_col, F.col("_pp.ts")).drop("_tie", "_pp")
+
+
 def judged_creates(orders: DataFrame, timeout_s: int = TIMEOUT_S, before_s: int = 0) -> DataFrame:
     """Distinct creates with ``paid``: a pay of the order lies in
-    ``[c - before_s, c + timeout_s]``.  The window runs on the raw events
-    and copies are dropped afterwards, on the same partitioning by order,
-    so the job shuffles once."""
-    w = Window.partitionBy("order_id").orderBy("ts").rangeBetween(-before_s, timeout_s)
-    return (_events(orders).withColumn("paid", F.max("kind").over(w) == 1)
-            .where(F.col("kind") == 0).select("order_id", F.col("ts").alias("create_ts"), "paid").distinct())
+    ``[c - before_s, c + timeout_s]``.  The nearest pay on each side comes
+    from a bucketed as-of lookup over the order's events (a pay at the same
+    second counts on both sides), so no pairs are formed and an order with
+    very many events is spread over its hours."""
+    ev = _events(orders)
+    # At equal times pays sort before creates looking back and after them looking forward.
+    nxt = _next_pay(ev, F.col("kind"), "next_pay")
+    paid = F.coalesce(F.col("next_pay") - F.col("ts") <= timeout_s, F.lit(False))
+    if before_s:
+        nxt = _prev_pay(nxt, -F.col("kind"), "prev_pay")
+        paid = paid | F.coalesce(F.col("ts") - F.col("prev_pay") <= before_s, F.lit(False))
+    return (nxt.where(F.col("kind") == 0).select("order_id", F.col("ts").alias("create_ts"), paid.alias("paid"))
+            .distinct())
 
 
 def timeout_msg(order_id: Column) -> Column:
@@ -66,14 +91,11 @@ def pending_as_of(orders: DataFrame, as_of: int | None = None, timeout_s: int =
 def pay_outcomes(orders: DataFrame, timeout_s: int = TIMEOUT_S) -> DataFrame:
     """Every create row succeeds with the first later pay of its order in
     (ts, seq) order if that pay is less than ``timeout_s`` after it, else
-    times out.  The next pay is a running minimum over the order's rows in
-    reverse order, so each row is visited once."""
+    times out.  The next pay comes from the bucketed backward lookup."""
     rows = orders.where(F.col("event_type").isin(CREATE, PAY)).select(
-        "order_id", "ts", "seq", (F.col("event_type") == PAY).alias("is_pay"))
-    rev = (Window.partitionBy("order_id").orderBy(F.col("ts").desc(), F.col("seq").desc())
-           .rowsBetween(Window.unboundedPreceding, -1))
-    nxt = rows.withColumn("next_pay", F.min(F.when(F.col("is_pay"), F.col("ts"))).over(rev))
-    creates = nxt.where(~F.col("is_pay"))
+        "order_id", "ts", "seq", F.when(F.col("event_type") == PAY, 1).otherwise(0).alias("kind"))
+    nxt = _next_pay(rows, F.col("seq"), "next_pay")
+    creates = nxt.where(F.col("kind") == 0)
     ok = F.col("next_pay").isNotNull() & (F.col("next_pay") - F.col("ts") < timeout_s)
     return creates.select(
         F.col("seq").alias("create_seq"), "order_id", F.col("ts").alias("create_ts"),
@@ -110,9 +132,7 @@ def timeout_rate_hourly(orders: DataFrame, timeout_s: int = TIMEOUT_S, size_s: i
 def pay_delays(orders: DataFrame) -> DataFrame:
     """Per distinct create, seconds to the first pay at or after it (creates
     never paid afterwards are left out)."""
-    w = (Window.partitionBy("order_id").orderBy(F.col("ts").desc(), F.col("kind").desc())
-         .rowsBetween(Window.unboundedPreceding, 0))
-    nxt = _events(orders).withColumn("next_pay", F.min(F.when(F.col("kind") == 1, F.col("ts"))).over(w))
+    nxt = _next_pay(_events(orders), F.col("kind"), "next_pay")
     return (nxt.where((F.col("kind") == 0) & F.col("next_pay").isNotNull())
             .select("order_id", F.col("ts").alias("create_ts"), (F.col("next_pay") - F.col("ts")).alias("delay"))
             .distinct())
