@@ -21,7 +21,3 @@ def leaderboard(header: Column, entries: Column, key_label: str, key_field: str,
     lines = F.transform(entries, lambda e: F.format_string(
         f"NO:%d\t{key_label}:%s\tviews:%d", e["rank"], e[key_field].cast("string"), e[count_field]))
     return F.array_join(F.concat(F.array(header), lines, F.array(F.lit(RULE))), "\n")
-
-
-def concat_text(*parts) -> Column:
-    return F.concat(*[p if isinstance(p, Column) else F.lit(p) for p in parts])

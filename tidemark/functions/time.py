@@ -24,11 +24,6 @@ def event_time(seconds) -> Column:
     return F.timestamp_seconds(col(seconds))
 
 
-def event_time_ms(millis) -> Column:
-    """Epoch milliseconds to a TIMESTAMP."""
-    return F.timestamp_millis(col(millis))
-
-
 def floor_div(value, divisor: int) -> Column:
     """Integer division rounding toward negative infinity."""
     return F.floor(col(value) / F.lit(divisor)).cast("long")
@@ -39,10 +34,6 @@ def tumbling_end(seconds, size_s: int) -> Column:
     return (floor_div(seconds, size_s) + 1) * size_s
 
 
-def tumbling_start(seconds, size_s: int) -> Column:
-    return floor_div(seconds, size_s) * size_s
-
-
 def local_day(seconds, offset_s: int = LOCAL_OFFSET_S) -> Column:
     """Calendar date of an epoch-seconds time in a fixed-offset zone."""
     return F.date_from_unix_date(floor_div(col(seconds) + F.lit(offset_s), SECONDS_PER_DAY).cast("int"))
@@ -57,11 +48,6 @@ def utc_day(seconds) -> Column:
     return local_day(seconds, 0)
 
 
-def epoch_millis(ts) -> Column:
-    """TIMESTAMP to epoch milliseconds."""
-    return F.unix_millis(col(ts))
-
-
 def utc_text(seconds) -> Column:
     """Epoch seconds as ``yyyy-MM-dd HH:mm:ss`` in UTC, without the session zone."""
     s = col(seconds)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.hashing import BITMAP_BITS, HASH_SEED, bitmap_offset
 from tidemark.functions.time import event_time, floor_div
 from tidemark.operators.scan import running_sum
+from tidemark.operators.windows import tumbling_counts
 from tidemark.operators.trending import HOUR, VIEW, views
 
 MAX_RELATIVE_SD = 0.01
@@ -23,10 +24,8 @@ def page_views(behavior: DataFrame, kind: str | None = None, size_s: int = HOUR)
     Partial counts are merged by Spark's two-phase aggregation, so each
     window has one total however many tasks counted it.
     """
-    rows = views(behavior, kind)
-    return (rows.groupBy(hour_end("ts", size_s).alias("we"))
-            .agg(F.count(F.lit(1)).alias("views"))
-            .select(event_time("we").alias("window_end"), "views"))
+    counts = tumbling_counts(views(behavior, kind), "ts", [], size_s, "views")
+    return counts.select(event_time("window_end_s").alias("window_end"), "views")
 
 
 def unique_visitors(behavior: DataFrame, size_s: int = HOUR) -> DataFrame:

@@ -39,15 +39,6 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
 
 
-def read_stream_dir(spark: SparkSession, path: str, name: str,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of a folder holding rows of feed ``name``."""
-    reader = spark.readStream.schema(FEEDS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
-
-
 def read_text_lines(spark: SparkSession, path: str, value_col: str = "value") -> DataFrame:
     """Read text files as lines: ``line_id`` and the line text.
 
