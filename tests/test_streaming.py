@@ -130,3 +130,21 @@ def test_changelog_replays_to_ranking(spark, sf_small):
     assert changes.where(~F.col("is_add")).count() >= 0
     want = sj.sql_top5(nonlate(read_table(spark, sf_small, "user_behavior"), 3))
     assert rows_of_spark(sj.apply_changelog(changes)) == rows_of_spark(want)
+
+
+def test_second_attempt_and_abandoned_attempt(spark, sf_small):
+    """A batch replayed by a new attempt is counted once, and files of an
+    attempt that never recorded progress are ignored."""
+    run = new_run_dir(spark, "test-attempts")
+    batch = read_table(spark, sf_small, "user_behavior")
+    first = sj.hot_items_job(run)
+    first.step(batch, 0)
+    second = sj.hot_items_job(run)
+    second.step(batch, 0)
+    abandoned = sj.hot_items_job(run)
+    abandoned._write(batch.limit(50).withColumn("late", F.lit(False)).withColumn("prev_max_ts", F.lit(None).cast("long")),
+                     "intake", "batch_id=1")
+    second.finish(spark)
+    want = trending.hot_items(nonlate(batch, 3))
+    got = second.result(spark, "ranking").select(*want.columns)
+    assert rows_of_spark(got) == rows_of_spark(want)

@@ -16,20 +16,24 @@ Each micro-batch, delivered by Structured Streaming to ``foreachBatch``:
 3. asks each output for the rows that became final between the previous
    and the new watermark, computed with the batch operators over the
    accepted rows in a bounded event-time slice, and writes them to
-   ``<output>/step=N``;
+   ``<output>/step=bN``;
 4. records the largest event time and the watermark in
    ``progress/batch_id=N``.
 
-Every write replaces exactly the folder of its batch, so a micro-batch that
-is replayed after a failure gives the same files: with the streaming
-checkpoint the job is exactly-once end to end.  ``finish`` marks the end of
-the input: the watermark moves to infinity and every remaining result is
-written under ``step=end``.
+Every write goes to a folder of its batch and of the running attempt
+(``.../batch_id=N/attempt=<token>``); a run only ever replaces folders it
+made itself.  A micro-batch replayed after a failure is written again by
+the new attempt with the same content, and readers take, per batch, one
+attempt that recorded its progress, so with the streaming checkpoint the
+job is exactly-once end to end.  ``finish`` marks the end of the input: the
+watermark moves to infinity and every remaining result is written under
+``step=end``.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -57,10 +61,33 @@ class EventTimeJob:
     # on_batch(accepted rows of this batch, all accepted rows with their
     # batch_id, this batch's id) -> {output: rows}
     on_batch: Callable[[DataFrame, DataFrame, int], dict[str, DataFrame]] | None = None
+    # Token of this attempt; a letter first keeps the partition value text.
+    attempt: str = field(default_factory=lambda: "a" + uuid.uuid4().hex[:12])
 
     def path(self, *parts: str) -> str:
         return os.path.join(self.job_dir, *parts)
 
+    def _write(self, df: DataFrame, table: str, part: str) -> None:
+        """Write ``df`` as one batch of ``table``, replacing only this attempt's folder."""
+        df.write.mode("overwrite").parquet(self.path(table, part, f"attempt={self.attempt}"))
+
+    def _committed(self, spark: SparkSession, current: int | None = None) -> list[str]:
+        """``<batch>:<attempt>`` of one recorded attempt per batch, plus this
+        attempt of the batch ``current`` being processed."""
+        chosen: dict[int, str] = {}
+        if path_exists(spark, self.path("progress")):
+            for r in spark.read.parquet(self.path("progress")).select("batch_id", "attempt").collect():
+                if r["batch_id"] not in chosen or r["attempt"] < chosen[r["batch_id"]]:
+                    chosen[r["batch_id"]] = r["attempt"]
+        if current is not None:
+            chosen[current] = self.attempt
+        return [f"{b}:{a}" for b, a in chosen.items()]
+
+    def _read(self, spark: SparkSession, table: str, keys: list[str], part_col: str) -> DataFrame:
+        df = spark.read.parquet(self.path(table))
+        tag = F.concat_ws(":", F.col(part_col).cast("string"), F.col("attempt"))
+        return df.where(tag.isin(keys)).drop("attempt")
+
     # -- state kept between micro-batches ---------------------------------
     def _progress(self, spark: SparkSession, batch_id: int):
         p = self.path("progress", f"batch_id={batch_id}")
@@ -73,8 +100,11 @@ class EventTimeJob:
             return None
         return spark.read.parquet(self.path("progress")).orderBy(F.col("batch_id").desc()).first()
 
-    def accepted(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path("intake")).where(~F.col("late")).drop("late", "prev_max_ts", "batch_id")
+    def _intake(self, spark: SparkSession, current: int | None = None) -> DataFrame:
+        return self._read(spark, "intake", self._committed(spark, current), "batch_id")
+
+    def accepted(self, spark: SparkSession, current: int | None = None) -> DataFrame:
+        return self._intake(spark, current).where(~F.col("late")).drop("late", "prev_max_ts", "batch_id")
 
     # -- one micro-batch ----------------------------------------------------
     def step(self, batch: DataFrame, batch_id: int) -> None:
@@ -90,28 +120,30 @@ class EventTimeJob:
         carried = None if prev is None or prev["max_ts"] is None else F.lit(prev["max_ts"]).cast("long")
         rows, rejects = self.prepare(batch)
         flagged = flag_late(rows, self.ts_col, self.order_col, self.bound_s, carried)
-        flagged.write.mode("overwrite").parquet(self.path("intake", f"batch_id={batch_id}"))
+        part = f"batch_id={batch_id}"
+        self._write(flagged, "intake", part)
         if rejects is not None:
-            rejects.write.mode("overwrite").parquet(self.path("rejects", f"batch_id={batch_id}"))
-        written = spark.read.parquet(self.path("intake", f"batch_id={batch_id}"))
+            self._write(rejects, "rejects", part)
+        written = spark.read.parquet(self.path("intake", part, f"attempt={self.attempt}"))
         batch_max = written.agg(F.max(self.ts_col)).first()[0]
         maxes = [v for v in (batch_max, None if prev is None else prev["max_ts"]) if v is not None]
         max_ts = max(maxes) if maxes else None
         lo = None if prev is None else prev["wm"]
         hi = None if max_ts is None else max_ts - self.bound_s
+        step = f"step=b{batch_id:012d}"
         if self.on_batch is not None:
             fresh = written.where(~F.col("late")).drop("late", "prev_max_ts")
-            every = spark.read.parquet(self.path("intake")).where(~F.col("late")).drop("late", "prev_max_ts")
-            for name, rows in self.on_batch(fresh, every, batch_id).items():
-                rows.write.mode("overwrite").parquet(self.path(name, f"step={batch_id:012d}"))
+            every = self._intake(spark, batch_id).where(~F.col("late")).drop("late", "prev_max_ts")
+            for name, out in self.on_batch(fresh, every, batch_id).items():
+                self._write(out, name, step)
         if hi is not None and (lo is None or hi > lo):
-            acc = self.accepted(spark)
+            acc = self.accepted(spark, batch_id)
             for name, emit in self.outputs.items():
-                emit(acc, lo, hi).write.mode("overwrite").parquet(self.path(name, f"step={batch_id:012d}"))
+                self._write(emit(acc, lo, hi), name, step)
         else:
             hi = lo
-        spark.range(1).select(F.lit(max_ts).cast("long").alias("max_ts"), F.lit(hi).cast("long").alias("wm")) \
-            .write.mode("overwrite").parquet(self.path("progress", f"batch_id={batch_id}"))
+        self._write(spark.range(1).select(F.lit(max_ts).cast("long").alias("max_ts"),
+                                          F.lit(hi).cast("long").alias("wm")), "progress", part)
 
     def finish(self, spark: SparkSession) -> None:
         """End of input: every remaining result becomes final."""
@@ -119,21 +151,31 @@ class EventTimeJob:
         lo = None if last is None else last["wm"]
         acc = self.accepted(spark)
         for name, emit in self.outputs.items():
-            emit(acc, lo, None).write.mode("overwrite").parquet(self.path(name, "step=end"))
+            self._write(emit(acc, lo, None), name, "step=end")
+        self._write(spark.range(1).select(F.lit(True).alias("done")), "finished", "at=end")
+
+    def _steps(self, spark: SparkSession) -> list[str]:
+        keys = [f"b{int(k.split(':')[0]):012d}:{k.split(':')[1]}" for k in self._committed(spark)]
+        if path_exists(spark, self.path("finished")):
+            ends = sorted(r["attempt"] for r in spark.read.parquet(self.path("finished")).select("attempt").collect())
+            keys.append(f"end:{ends[0]}")
+        return keys
 
     def result(self, spark: SparkSession, name: str) -> DataFrame:
-        """Everything written so far to output ``name``."""
-        return spark.read.parquet(self.path(name)).drop("step")
+        """Everything written so far to output ``name`` by recorded attempts."""
+        return self.log(spark, name).drop("step")
 
     def log(self, spark: SparkSession, name: str) -> DataFrame:
         """Output ``name`` with its ``step`` column, for update logs."""
-        return spark.read.parquet(self.path(name))
+        df = spark.read.parquet(self.path(name))
+        tag = F.concat_ws(":", F.col("step").cast("string"), F.col("attempt"))
+        return df.where(tag.isin(self._steps(spark))).drop("attempt")
 
     def rejects(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path("rejects")).drop("batch_id")
+        return self._read(spark, "rejects", self._committed(spark), "batch_id").drop("batch_id")
 
     def late_rows(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path("intake")).where(F.col("late")).drop("late", "batch_id")
+        return self._intake(spark).where(F.col("late")).drop("late", "batch_id")
 
     # -- running the stream ---------------------------------------------------
     def run(self, stream: DataFrame, end_of_input: bool = False, available_now: bool = True):

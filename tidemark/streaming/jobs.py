@@ -10,6 +10,8 @@ and return the final table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -359,10 +361,14 @@ def market_totals_updates(stream: DataFrame, job_dir: str):
     agg = kept.groupBy(floor_div("ts_ms", 86_400_000).alias("d"), "behavior", "channel").agg(
         F.count(F.lit(1)).alias("count"))
 
+    attempt = "a" + uuid.uuid4().hex[:12]
+
     def write(df: DataFrame, batch_id: int) -> None:
+        # A replayed micro-batch is written again under this run's attempt with
+        # the same totals; the latest row per key is the same either way.
         df.select(event_time(F.col("d") * 86400).alias("window_start"),
                   event_time((F.col("d") + 1) * 86400).alias("window_end"), "behavior", "channel", "count") \
-            .write.mode("overwrite").parquet(f"{job_dir}/updates/step={batch_id:012d}")
+            .write.mode("overwrite").parquet(f"{job_dir}/updates/step={batch_id:012d}/attempt={attempt}")
     return (agg.writeStream.outputMode("update").foreachBatch(write)
             .option("checkpointLocation", f"{job_dir}/_checkpoint"))
 
@@ -372,6 +378,6 @@ def market_channel_stream_updates(spark: SparkSession, base_dir: str, max_files:
     q = market_totals_updates(read_table_stream(spark, base_dir, "market_log", max_files), run).trigger(
         availableNow=True).start()
     q.awaitTermination()
-    updates = spark.read.parquet(f"{run}/updates")
+    updates = spark.read.parquet(f"{run}/updates").drop("attempt")
     return latest_per_key(updates, ["window_start", "window_end", "behavior", "channel"], ["count"])
 
