@@ -148,3 +148,17 @@ def test_second_attempt_and_abandoned_attempt(spark, sf_small):
     want = trending.hot_items(nonlate(batch, 3))
     got = second.result(spark, "ranking").select(*want.columns)
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+@pytest.mark.parametrize("by_ip", [False, True])
+def test_burst_stream_exact_with_short_lookback(spark, sf_small, by_ip):
+    """With a one-second slice most keys' runs begin before it; the keys that
+    may are read in full, so the result stays exact."""
+    feed_dir = tempfile.mkdtemp(prefix="feed-")
+    write_parts(spark, sf_small, "login_log", "seq", feed_dir, [1, 2, 3, 4])
+    make = sj.ip_bursts_job if by_ip else sj.login_bursts_job
+    job = make(new_run_dir(spark, "test-short-lookback"), lookback_s=1)
+    job.run(read_table_stream(spark, feed_dir, "login_log", 1), end_of_input=True)
+    rows = nonlate(read_table(spark, sf_small, "login_log"), 3)
+    want = logins.ip_fail_bursts(rows) if by_ip else logins.user_fail_bursts(rows)
+    assert rows_of_spark(job.result(spark, "warnings").select(*want.columns)) == rows_of_spark(want)

@@ -27,9 +27,8 @@ from tidemark.streaming.incremental import EventTimeJob, between, ts_range
 BEHAVIOR_BOUND_S = 3
 LOG_BOUND_S = 60
 ORDER_BOUND_S = 0
-# How far back the streaming burst detector looks for the start of a run of
-# failures: a run with no gap over the horizon and no success lasting longer
-# than this is judged from this point on.
+# Slice of recent events the streaming burst detectors read per micro-batch;
+# keys whose run of failures may have begun before it are read in full.
 BURST_LOOKBACK_S = 3600
 
 
@@ -203,21 +202,41 @@ def ad_province_job(job_dir: str) -> EventTimeJob:
 
 # -- logins ------------------------------------------------------------------------
 
+def _bursts_since(acc: DataFrame, key: str, detect, lo, hi, lookback_s: int) -> DataFrame:
+    """Bursts of ``detect`` with deadlines in ``[lo, hi)``, exactly.
+
+    Bursts are found over the last ``lookback_s`` seconds before ``lo``.  A
+    key's first failure or success in that slice opens a fresh segment when
+    it lies more than the horizon after the slice start; otherwise the
+    key's run may have begun earlier, and for those keys alone the whole
+    accepted history is used.
+    """
+    start = _minus(lo, logins.HORIZON_S + lookback_s)
+    rows = ts_range(acc, "ts", start, hi)
+    if start is None:
+        found = detect(rows)
+    else:
+        events = rows.where(F.col("status").isin(logins.FAIL, logins.SUCCESS))
+        unsure = (events.groupBy(key).agg(F.min("ts").alias("_first"))
+                  .where(F.col("_first") - F.lit(start) <= logins.HORIZON_S).select(key))
+        found = detect(rows.join(unsure, key, "left_anti")).unionByName(
+            detect(ts_range(acc, "ts", None, hi).join(unsure, key, "left_semi")))
+    b = found.withColumn("_d", F.col("first_ts") + logins.HORIZON_S)
+    return b.where(between("_d", lo, hi, lo_open=False, hi_closed=False)).drop("_d")
+
+
 def login_bursts_job(job_dir: str, lookback_s: int = BURST_LOOKBACK_S) -> EventTimeJob:
     """Burst warnings, each written once when the watermark passes its deadline."""
     def emit(acc, lo, hi):
-        rows = ts_range(acc, "ts", _minus(lo, logins.HORIZON_S + lookback_s), hi)
-        b = logins.user_fail_bursts(rows).withColumn("_d", F.col("first_ts") + logins.HORIZON_S)
-        return b.where(between("_d", lo, hi, lo_open=False, hi_closed=False)).drop("_d")
+        return _bursts_since(acc, "user_id", logins.user_fail_bursts, lo, hi, lookback_s)
     return EventTimeJob(job_dir, {"warnings": emit}, BEHAVIOR_BOUND_S)
 
 
 def ip_bursts_job(job_dir: str, lookback_s: int = BURST_LOOKBACK_S) -> EventTimeJob:
     """Per-address burst warnings, written once the watermark passes their deadline."""
     def emit(acc, lo, hi):
-        rows = ts_range(acc, "ts", _minus(lo, logins.HORIZON_S + lookback_s), hi)
-        b = logins.ip_fail_bursts(rows).withColumn("_d", F.col("first_ts") + logins.HORIZON_S)
-        return b.where(between("_d", lo, hi, lo_open=False, hi_closed=False)).drop("_d")
+        rows = acc.where(F.col("ip").isNotNull() & (F.col("ip") != ""))
+        return _bursts_since(rows, "ip", logins.ip_fail_bursts, lo, hi, lookback_s)
     return EventTimeJob(job_dir, {"warnings": emit}, BEHAVIOR_BOUND_S)
 
 
