@@ -100,11 +100,11 @@ class EventTimeJob:
             return None
         return spark.read.parquet(self.path("progress")).orderBy(F.col("batch_id").desc()).first()
 
-    def _intake(self, spark: SparkSession, current: int | None = None) -> DataFrame:
-        return self._read(spark, "intake", self._committed(spark, current), "batch_id")
+    def _intake(self, spark: SparkSession, current: int | None = None, keys: list[str] | None = None) -> DataFrame:
+        return self._read(spark, "intake", keys if keys is not None else self._committed(spark, current), "batch_id")
 
-    def accepted(self, spark: SparkSession, current: int | None = None) -> DataFrame:
-        return self._intake(spark, current).where(~F.col("late")).drop("late", "prev_max_ts", "batch_id")
+    def accepted(self, spark: SparkSession, current: int | None = None, keys: list[str] | None = None) -> DataFrame:
+        return self._intake(spark, current, keys).where(~F.col("late")).drop("late", "prev_max_ts", "batch_id")
 
     # -- one micro-batch ----------------------------------------------------
     def step(self, batch: DataFrame, batch_id: int) -> None:
@@ -131,13 +131,14 @@ class EventTimeJob:
         lo = None if prev is None else prev["wm"]
         hi = None if max_ts is None else max_ts - self.bound_s
         step = f"step=b{batch_id:012d}"
+        keys = self._committed(spark, batch_id)
         if self.on_batch is not None:
             fresh = written.where(~F.col("late")).drop("late", "prev_max_ts")
-            every = self._intake(spark, batch_id).where(~F.col("late")).drop("late", "prev_max_ts")
+            every = self._intake(spark, keys=keys).where(~F.col("late")).drop("late", "prev_max_ts")
             for name, out in self.on_batch(fresh, every, batch_id).items():
                 self._write(out, name, step)
         if hi is not None and (lo is None or hi > lo):
-            acc = self.accepted(spark, batch_id)
+            acc = self.accepted(spark, keys=keys)
             for name, emit in self.outputs.items():
                 self._write(emit(acc, lo, hi), name, step)
         else:
