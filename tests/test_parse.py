@@ -80,3 +80,21 @@ def test_access_log(spark):
     assert rows[8].ip == "\t192.0.2.7" and rows[8].url == "/y?q=1"
     assert rows[10].url == "/ü"
     assert sorted(r.line_id for r in parsed.rejects.collect()) == [4, 5, 6, 7, 9, 11]
+
+
+def test_text_lines_feed_the_parser(spark):
+    import os
+    import tempfile
+
+    from tidemark.sources.tables import read_text_lines
+
+    path = os.path.join(tempfile.mkdtemp(prefix="lines-"), "behavior.csv")
+    # Made-up behaviour lines for the test.
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("1,2,3,pv,1732896000\n4,5,6,buy,1732896001\nbad line\n")
+    lines = read_text_lines(spark, path)
+    parsed = parse_lines(lines, BEHAVIOR_LAYOUT)
+    assert sorted((r.user_id, r.behavior) for r in parsed.rows.collect()) == [(1, "pv"), (4, "buy")]
+    assert parsed.rejects.count() == 1
+    ids = [r.line_id for r in lines.orderBy("line_id").collect()]
+    assert len(set(ids)) == 3
