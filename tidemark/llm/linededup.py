@@ -44,7 +44,6 @@ def later_copies(rows: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     return later.groupBy("row_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
 
 
-@F.arrow_udf("struct<text: string, n_removed: int>")
 def _without(texts: pa.Array, runs: pa.Array) -> pa.Array:
     out = []
     for text, spans in zip(texts.to_pylist(), runs.to_pylist()):
@@ -64,6 +63,7 @@ def dedup_lines(documents: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     """
     rows = keyed(documents)
     copies = materialize(later_copies(rows, min_lines))
-    cut = rows.join(copies, "row_id", "left").withColumn("cut", _without("doc.text", "runs"))
+    without = F.arrow_udf(_without, "struct<text: string, n_removed: int>")
+    cut = rows.join(copies, "row_id", "left").withColumn("cut", without("doc.text", "runs"))
     kept = [F.col("cut.text").alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in documents.columns if c != "n_removed"]
     return cut.select(*kept, "cut.n_removed")

@@ -44,32 +44,45 @@ def prefixes(rows: np.ndarray, hashes: np.ndarray, trees: int, depth: int) -> tu
     return rows[starts], keys
 
 
+def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, rows, hashes) for some texts at a time: the distinct word runs of each, in order of row and hash."""
+    for first, chunk in textscan.chunks(texts):
+        rows, hashes = textscan.shingles(textscan.scan(chunk), WORDS)
+        order = np.lexsort((hashes, rows))
+        rows, hashes = rows[order], hashes[order]
+        new = np.concatenate(([True], (rows[1:] != rows[:-1]) | (hashes[1:] != hashes[:-1])))[: len(rows)]
+        yield first, rows[new], hashes[new]
+
+
 def _sketch(trees: int, depth: int):
-    kind = pa.struct([("content", pa.int64()), ("shingles", pa.list_(pa.int64())), ("keys", pa.list_(pa.int64()))])
+    """A column of each text's content hash, equal for equal sets of word runs, and its prefix keys; null without words."""
+    kind = pa.struct([("content", pa.int64()), ("keys", pa.list_(pa.int64()))])
 
     def sketch(texts: pa.Array) -> pa.Array:
-        content, sets, keys = np.zeros(len(texts), np.int64), [None] * len(texts), [None] * len(texts)
-        for first, chunk in textscan.chunks(texts):
-            rows, hashes = textscan.shingles(textscan.scan(chunk), WORDS)
-            order = np.lexsort((hashes, rows))
-            rows, hashes = rows[order], hashes[order]
-            new = np.concatenate(([True], (rows[1:] != rows[:-1]) | (hashes[1:] != hashes[:-1])))[: len(rows)]
-            rows, hashes = rows[new], hashes[new]
+        content, keys = [None] * len(texts), [None] * len(texts)
+        for first, rows, hashes in shingle_sets(texts):
             own, found = prefixes(rows, hashes, trees, depth)
-            edges = np.append(np.searchsorted(rows, own), len(rows))
-            for i, row in enumerate(own):
-                part = hashes[edges[i] : edges[i + 1]]
-                sets[first + row], keys[first + row] = part.view(np.int64), found[i].view(np.int64)
-                content[first + row] = textscan.mix(np.sum(textscan.mix(part), keepdims=True)).view(np.int64)[0]
-        return pa.StructArray.from_arrays([pa.array(content), pa.array(sets, kind[1].type), pa.array(keys, kind[2].type)], fields=list(kind))
+            sums = np.add.reduceat(textscan.mix(hashes + np.uint64(1)), np.searchsorted(rows, own)) if len(own) else found[:, 0]
+            for row, whole, key in zip(own, textscan.mix(sums).view(np.int64).tolist(), found.view(np.int64)):
+                content[first + row], keys[first + row] = whole, key
+        return pa.StructArray.from_arrays([pa.array(content, pa.int64()), pa.array(keys, kind[1].type)], fields=list(kind))
+
+    return F.arrow_udf(sketch, "struct<content: long, keys: array<long>>")
+
 
-    return F.arrow_udf(sketch, "struct<content: long, shingles: array<long>, keys: array<long>>")
+def _shingles(texts: pa.Array) -> pa.Array:
+    sets = [np.zeros(0, np.int64)] * len(texts)
+    for first, rows, hashes in shingle_sets(texts):
+        edges = np.searchsorted(rows, np.arange(rows[-1] + 2)) if len(rows) else [0]
+        for row, (start, end) in enumerate(zip(edges, edges[1:])):
+            sets[first + row] = hashes[start:end].view(np.int64)
+    return pa.array(sets, pa.list_(pa.int64()))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose sets have at least that Jaccard similarity."""
     a, b = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
-    both = pairs.join(a, "a").where("size(of_a) > 0").join(b, "b").where(
+    both = pairs.join(a, "a").join(b, "b").where(
         F.least(F.size("of_a"), F.size("of_b")) >= similarity * F.greatest(F.size("of_a"), F.size("of_b")))
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return both.where(shared >= similarity * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
@@ -83,13 +96,14 @@ def similar_classes(rows: DataFrame, similarity: float = SIMILARITY, recall: flo
     """
     sketch = _sketch(TREES, matched_prefix(similarity, recall))
     made = materialize(rows.select("row_id", sketch("doc.text").alias("s")).select("row_id", "s.*"))
-    own = made.select("row_id", F.when(F.size("shingles") > 0, F.col("content")).alias("content"))
+    own = made.select("row_id", "content")
     texts = materialize(own.where("content is not null").groupBy("content").agg(F.min("row_id").alias("id"), F.count("*").alias("n")))
     firsts = made.join(texts.select(F.col("id").alias("row_id")), "row_id", "left_semi").withColumnRenamed("row_id", "id")
     keys = firsts.select("id", F.posexplode("keys").alias("tree", "key")).select("id", F.xxhash64("tree", "key").alias("key"))
     groups = keys.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1")
     shared = materialize(keys.join(groups.select("key", "hub"), "key"))
-    sets = materialize(firsts.join(shared.select("id").distinct(), "id", "left_semi").select("id", "shingles"))
+    compared = rows.join(shared.select(F.col("id").alias("row_id")).distinct(), "row_id", "left_semi")
+    sets = materialize(compared.select(F.col("row_id").alias("id"), F.arrow_udf(_shingles, "array<long>")("doc.text").alias("shingles")))
 
     links = materialize(_verified(shared.where("id <> hub").selectExpr("id as a", "hub as b").distinct(), sets, similarity))
     roots = components(links)
