@@ -86,17 +86,22 @@ def scan(texts: pa.Array, lower: bool = True) -> Words:
     return Words(np.searchsorted(at, start, "right") - 1, start, end, range_hashes(data, start, end), data)
 
 
-def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """(row, hash) of every run of ``n`` words; a text with fewer words has one shingle of them all."""
-    rows, hashes = words.row, words.hash
+def windows(rows: np.ndarray, hashes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """(first word, hash) of every run of ``n`` words within a row; a row with fewer words has one run of them all."""
     if not len(rows):
-        return rows, hashes
+        return np.zeros(0, np.int64), hashes
     total = np.zeros(len(hashes), np.uint64)
-    first = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
-    for k in range(n):
-        same = rows[k:] == rows[: len(rows) - k] if k else np.ones(len(rows), bool)
+    for k in range(min(n, len(rows))):
+        same = rows[k:] == rows[: len(rows) - k]
         total[: len(rows) - k] += np.where(same, hashes[k:] * powers(n + 1)[0][k + 1], np.uint64(0))
     full = np.zeros(len(rows), bool)
     full[: max(0, len(rows) - n + 1)] = rows[n - 1 :] == rows[: max(0, len(rows) - n + 1)]
-    full[first] = True
-    return rows[full], mix(total[full])
+    full[np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))] = True
+    at = np.flatnonzero(full)
+    return at, mix(total[at])
+
+
+def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """(row, hash) of every run of ``n`` words; a text with fewer words has one shingle of them all."""
+    at, hashes = windows(words.row, words.hash, n)
+    return words.row[at], hashes
