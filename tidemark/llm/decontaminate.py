@@ -20,7 +20,7 @@ from tidemark.llm.storage import keyed, materialize
 
 WINDOW = 8
 LEAST_WORDS = 13
-LEAST_LITERAL = 4
+LEAST_LITERAL = 3
 FILTER_BITS = 1 << 24
 UNITS = """mm cm m km inch inches foot feet yard yards mile miles mg g kg ton tons ounce ounces pound pounds ml l litre litres
 liter liters gallon gallons s sec second seconds minute minutes hour hours day days week weeks month months year years percent
