@@ -9,7 +9,7 @@ followed once for all their copies.  Expansion stops at the given length, so no
 
 from __future__ import annotations
 
-import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -77,10 +77,10 @@ def _surroundings(texts: pa.Array, spots: pa.Array) -> pa.Array:
 
 
 def _strings(length: int, single: bool):
-    """Cut surroundings (around, left, bytes[, part]) into intervals of STEP starts, or one interval's into single starts.
+    """Cut surroundings (around, left, bytes[, part, whole]) into intervals of STEP starts, or one interval into single starts.
 
     ``core`` is the hash of what all strings of the interval share, ``whole`` of all that they span, ``low`` and ``high``
-    are how far before the anchor they start.
+    are how far before the anchor they start.  Single starts keep the ``whole`` of their interval.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,14 +97,23 @@ def _strings(length: int, single: bool):
             own, column = np.nonzero(low <= high)
             low, high, p, first, last = low[own, column], high[own, column], anchor[own], starts[own, column], last[own, column]
             core = textscan.mix(textscan.range_hashes(data, p - first, p - last + length) + first.astype(np.uint64))
-            whole = textscan.mix(textscan.range_hashes(data, p - high, p - low + length) + (low * 1000 + high).astype(np.uint64))
+            whole = textscan.mix(textscan.range_hashes(data, p - high, p - low + length) + (low * 1000 + high).astype(np.uint64)).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [around.take(pa.array(own)), pa.array((first // STEP).astype(np.int32)), pa.array(core.view(np.int64)), pa.array(whole.view(np.int64)),
+                [around.take(pa.array(own)), pa.array((first // STEP).astype(np.int32)), pa.array(core.view(np.int64)), part[1].take(pa.array(own)) if single else pa.array(whole),
                  pa.array(low.astype(np.int32)), pa.array(high.astype(np.int32))], ["around", "part", "core", "whole", "low", "high"])
 
     return cut
 
 
+def _runs(masks: pa.Array) -> pa.Array:
+    """Runs of set bits, over all intervals of each anchor."""
+    out = []
+    for own in masks.to_pylist():
+        bits = bin(sum(x["mask"] << STEP * x["part"] for x in own))[:1:-1]
+        out.append([{"low": m.start(), "high": m.end() - 1} for m in re.finditer("1+", bits)])
+    return pa.array(out, pa.list_(pa.struct([("low", pa.int32()), ("high", pa.int32())])))
+
+
 _STRINGS = "around long, part int, core long, whole long, low int, high int"
 
 
@@ -126,14 +135,16 @@ def repeated_starts(rows: DataFrame, length: int = LENGTH) -> DataFrame:
     groups = materialize(groups)
     open_cores = groups.groupBy("core").agg(F.count("*").alias("wholes")).where("wholes > 1").select("core")
     singles = groups.join(open_cores, "core", "left_semi").select(F.col("one").alias("around"), "part", "whole")
-    strings = near.join(singles, "around").select("around", "left", "bytes", "part").mapInArrow(_strings(length, True), _STRINGS)
-    strings = materialize(strings.select("around", "part", "core", "low"))
+    strings = near.join(singles, "around").select("around", "left", "bytes", "part", "whole").mapInArrow(_strings(length, True), _STRINGS)
+    strings = materialize(strings.select("core", "whole", F.expr(f"shiftleft(1, low - part * {STEP})").alias("mask")))
     again = strings.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
-    found = strings.join(again, "core", "left_semi").select("around", "part", "low").join(singles, ["around", "part"]).select("whole", F.struct("low", F.col("low").alias("high")).alias("s"))
-    # Back to all members: of intervals, then of surroundings, then of the texts.
-    whole = groups.where("n > 1").select("whole").join(parts.select("around", "whole", "low", "high"), "whole").select("around", F.struct("low", "high").alias("s"))
-    part = found.groupBy("whole").agg(F.collect_list("s").alias("s")).join(parts.select("around", "whole"), "whole").select("around", F.explode("s").alias("s"))
-    ranges = whole.union(part).join(looked, "around", "left_semi").groupBy("around").agg(F.collect_list("s").alias("s"))
+    # Back to all members: a mask of repeated starts for each interval, then for all surroundings and texts that have it.
+    found = strings.join(again, "core", "left_semi").select("whole", "mask")
+    found = found.union(groups.where("n > 1").selectExpr("whole", f"{(1 << STEP) - 1} as mask")).groupBy("whole").agg(F.bit_or("mask").alias("mask"))
+    valid = F.expr(f"shiftleft(shiftleft(1, high - low + 1) - 1, low - part * {STEP})")
+    masks = parts.join(found, "whole").select("around", F.struct("part", F.col("mask").bitwiseAND(valid).alias("mask")).alias("m"))
+    ranges = masks.join(looked, "around", "left_semi").groupBy("around").agg(F.collect_list("m").alias("m"))
+    ranges = ranges.select("around", F.arrow_udf(_runs, "array<struct<low: int, high: int>>")("m").alias("s"))
     inside = spots.join(ranges, "around").select("row_id", F.transform("s", lambda s: F.struct(
         (F.col("at") - s["high"]).alias("start"), (F.col("at") - s["low"] + length).alias("end"))).alias("s"))
     copied = classes.where("n > 1").select("around").join(spots, "around").where(F.col("left") + F.col("right") >= length).select(
