@@ -4,25 +4,109 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import packing, toxicity
+from tidemark.llm import decontaminate, linededup, packing, passages, repeats, resample, similar, toxicity, urlfilter
+from tidemark.llm.storage import keyed
+
+TOXIC_FROM = 0.5
+#: Hosts and path prefixes that the operators list by hand; the longest that fits an address decides.
+LISTED_URLS = [
+    urlfilter.ListRule("allow", "org", "/"),
+    urlfilter.ListRule("block", "example.org", "/es/"),
+    urlfilter.ListRule("block", "example.org", "/en/1"),
+    urlfilter.ListRule("allow", "com", "/fr/"),
+    urlfilter.ListRule("block", "com", "/de/"),
+]
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
-def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Score every document for abuse; a fifth of the ids is held out from learning, to measure the model on."""
-    documents, labels = _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
-    model = toxicity.train(documents, labels.where(~held_out))
-    scored = documents.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("t"))
-    return scored.select("doc_id", "held_out", "t.score", (F.col("t.score") >= 0.5).cast("int").alias("predicted"), "t.hits", "t.quoted")
+def _held_out(doc_id: Column) -> Column:
+    """A fifth of the ids, by their checksum; labels of the others may be learned from."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Allow or block every page's address, by listed rules first and mined token combinations else."""
+    return urlfilter.judge(_table(spark, base_dir, "pages"), _table(spark, base_dir, "labels"), LISTED_URLS)
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens; the tokenizer's files lie in the folder TOKENIZER_DIR."""
     return packing.pack(_table(spark, base_dir, "documents"), os.environ["TOKENIZER_DIR"])
+
+
+def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents without later copies of repeated runs of lines, and how many lines each lost."""
+    return linededup.dedup_lines(_table(spark, base_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The class of similar documents that each document belongs to."""
+    return similar.join_similar(_table(spark, base_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold benchmark questions, literally or with other numbers, names or units."""
+    return decontaminate.leaks(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that also start elsewhere, as counts and a checksum."""
+    cut = repeats.cut_repeats(_table(spark, base_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def shared_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passages of 50 or more words that an earlier document has too, also with some words changed."""
+    return passages.shared_passages(_table(spark, base_dir, "documents"))
+
+
+def _toxicity(documents: DataFrame, text: str, labels: DataFrame) -> Column:
+    model = toxicity.train(documents, labels.where(~_held_out(F.col("doc_id"))))
+    return toxicity.toxicity(F.col(text), model)
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every document for abuse; a fifth of the ids is held out from learning, to measure the model on."""
+    documents = _table(spark, base_dir, "documents")
+    scored = documents.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), _toxicity(documents, "text", _table(spark, base_dir, "labels")).alias("t"))
+    return scored.select("doc_id", "held_out", "t.score", (F.col("t.score") >= TOXIC_FROM).cast("int").alias("predicted"), "t.hits", "t.quoted")
+
+
+def resampled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The four fifths of all documents drawn for their likeness to those labelled as good."""
+    documents, labels = _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")
+    return resample.resample(documents, documents.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi"))
+
+
+def without_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Drop the documents that the toxicity model rejects."""
+    rows = keyed(docs)
+    score = _toxicity(docs, "doc.text", _table(spark, base_dir, "labels"))
+    return rows.select("doc", score.alias("t")).where(F.col("t.score") < TOXIC_FROM).select("doc.*")
+
+
+def without_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Cut later copies of runs of lines, and drop the documents that consisted of nothing else."""
+    cut = linededup.dedup_lines(docs).where("n_removed = 0 or trim(text) <> ''")
+    return cut.select(*docs.columns).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def without_similar(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Keep one document of each class of similar ones."""
+    return similar.drop_similar(docs)
+
+
+def without_benchmark(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Drop the documents that hold benchmark questions."""
+    return decontaminate.drop_leaks(docs, _table(spark, base_dir, "benchmark"))
+
+
+def packed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Pack what is left into training sequences."""
+    return packing.pack(docs, os.environ["TOKENIZER_DIR"])
