@@ -21,11 +21,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm import textscan
 from tidemark.llm.storage import materialize
 
 SEQUENCE_LENGTH = 1024
 END_OF_TEXT = 2
 ROWS_PER_RANKING = 50_000
+BYTES_AT_ONCE = 1 << 21
 _SPACE = r"\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200b}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 #: Texts with runs of white space, rare spaces or special tokens can't be cut at spaces before encoding.
 _UNUSUAL = rf"[{_SPACE}][{_SPACE}]|[{_SPACE}]\z|[{_SPACE[2:]}]|<\|"
@@ -58,8 +60,7 @@ class Encoder:
         self.begins_word[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """The ids of each text, without special tokens; a null counts as empty."""
-        texts = pc.fill_null(texts, "")
+        """The ids of each text, without special tokens."""
         unusual = pc.match_substring_regex(texts, _UNUSUAL).to_numpy(zero_copy_only=False)
         split = pc.split_pattern(pc.if_else(pa.array(unusual), "", texts), " ")
         words = split.flatten().dictionary_encode()
@@ -94,7 +95,8 @@ def token_pieces(documents: DataFrame, tokenizer_dir: str, sequence_length: int
         encoder = _encoder(tokenizer_dir)
         for batch in batches:
             rows = []
-            for i, ids in enumerate(encoder.encode(batch.column(1))):
+            found = (ids for _, texts in textscan.chunks(batch.column(1), BYTES_AT_ONCE) for ids in encoder.encode(texts))
+            for i, ids in enumerate(found):
                 ids = np.append(ids, np.uint32(END_OF_TEXT)).astype("<u4")
                 edges = [0, *range((len(ids) - 1) % sequence_length + 1, len(ids) + 1, sequence_length)]
                 rows += [(i, k, a, b - a, zlib.crc32(ids[a:b].tobytes())) for k, (a, b) in enumerate(zip(edges, edges[1:]))]

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _WORD_BYTE = np.zeros(256, bool)
 _WORD_BYTE[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -48,17 +48,20 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, pa.Array]]:
-    """Cut a column into (first row, rows) slices of about ``size`` bytes; no text is split. Null counts as empty."""
+    """Cut a column into (first row, rows) slices of about ``size`` bytes; no text is split. Null counts as empty.
+
+    Only one slice is worked on at a time, so that memory follows the longest text and not the batch.
+    """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    total = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    total = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     first = 0
     while first < len(texts):
         done = total[first - 1] if first else 0
         last = max(first + 1, int(np.searchsorted(total, done + size, "right")))
-        yield first, texts.slice(first, last - first)
+        yield first, pc.fill_null(texts.slice(first, last - first).cast(pa.large_string()), "")
         first = last
+    pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
