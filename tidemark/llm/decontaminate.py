@@ -12,11 +12,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import textscan
-from tidemark.llm.storage import keyed, materialize
+from tidemark.llm.storage import materialize
 
 WINDOW = 8
 LEAST_WORDS = 13
@@ -89,8 +89,13 @@ def _windows(rows: DataFrame, known: np.ndarray | None = None) -> DataFrame:
     return rows.select("id", "text").mapInArrow(cut, f"id {kind}, at long, window long, vals array<long>")
 
 
-def find_leaks(rows: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """(row_id, item_id, n_windows, share, same_values) for keyed documents that hold LEAST_WORDS words of a question.
+def _key() -> Column:
+    """Texts are told apart by their hash: what a text holds doesn't depend on its row."""
+    return F.xxhash64("text", F.length("text"))
+
+
+def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """(key, item_id, n_windows, share, same_values) for texts that hold LEAST_WORDS words of a question.
 
     ``share`` is the part of the question's windows found; ``same_values`` tells a literal copy from a re-parameterised one.
     """
@@ -99,19 +104,19 @@ def find_leaks(rows: DataFrame, benchmark: DataFrame) -> DataFrame:
     bits = items.selectExpr(f"shiftrightunsigned(window, 0) & {FILTER_BITS - 1} as bit").distinct().toPandas()["bit"].to_numpy(np.int64)
     flags = np.zeros(FILTER_BITS, bool)
     flags[bits] = True
-    windows = _windows(rows.select(F.col("row_id").alias("id"), F.col("doc.text").alias("text")), np.packbits(flags, bitorder="little"))
+    windows = _windows(documents.select(_key().alias("id"), "text"), np.packbits(flags, bitorder="little"))
     of = items.selectExpr("window", "id as item_id", "at as item_at", "vals as item_values")
     pairs = F.filter(F.arrays_zip(F.col("item_values").alias("a"), F.col("vals").alias("b")), lambda x: x["a"] != 0)
-    hits = materialize(windows.join(of, "window").select("item_id", "item_at", F.col("id").alias("row_id"), (F.col("at") - F.col("item_at")).alias("shift"), pairs.alias("pairs")))
+    hits = materialize(windows.join(of, "window").select("item_id", "item_at", F.col("id").alias("key"), (F.col("at") - F.col("item_at")).alias("shift"), pairs.alias("pairs")).distinct())
 
-    by = ["row_id", "item_id", "shift"]
+    by = ["key", "item_id", "shift"]
     values = hits.select(*by, F.explode("pairs").alias("p")).distinct().groupBy(by).agg(
         F.count("*").alias("n"), F.count_distinct("p.a").alias("n_a"), F.sum((F.col("p.a") != F.col("p.b")).cast("int")).alias("changed"))
     fits = hits.join(values, by, "left").where("n is null or n = n_a")
     size = items.groupBy(F.col("id").alias("item_id")).agg(F.count_distinct("at").alias("size"))
-    found = fits.groupBy("row_id", "item_id").agg(F.count_distinct("item_at").alias("n_windows"), (F.coalesce(F.max("changed"), F.lit(0)) == 0).alias("same_values"))
+    found = fits.groupBy("key", "item_id").agg(F.count_distinct("item_at").alias("n_windows"), (F.coalesce(F.max("changed"), F.lit(0)) == 0).alias("same_values"))
     return found.join(size, "item_id").where(F.col("n_windows") >= F.least(F.lit(LEAST_WORDS - WINDOW + 1), "size")).select(
-        "row_id", "item_id", "n_windows", (F.col("n_windows") / F.col("size")).alias("share"), "same_values")
+        "key", "item_id", "n_windows", (F.col("n_windows") / F.col("size")).alias("share"), "same_values")
 
 
 def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -119,11 +124,10 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Null and empty texts hold none; repeated document rows are reported as often as they occur.
     """
-    rows = keyed(documents)
-    return rows.select("row_id", F.col("doc.doc_id").alias("doc_id")).join(find_leaks(rows, benchmark), "row_id").drop("row_id")
+    return documents.select("doc_id", _key().alias("key")).join(find_leaks(documents, benchmark), "key").drop("key")
 
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents, with all their columns, that hold no benchmark question."""
-    rows = keyed(documents)
-    return rows.join(find_leaks(rows, benchmark).select("row_id").distinct(), "row_id", "left_anti").select("doc.*")
+    leaking = find_leaks(documents, benchmark).select(F.col("key").alias("leaking key")).distinct()
+    return documents.join(leaking, _key() == F.col("leaking key"), "left_anti")

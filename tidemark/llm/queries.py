@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import decontaminate, linededup, packing, passages, repeats, resample, similar, toxicity, urlfilter
-from tidemark.llm.storage import keyed
 
 TOXIC_FROM = 0.5
 #: Hosts and path prefixes that the operators list by hand; the longest that fits an address decides.
@@ -66,15 +65,15 @@ def shared_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     return passages.shared_passages(_table(spark, base_dir, "documents"))
 
 
-def _toxicity(documents: DataFrame, text: str, labels: DataFrame) -> Column:
+def _toxicity(documents: DataFrame, labels: DataFrame) -> Column:
     model = toxicity.train(documents, labels.where(~_held_out(F.col("doc_id"))))
-    return toxicity.toxicity(F.col(text), model)
+    return toxicity.toxicity(F.col("text"), model)
 
 
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every document for abuse; a fifth of the ids is held out from learning, to measure the model on."""
     documents = _table(spark, base_dir, "documents")
-    scored = documents.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), _toxicity(documents, "text", _table(spark, base_dir, "labels")).alias("t"))
+    scored = documents.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), _toxicity(documents, _table(spark, base_dir, "labels")).alias("t"))
     return scored.select("doc_id", "held_out", "t.score", (F.col("t.score") >= TOXIC_FROM).cast("int").alias("predicted"), "t.hits", "t.quoted")
 
 
@@ -86,9 +85,7 @@ def resampled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def without_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop the documents that the toxicity model rejects."""
-    rows = keyed(docs)
-    score = _toxicity(docs, "doc.text", _table(spark, base_dir, "labels"))
-    return rows.select("doc", score.alias("t")).where(F.col("t.score") < TOXIC_FROM).select("doc.*")
+    return docs.where(_toxicity(docs, _table(spark, base_dir, "labels"))["score"] < TOXIC_FROM)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
