@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of_spark
 from tidemark.operators import ads, logins, market, orders, traffic, trending, weblog
 from tidemark.operators.lateness import flag_late
+from tidemark.schemas import FEEDS
 from tidemark.session import new_run_dir
 from tidemark.sources.access_log import parse_access_log
 from tidemark.sources.lines import parse_topic
@@ -162,3 +163,30 @@ def test_burst_stream_exact_with_short_lookback(spark, sf_small, by_ip):
     rows = nonlate(read_table(spark, sf_small, "login_log"), 3)
     want = logins.ip_fail_bursts(rows) if by_ip else logins.user_fail_bursts(rows)
     assert rows_of_spark(job.result(spark, "warnings").select(*want.columns)) == rows_of_spark(want)
+
+
+@pytest.mark.parametrize("feed, make_job, output, batch", [
+    ("ad_click_log", sj.ad_cap_job, "kept", ads.capped_clicks),
+    ("login_log", sj.login_pairs_job, "matches", lambda rows: logins.consecutive_fails(rows, 2)),
+])
+def test_row_at_the_watermark_in_the_next_batch(spark, feed, make_job, output, batch):
+    """A row whose time equals the watermark is accepted, and so must come out; the folder is given by its URI."""
+    made = {"user_id": 1, "ad_id": 2, "province": "p", "city": "c", "ip": "10.0.0.1", "status": "fail"}  # made up for the test
+    schema, run = FEEDS[feed], new_run_dir(spark, "edge")
+    bound = make_job(f"{run}/job").bound_s
+    files = [[(1000, 1), (1001 + bound, 2)], [(1001, 3), (1002 + bound, 4)], [(1002, 5), (5000, 6)]]
+    job = make_job(f"{run}/job")
+    everything = []
+    for i, rows in enumerate(files):
+        data = [tuple({**made, "ts": ts, "seq": seq}[f.name] for f in schema.fields) for ts, seq in rows]
+        everything += data
+        spark.createDataFrame(data, schema).coalesce(1).write.mode("append").parquet(f"{run}/feed/{feed}.parquet")
+        job.run(read_table_stream(spark, "file://" + f"{run}/feed".removeprefix("file:"), feed, 1), end_of_input=i == 2)
+    want = batch(spark.createDataFrame(everything, schema))
+    got = job.result(spark, output).select(*want.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_missing_feed_raises(spark):
+    with pytest.raises(Exception, match="does not exist"):
+        read_table_stream(spark, "file:///no/such/folder", "login_log")

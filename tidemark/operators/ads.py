@@ -7,11 +7,10 @@ Days are local calendar days (UTC+8 by default), so the counters reset at
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import LOCAL_OFFSET_S, event_time, local_day
-from tidemark.operators.scan import rank_within
 from tidemark.operators.windows import expand_runs, sliding_count_runs
 
 CAP = 100
@@ -22,10 +21,10 @@ PAIR = ["user_id", "ad_id", "day"]
 
 def ranked_clicks(clicks: DataFrame, offset_s: int = LOCAL_OFFSET_S) -> DataFrame:
     """Clicks with their local ``day`` and 1-based ``click_no`` within
-    (user, ad, day) in (ts, seq) order.  The position is computed per
-    (pair, hour) piece, so a flooding pair is spread over tasks."""
+    (user, ad, day) in (ts, seq) order.  Callers keep small positions only,
+    so Spark limits every pair before the shuffle and a flood stays small."""
     with_day = clicks.withColumn("day", local_day("ts", offset_s))
-    return rank_within(with_day, PAIR, "ts", "seq", "click_no")
+    return with_day.withColumn("click_no", F.row_number().over(Window.partitionBy(*PAIR).orderBy("ts", "seq")))
 
 
 def capped_clicks(clicks: DataFrame, cap: int = CAP, offset_s: int = LOCAL_OFFSET_S) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,12 +37,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints and intermediate tables go below it, so that they
-    survive the loss of an executor.  Raises when the setting is missing:
-    a machine-local fallback would not be visible to other executors.
+    survive the loss of an executor.  Without the setting, a local session
+    gets a temporary folder; a cluster raises, since its executors would not
+    see one another's files.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")

@@ -22,6 +22,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(FEEDS[name]).parquet(table_path(base_dir, name))
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Ask the path's own file system; raises if there is nothing at ``path``."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target).isDirectory()
+
+
 def read_table_stream(spark: SparkSession, base_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read feed ``name`` as a stream of the Parquet files in ``base_dir``.
@@ -34,7 +40,7 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str,
     reader = spark.readStream.schema(FEEDS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isdir(path):
+    if _is_folder(spark, path):
         return reader.option("recursiveFileLookup", "true").parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
 

@@ -163,25 +163,26 @@ def url_views_job(job_dir: str) -> EventTimeJob:
 # -- ad clicks ---------------------------------------------------------------------
 
 def _capped_slice(acc: DataFrame, lo, hi):
-    """Clicks of the UTC+8 days that hold times in ``(lo, hi]``, up to ``hi``."""
-    start = None if lo is None else _day_start(lo + 1)
-    return ts_range(acc, "ts", start, hi, inclusive_hi=True)
+    """Clicks of the UTC+8 days that hold times in ``[lo, hi)``, before ``hi``."""
+    start = None if lo is None else _day_start(lo)
+    return ts_range(acc, "ts", start, hi)
 
 
 def ad_cap_job(job_dir: str) -> EventTimeJob:
     """Daily click cap: kept clicks as they become final, warnings aside.
 
-    A click is final once the watermark reaches its time; its position in
+    A click is final once the watermark has passed its time, since one with
+    the watermark's own time may still arrive and be accepted; its position in
     the day is counted over the day's accepted clicks.  Older days are never
     read again, so per-pair state lasts one day.
     """
     def kept(acc, lo, hi):
         k, _ = ads.split_capped(_capped_slice(acc, lo, hi))
-        return k.where(between("ts", lo, hi))
+        return k.where(between("ts", lo, hi, lo_open=False, hi_closed=False))
 
     def warnings(acc, lo, hi):
         _, w = ads.split_capped(_capped_slice(acc, lo, hi))
-        return w.where(between("ts", lo, hi))
+        return w.where(between("ts", lo, hi, lo_open=False, hi_closed=False))
     return EventTimeJob(job_dir, {"kept": kept, "warnings": warnings}, BEHAVIOR_BOUND_S)
 
 
@@ -196,7 +197,7 @@ def ad_province_job(job_dir: str) -> EventTimeJob:
 
     def warnings(acc, lo, hi):
         _, w = ads.split_capped(_capped_slice(acc, lo, hi))
-        return w.where(between("ts", lo, hi))
+        return w.where(between("ts", lo, hi, lo_open=False, hi_closed=False))
     return EventTimeJob(job_dir, {"counts": counts, "warnings": warnings}, BEHAVIOR_BOUND_S)
 
 
@@ -243,8 +244,8 @@ def ip_bursts_job(job_dir: str, lookback_s: int = BURST_LOOKBACK_S) -> EventTime
 def login_pairs_job(job_dir: str) -> EventTimeJob:
     """Adjacent failed-login pairs, each written once its second row is final."""
     def emit(acc, lo, hi):
-        rows = ts_range(acc, "ts", _minus(lo, logins.HORIZON_S), hi, inclusive_hi=True)
-        return logins.consecutive_fails(rows, 2).where(between("last_ts", lo, hi))
+        rows = ts_range(acc, "ts", _minus(lo, logins.HORIZON_S), hi)
+        return logins.consecutive_fails(rows, 2).where(between("last_ts", lo, hi, lo_open=False, hi_closed=False))
     return EventTimeJob(job_dir, {"matches": emit}, BEHAVIOR_BOUND_S)
 
 
