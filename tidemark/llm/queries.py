@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, linededup, packing, passages, repeats, resample, similar, toxicity, urlfilter
+from tidemark.llm import decontaminate, linededup, nearest, packing, passages, repeats, resample, similar, toxicity, urlfilter
 
 TOXIC_FROM = 0.5
 #: Hosts and path prefixes that the operators list by hand; the longest that fits an address decides.
@@ -34,6 +34,11 @@ def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return urlfilter.judge(_table(spark, base_dir, "pages"), _table(spark, base_dir, "labels"), LISTED_URLS)
 
 
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector id."""
+    return nearest.nearest(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens; the tokenizer's files lie in the folder TOKENIZER_DIR."""
     return packing.pack(_table(spark, base_dir, "documents"), os.environ["TOKENIZER_DIR"])
