@@ -45,13 +45,12 @@ def later_copies(rows: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
 
 
 def _without(texts: pa.Array, runs: pa.Array) -> pa.Array:
+    """Cut runs of lines out of the texts that have any."""
     out = []
-    for text, spans in zip(texts.to_pylist(), runs.to_pylist()):
-        if not spans:
-            out.append({"text": text, "n_removed": 0})
-            continue
-        gone = {i for x in spans for i in range(x["first"], x["last"] + 1)}
-        out.append({"text": "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone), "n_removed": len(gone)})
+    for text, spans in zip(texts, runs):
+        gone = {i for x in spans.as_py() or () for i in range(x["first"], x["last"] + 1)}
+        kept = "\n".join(x for i, x in enumerate(text.as_py().split("\n")) if i not in gone) if gone else None
+        out.append({"text": kept, "n_removed": len(gone)})
     return pa.array(out, pa.struct([("text", pa.string()), ("n_removed", pa.int32())]))
 
 
@@ -64,6 +63,7 @@ def dedup_lines(documents: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     rows = keyed(documents)
     copies = materialize(later_copies(rows, min_lines))
     without = F.arrow_udf(_without, "struct<text: string, n_removed: int>")
-    cut = rows.join(copies, "row_id", "left").withColumn("cut", without("doc.text", "runs"))
-    kept = [F.col("cut.text").alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in documents.columns if c != "n_removed"]
+    cut = rows.join(copies, "row_id", "left").withColumn("cut", without(F.when(F.col("runs").isNotNull(), F.col("doc.text")), "runs"))
+    text = F.when(F.col("runs").isNull(), F.col("doc.text")).otherwise(F.col("cut.text"))
+    kept = [text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in documents.columns if c != "n_removed"]
     return cut.select(*kept, "cut.n_removed")
