@@ -21,10 +21,14 @@ from tidemark.llm import textscan
 from tidemark.llm.storage import materialize
 
 LENGTH = 400
-ANCHOR = 32
 STEP = 23
 _CHUNK = 1 << 18
-_ANCHORS = "row_id long, at long, left int, right int, seed long, around long"
+__anchor(length)S = "row_id long, at long, left int, right int, seed long, around long"
+
+
+def _anchor(length: int) -> int:
+    """Length of the short string at an anchor: long enough that it seldom recurs by chance."""
+    return length // 4
 
 
 def _slide(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -40,8 +44,8 @@ def anchors(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
     """Places that hold the smallest short-string hash of some string of ``length`` within one text; ties all count."""
     ends = np.repeat(at[1:] - 1, np.diff(at))
     places = np.arange(len(data))
-    hashes = textscan.range_hashes(data, places, np.minimum(places + ANCHOR, len(data))) >> np.uint64(1)
-    width = length - ANCHOR + 1
+    hashes = textscan.range_hashes(data, places, np.minimum(places + _anchor(length), len(data))) >> np.uint64(1)
+    width = length - _anchor(length) + 1
     if len(data) < length:
         return places[:0]
     least = _slide(hashes, width, np.minimum)
@@ -57,9 +61,9 @@ def _find_anchors(length: int):
                 data, at = textscan.flat_bytes(chunk)
                 p = anchors(data, at, length)
                 row = np.searchsorted(at, p, "right") - 1
-                left, right = np.minimum(length - ANCHOR, p - at[row]), np.minimum(length, at[row + 1] - 1 - p)
+                left, right = np.minimum(length - _anchor(length), p - at[row]), np.minimum(length, at[row + 1] - 1 - p)
                 around = textscan.mix(textscan.range_hashes(data, p - left, p + right) + left.astype(np.uint64))
-                seed = textscan.range_hashes(data, p, p + ANCHOR)
+                seed = textscan.range_hashes(data, p, p + _anchor(length))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(first + row)), pa.array(p - at[row]), pa.array(left.astype(np.int32)), pa.array(right.astype(np.int32)),
                      pa.array(seed.view(np.int64)), pa.array(around.view(np.int64))], ["row_id", "at", "left", "right", "seed", "around"])
@@ -91,8 +95,8 @@ def _strings(length: int, single: bool):
             data = np.frombuffer(b"".join(raw.to_pylist()), np.uint8)
             left, anchor = left.to_numpy(), np.cumsum(size) - size + left.to_numpy()
             least = np.maximum(0, length - (size - left))
-            starts = np.arange(STEP)[None] + STEP * part[0].to_numpy()[:, None] if single else np.arange(0, length - ANCHOR + 1, STEP)[None].repeat(len(size), 0)
-            last = starts if single else np.minimum(starts + STEP - 1, length - ANCHOR)
+            starts = np.arange(STEP)[None] + STEP * part[0].to_numpy()[:, None] if single else np.arange(0, length - _anchor(length) + 1, STEP)[None].repeat(len(size), 0)
+            last = starts if single else np.minimum(starts + STEP - 1, length - _anchor(length))
             low, high = np.maximum(starts, least[:, None]), np.minimum(last, left[:, None])
             own, column = np.nonzero(low <= high)
             low, high, p, first, last = low[own, column], high[own, column], anchor[own], starts[own, column], last[own, column]
@@ -119,7 +123,7 @@ _STRINGS = "around long, part int, core long, whole long, low int, high int"
 
 def repeated_starts(rows: DataFrame, length: int = LENGTH) -> DataFrame:
     """(row_id, spans): byte ranges of the texts of (row_id, text) that repeated strings of ``length`` cover."""
-    spots = materialize(rows.where(F.octet_length("text") >= length).select("row_id", "text").mapInArrow(_find_anchors(length), _ANCHORS))
+    spots = materialize(rows.where(F.octet_length("text") >= length).select("row_id", "text").mapInArrow(_find_anchors(length), __anchor(length)S))
     # First interval: all strings around an anchor.  Equal surroundings form one class; a seed with several needs a closer look.
     classes = spots.groupBy("seed", "around").agg(F.count("*").alias("n"), F.min(F.struct("row_id", "at", "left", "right")).alias("one"))
     classes = materialize(classes)
