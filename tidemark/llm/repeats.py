@@ -23,7 +23,7 @@ from tidemark.llm.storage import materialize
 LENGTH = 400
 STEP = 23
 _CHUNK = 1 << 18
-__anchor(length)S = "row_id long, at long, left int, right int, seed long, around long"
+_SPOTS = "row_id long, at long, left int, right int, seed long, around long"
 
 
 def _anchor(length: int) -> int:
@@ -123,7 +123,7 @@ _STRINGS = "around long, part int, core long, whole long, low int, high int"
 
 def repeated_starts(rows: DataFrame, length: int = LENGTH) -> DataFrame:
     """(row_id, spans): byte ranges of the texts of (row_id, text) that repeated strings of ``length`` cover."""
-    spots = materialize(rows.where(F.octet_length("text") >= length).select("row_id", "text").mapInArrow(_find_anchors(length), __anchor(length)S))
+    spots = materialize(rows.where(F.octet_length("text") >= length).select("row_id", "text").mapInArrow(_find_anchors(length), _SPOTS))
     # First interval: all strings around an anchor.  Equal surroundings form one class; a seed with several needs a closer look.
     classes = spots.groupBy("seed", "around").agg(F.count("*").alias("n"), F.min(F.struct("row_id", "at", "left", "right")).alias("one"))
     classes = materialize(classes)
