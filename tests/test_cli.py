@@ -2,7 +2,7 @@ import os
 import tempfile
 
 from tidemark.__main__ import main
-from tidemark.catalog import jobs
+from tidemark.catalog import jobs, side_outputs
 
 
 def test_catalog_has_every_plan():
@@ -15,3 +15,13 @@ def test_cli_writes_result(spark, sf_small):
     out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "pv")
     main(["page_views_hourly", sf_small, "--output", out])
     assert spark.read.parquet(out).columns == ["window_end", "views"]
+
+
+def test_cli_writes_side_outputs(spark, sf_small):
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "rows")
+    for job, side in (("login_lines_parse", "rejects"), ("ad_province_runs", "warnings"), ("order_pay_outcomes", "timeouts")):
+        main([job, sf_small, "--output", f"{out}-{job}"])
+        written = spark.read.parquet(f"{out}-{job}-{side}")
+        assert written.count() == side_outputs()[job][side](spark, sf_small).count()
+    lines = spark.read.parquet(os.path.join(sf_small, "topic_lines.parquet")).where("topic = 'login'").count()
+    assert spark.read.parquet(f"{out}-login_lines_parse").count() + spark.read.parquet(f"{out}-login_lines_parse-rejects").count() == lines

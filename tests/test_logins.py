@@ -95,3 +95,14 @@ def test_pairs_match_model(spark):
                 want.append((u, a[4], b[4]))
     got = sorted((r.user_id, r.first_seq, r.last_seq) for r in consecutive_fails(df, 2).collect())
     assert got == sorted(want)
+
+
+def test_attack_of_days_without_a_pause(spark):
+    # A made-up attack: a failure every second or two for three days, from changing users.
+    rnd, t, rows = random.Random(5), 1_700_000_000, []
+    while t < 1_700_000_000 + 3 * 86400:
+        rows.append((rnd.randint(1, 3), "10.0.0.1", "fail", t, len(rows)))
+        t += rnd.choice([0, 1, 1, 1, 2])
+    rows.append((1, "10.0.0.1", "success", t, len(rows)))
+    df = spark.createDataFrame(rows, SCHEMA)
+    assert sorted(tuple(r) for r in ip_fail_bursts(df).collect()) == model_bursts(rows, key=1)

@@ -1,14 +1,15 @@
 """Run one named job: ``python -m tidemark JOB BASE_DIR [--output PATH] [--show N]``.
 
 The job reads the feeds below BASE_DIR; its result is written as Parquet
-to PATH, which must not exist yet, or printed.
+to PATH, which must not exist yet, or printed.  Side outputs, such as
+warnings or unreadable lines, are written beside it as PATH-NAME.
 """
 
 from __future__ import annotations
 
 import argparse
 
-from tidemark.catalog import jobs
+from tidemark.catalog import jobs, side_outputs
 from tidemark.session import create_session
 
 
@@ -25,6 +26,8 @@ def main(argv: list[str] | None = None) -> None:
     result = catalog[args.job](spark, args.base_dir)
     if args.output:
         result.write.parquet(args.output)
+        for name, side in side_outputs().get(args.job, {}).items():
+            side(spark, args.base_dir).write.parquet(f"{args.output.rstrip('/')}-{name}")
     else:
         result.show(args.show, truncate=False)
 

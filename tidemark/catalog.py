@@ -10,7 +10,7 @@ from tidemark.plans import ads, logins, market, orders, quality, topics, traffic
 from tidemark.streaming import jobs as streams
 
 _MODULES = (trending, traffic, weblog, ads, logins, orders, market, topics, quality)
-_HELPERS = {"parsed_access_log", "parsed_topic", "late_rows"}
+_HELPERS = {"parsed_access_log", "parsed_topic", "late_rows", "publish_replay"}
 _STREAMS = (
     "hot_items_stream", "hot_items_topic_stream", "page_views_stream", "unique_visitors_stream_upsert",
     "url_views_stream", "ad_clicks_capped_stream", "ad_province_stream", "login_fail_bursts_stream",
@@ -19,6 +19,26 @@ _STREAMS = (
 )
 
 
+def _topic_rejects(topic: str) -> Callable[[SparkSession, str], DataFrame]:
+    return lambda spark, base_dir: topics.parsed_topic(spark, base_dir, topic).rejects
+
+
+def side_outputs() -> dict[str, dict[str, Callable[[SparkSession, str], DataFrame]]]:
+    """Job name to its side outputs by name: what the main table leaves out but someone must see."""
+    warnings = {"warnings": ads.ad_blacklist_warnings}
+    return {
+        "ad_clicks_capped": warnings,
+        "ad_province_counts": warnings,
+        "ad_province_runs": warnings,
+        "order_pay_outcomes": {"timeouts": orders.order_unpaid_timeouts},
+        "access_log_parse": {"rejects": lambda spark, base_dir: weblog.parsed_access_log(spark, base_dir).rejects},
+        "behavior_lines_parse": {"rejects": _topic_rejects("user_behavior")},
+        "ad_click_lines_parse": {"rejects": _topic_rejects("ad_click")},
+        "login_lines_parse": {"rejects": _topic_rejects("login")},
+        "order_lines_parse": {"rejects": _topic_rejects("order")},
+    }
+
+
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Job name to ``job(spark, base_dir)``."""
     out: dict[str, Callable[[SparkSession, str], DataFrame]] = {}

@@ -35,22 +35,16 @@ def capped_clicks(clicks: DataFrame, cap: int = CAP, offset_s: int = LOCAL_OFFSE
 
 def blacklist_warnings(clicks: DataFrame, cap: int = CAP, offset_s: int = LOCAL_OFFSET_S) -> DataFrame:
     """One warning per user, ad and day on the click after the cap."""
-    over = ranked_clicks(clicks, offset_s).where(F.col("click_no") == cap + 1)
-    return over.select(
-        "user_id", "ad_id", "day", "seq", "ts",
-        F.concat(F.col("user_id").cast("string"), F.lit(" click "), F.col("ad_id").cast("string"),
-                 F.lit(f" over {cap} times")).alias("msg"))
+    return split_capped(clicks, cap, offset_s)[1]
 
 
 def split_capped(clicks: DataFrame, cap: int = CAP, offset_s: int = LOCAL_OFFSET_S):
-    """Kept clicks and warnings from one ranking pass (main and side output)."""
-    r = ranked_clicks(clicks, offset_s)
-    kept = r.where(F.col("click_no") <= cap).select(*clicks.columns)
-    warnings = r.where(F.col("click_no") == cap + 1).select(
+    """Kept clicks and warnings (main and side output)."""
+    over = ranked_clicks(clicks, offset_s).where(F.col("click_no") == cap + 1)
+    return capped_clicks(clicks, cap, offset_s), over.select(
         "user_id", "ad_id", "day", "seq", "ts",
         F.concat(F.col("user_id").cast("string"), F.lit(" click "), F.col("ad_id").cast("string"),
                  F.lit(f" over {cap} times")).alias("msg"))
-    return kept, warnings
 
 
 def flood_pairs_daily(clicks: DataFrame, cap: int = CAP, offset_s: int = LOCAL_OFFSET_S) -> DataFrame:

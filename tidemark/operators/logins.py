@@ -7,10 +7,11 @@ deadline cancels it, and the first failure after the deadline opens a new
 one.  A burst with at least ``min_fails`` failures gives one warning.
 
 After a success, or after a gap longer than the horizon, no burst can be
-open, so the event stream of a key is cut into segments there and each
-segment is folded on its own (a JVM-side ``aggregate`` over the sorted
-events of the segment).  Segments are short, so no key's whole history is
-ever gathered in one place.
+open, so the event stream of a key is cut into segments there.  An attack
+without a pause is one long segment, so segments are cut again into pieces
+of ten minutes.  All that a piece needs to know of those before it is when
+the open burst began, which is one of ``horizon + 1`` cases; each piece
+gives its outcome for all cases, and the pieces' outcomes are then chained.
 
 Pairs and triples: adjacent rows of a user (any status) that all failed,
 found from the rows just before each row in (ts, seq) order.
@@ -18,9 +19,10 @@ found from the rows just before each row in (ts, seq) order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.time import floor_div
 from tidemark.operators.scan import last_marked_before, with_previous
 
 HORIZON_S = 2
@@ -28,8 +30,8 @@ MIN_FAILS = 2
 FAIL = "fail"
 SUCCESS = "success"
 MSG = "login fail"
-
-_BURST = "struct<t0:bigint,last:bigint,cnt:bigint,users:array<bigint>>"
+PIECE_S = 600
+LONG_AGO = -(1 << 60)
 
 
 def _segments(events: DataFrame, key: str, horizon_s: int) -> DataFrame:
@@ -44,36 +46,32 @@ def _segments(events: DataFrame, key: str, horizon_s: int) -> DataFrame:
     return last_marked_before(p, [key], "ts", "seq", opens, "segment").drop("prev1_ts", "prev1_is_fail")
 
 
-def _fold(events: Column, horizon_s: int, min_fails: int) -> Column:
-    init = F.struct(
-        F.lit(False).alias("open"), F.lit(0).cast("long").alias("t0"), F.lit(0).cast("long").alias("last"),
-        F.lit(0).cast("long").alias("cnt"), F.array().cast("array<bigint>").alias("users"),
-        F.array().cast(f"array<{_BURST}>").alias("out"))
+def _burst_starts(seg: DataFrame, key: str, horizon_s: int) -> DataFrame:
+    """``k``, ``s``, ``second`` and ``first_ts``: when the burst began that
+    each second of a key's segment belongs to.  No array holds more than the
+    seconds of one piece, or one short entry for each piece of a segment."""
+    pieces = seg.groupBy(F.col(key).alias("k"), F.col("segment").alias("s"), floor_div("ts", PIECE_S).alias("piece")).agg(
+        F.array_sort(F.collect_set("ts")).alias("seconds"))
+    before = F.col("piece") * PIECE_S - 1
 
-    def emit(acc, cond):
-        burst = F.struct(acc["t0"].alias("t0"), acc["last"].alias("last"), acc["cnt"].alias("cnt"),
-                         acc["users"].alias("users"))
-        return F.when(cond, F.concat(acc["out"], F.array(burst))).otherwise(acc["out"])
+    def begun(first, ts):
+        return F.when(ts > first + horizon_s, ts).otherwise(first)
 
-    def step(acc, e):
-        expired = acc["open"] & (e["ts"] > acc["t0"] + horizon_s)
-        out = emit(acc, expired & (acc["cnt"] >= min_fails))
-        still = acc["open"] & ~expired
-        fail = e["is_fail"]
-        return F.struct(
-            fail.alias("open"),
-            F.when(fail & ~still, e["ts"]).otherwise(acc["t0"]).alias("t0"),
-            F.when(fail, e["ts"]).otherwise(acc["last"]).alias("last"),
-            F.when(fail, F.when(still, acc["cnt"] + 1).otherwise(F.lit(1).cast("long")))
-            .otherwise(F.lit(0).cast("long")).alias("cnt"),
-            F.when(fail, F.when(still, F.array_union(acc["users"], F.array(e["user_id"])))
-                   .otherwise(F.array(e["user_id"]))).otherwise(F.array().cast("array<bigint>")).alias("users"),
-            out.alias("out"))
+    cases = F.transform(F.sequence(F.lit(0), F.lit(horizon_s)),
+                        lambda reach: F.aggregate("seconds", before + reach - horizon_s, begun))
+    earlier = Window.partitionBy("k", "s").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    chained = pieces.withColumn("outcome", F.struct(before.alias("before"), cases.alias("cases"))).withColumn(
+        "earlier", F.collect_list("outcome").over(earlier))
+    opened = F.aggregate("earlier", F.lit(LONG_AGO).cast("long"), lambda first, x: F.get(
+        x["cases"], F.greatest(F.lit(0), first + horizon_s - x["before"]).cast("int")))
+    start = F.struct(opened.alias("first_ts"), F.array().cast("array<struct<second:bigint,first_ts:bigint>>").alias("out"))
 
-    def finish(acc):
-        return emit(acc, acc["open"] & (acc["cnt"] >= min_fails))
+    def place(acc, ts):
+        first = begun(acc["first_ts"], ts)
+        return F.struct(first.alias("first_ts"), F.concat(
+            acc["out"], F.array(F.struct(ts.alias("second"), first.alias("first_ts")))).alias("out"))
 
-    return F.aggregate(events, init, step, finish)
+    return chained.select("k", "s", F.inline(F.aggregate("seconds", start, place, lambda acc: acc["out"])))
 
 
 def fail_bursts(logins: DataFrame, key: str = "user_id", horizon_s: int = HORIZON_S,
@@ -84,11 +82,15 @@ def fail_bursts(logins: DataFrame, key: str = "user_id", horizon_s: int = HORIZO
           .select(key, *([] if key == "user_id" else ["user_id"]), "ts", "seq",
                   (F.col("status") == FAIL).alias("is_fail")))
     seg = _segments(ev, key, horizon_s)
-    grouped = seg.groupBy(key, "segment").agg(
-        F.array_sort(F.collect_list(F.struct("ts", "seq", "is_fail", "user_id"))).alias("events"))
-    bursts = grouped.select(key, F.explode(_fold(F.col("events"), horizon_s, min_fails)).alias("b"))
-    return bursts.select(key, F.col("b.t0").alias("first_ts"), F.col("b.last").alias("last_ts"),
-                         F.col("b.cnt").alias("fails"), F.size("b.users").cast("long").alias("users"))
+    starts = _burst_starts(seg, key, horizon_s)
+    placed = seg.join(starts, F.col(key).eqNullSafe(F.col("k")) & (F.col("segment") == F.col("s"))
+                      & (F.col("ts") == F.col("second")))
+    users = F.lit(1) if key == "user_id" else F.count_distinct(F.when(F.col("is_fail"), F.col("user_id")))
+    # A success ends its segment, so it can only cancel the burst that it falls into.
+    bursts = placed.groupBy(key, "segment", "first_ts").agg(
+        F.max(F.when(F.col("is_fail"), F.col("ts"))).alias("last_ts"), F.count_if("is_fail").alias("fails"),
+        users.cast("long").alias("users"), F.bool_and("is_fail").alias("lasted"))
+    return bursts.where(F.col("lasted") & (F.col("fails") >= min_fails)).select(key, "first_ts", "last_ts", "fails", "users")
 
 
 def user_fail_bursts(logins: DataFrame, horizon_s: int = HORIZON_S, min_fails: int = MIN_FAILS) -> DataFrame:

@@ -42,9 +42,10 @@ def url_request_lists(requests: DataFrame, size_s: int = TEN_MINUTES, slide_s: i
 
     The text is the URL, a colon, and the requests joined by commas, each
     written as ``ApachelogEvent(ip,user_id,epoch_ms,method,url)``.  Requests
-    are first joined per (URL, pane) in order; each window then joins the
-    texts of its panes in pane order, so a window sorts at most
-    ``size / slide`` pieces however many requests it holds.
+    are first joined per (URL, pane) in order.  Panes then meet in blocks as
+    long as one window: each pane lies in windows of at most two blocks, so
+    it is shuffled twice at most, and a block's windows are written out where
+    its panes are.  A busy URL is spread over its blocks.
     """
     if size_s % slide_s:
         raise ValueError("window size must be a multiple of the slide")
@@ -57,10 +58,14 @@ def url_request_lists(requests: DataFrame, size_s: int = TEN_MINUTES, slide_s: i
     panes = r.groupBy("url", floor_div("ts_s", slide_s).alias("pane")).agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(item)), lambda x: x["text"]), ",").alias("text"),
         F.count(F.lit(1)).alias("n"))
-    fanned = panes.select("url", F.explode(F.sequence(F.col("pane") + 1, F.col("pane") + n)).alias("end_idx"),
-                          F.struct("pane", "text", "n").alias("piece"))
-    grouped = fanned.groupBy("url", "end_idx").agg(F.array_sort(F.collect_list("piece")).alias("pieces"))
-    return grouped.select(
+    touched = F.array_distinct(F.array(floor_div(F.col("pane") + 1, n), floor_div(F.col("pane") + n, n)))
+    blocks = (panes.select("url", F.explode(touched).alias("block"), F.struct("pane", "text", "n").alias("piece"))
+              .groupBy("url", "block").agg(F.array_sort(F.collect_list("piece")).alias("pieces")))
+    ends = F.sequence(F.col("block") * n, F.col("block") * n + n - 1)
+    windows = blocks.select("url", "pieces", F.explode(ends).alias("end_idx")).select(
+        "url", "end_idx", F.filter("pieces", lambda x: (x["pane"] < F.col("end_idx")) & (x["pane"] >= F.col("end_idx") - n))
+        .alias("pieces")).where(F.size("pieces") > 0)
+    return windows.select(
         "url",
         event_time(F.col("end_idx") * slide_s).alias("window_end"),
         F.aggregate("pieces", F.lit(0).cast("long"), lambda acc, x: acc + x["n"]).alias("n_requests"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.topics import arrival_counts, reject_reasons_hourly
+from tidemark.sources.kafka import publish_lines
 from tidemark.sources.lines import Parsed, parse_topic, to_line
 from tidemark.sources.tables import read_table
 
@@ -45,6 +46,11 @@ def topic_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     return b.select("seq", to_line("user_id", "item_id", "category_id", "behavior", "ts").alias("value"))
 
 
+def publish_replay(spark: SparkSession, base_dir: str, servers: str, topic: str, partitions: int = 1) -> None:
+    """Write the messages of :func:`topic_replay` to a topic in ``seq`` order."""
+    publish_lines(topic_replay(spark, base_dir), servers, topic, partitions)
+
+
 def topic_reject_reasons_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Malformed messages per topic, reason and arrival hour."""
     return reject_reasons_hourly(read_table(spark, base_dir, "topic_lines"))

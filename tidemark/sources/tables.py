@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.schemas import FEEDS
 
@@ -51,10 +52,17 @@ def read_text_lines(spark: SparkSession, path: str, value_col: str = "value") ->
     ``line_id`` is unique and increases with the position of the line in its
     file and with the file order.  The parsers in
     :mod:`tidemark.sources.lines` and :mod:`tidemark.sources.access_log`
-    take the result directly.  Streams of lines come from a topic
-    (:func:`tidemark.sources.kafka.read_topic`), whose offsets number them.
+    take the result directly.
     """
-    from pyspark.sql import functions as F
-
     return spark.read.text(path).select(F.monotonically_increasing_id().alias("line_id"),
                                         F.col("value").alias(value_col))
+
+
+def read_text_stream(spark: SparkSession, folder: str, value_col: str = "value") -> DataFrame:
+    """Stream the lines of text files as they appear in ``folder``.
+
+    Streams can't number lines, so ``line_id`` is a hash of the file's name
+    and the line: equal lines of one file share it.
+    """
+    return spark.readStream.text(folder).select(
+        F.xxhash64("_metadata.file_path", "value").alias("line_id"), F.col("value").alias(value_col))
