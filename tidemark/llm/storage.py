@@ -4,14 +4,29 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.session import checkpoint_root
 
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_USUAL_BATCH_BYTES = "67108864b"
+SMALL_BATCH = "4m"
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Pass texts to Python a few megabytes at a time, unless the session has a batch size of its own.
+
+    Spark's usual batches of texts are held several times over, outside the heap and in the Python worker.
+    """
+    if spark.conf.get(_BATCH_BYTES) == _USUAL_BATCH_BYTES:
+        spark.conf.set(_BATCH_BYTES, SMALL_BATCH)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once and read it back, so later steps neither recompute it nor lose it with an executor."""
+    small_batches(df.sparkSession)
     path = f"{checkpoint_root(df.sparkSession)}/tidemark-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

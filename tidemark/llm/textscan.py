@@ -76,7 +76,9 @@ def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     """A 64-bit hash of each byte range; equal bytes give equal hashes wherever they stand."""
     up, down = powers(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUE[data] * up[:-1], out=total[1:])
+    np.take(_BYTE_VALUE, data, out=total[1:], mode="clip")
+    total[1:] *= up[:-1]
+    np.cumsum(total, out=total)
     return mix((total[end] - total[start]) * down[start])
 
 
