@@ -75,6 +75,13 @@ def test_reparameterised_questions(spark):
     assert decontaminate.drop_leaks(documents(spark, texts), benchmark).count() == len(texts) - 2
 
 
+def test_questions_in_capitals(spark):
+    question = "On Monday the baker Tom Miller sold 5 kg of bread to Ann Smith, who then gave half of it to Bob Jones."
+    texts = [question.upper(), question.lower(), question.upper().replace(" ", "!! "), " ".join(words(60)).upper()]
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    assert {r["doc_id"] for r in decontaminate.leaks(documents(spark, texts), benchmark).collect()} == {0, 1, 2}
+
+
 def test_fuzzy_passages(spark):
     passage = words(80)
     changed = passage[:30] + words(1) + passage[31:]

@@ -1,7 +1,8 @@
 """Find documents that hold benchmark questions, also with other numbers, names or units.
 
 Texts become templates: numbers, names and units turn into typed placeholders.  Windows of template words are joined by
-hash with those of the benchmark.  Along one alignment of a document with a question, each value of the question must
+hash with those of the benchmark.  Capitals tell names only in ordinary spelling, so windows with names or units are also
+joined as plain lower-case words, which finds questions written in capitals or without any.  Along one alignment of a document with a question, each value of the question must
 always stand for the same value in the document; else the likeness is chance.
 """
 
@@ -26,16 +27,19 @@ UNITS = """mm cm m km inch inches foot feet yard yards mile miles mg g kg ton to
 liter liters gallon gallons s sec second seconds minute minutes hour hours day days week weeks month months year years percent
 dollar dollars euro euros cent cents usd eur degree degrees celsius fahrenheit watt watts kw volt volts hz mph kmh""".split()
 NUMBER, NAME, UNIT = np.uint64(1), np.uint64(2), np.uint64(3)
-_LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?:;\n\"(")).astype(np.int64)
 
 
 class Templates(NamedTuple):
-    """Template windows of some texts: row, first word, hash, and the values in the window's places (0 for plain words)."""
+    """Template windows of some texts: row, first word, hash, and the values in the window's places (0 for plain words).
+
+    ``spelled`` marks windows whose names and units count as plain words.
+    """
 
     row: np.ndarray
     at: np.ndarray
     hash: np.ndarray
+    spelled: np.ndarray
     values: np.ndarray
 
 
@@ -50,8 +54,8 @@ def templates(chunk: pa.Array) -> Templates:
     """
     words = textscan.scan(chunk, lower=False)
     if not len(words.row):
-        return Templates(words.row, words.row, words.hash, np.zeros((0, WINDOW), np.int64))
-    plain = textscan.range_hashes(_LOWER[words.data], words.start, words.end)
+        return Templates(words.row, words.row, words.hash, np.zeros(0, bool), np.zeros((0, WINDOW), np.int64))
+    plain = textscan.scan(chunk).hash
     first, second = words.data[words.start], words.data[np.minimum(words.start + 1, len(words.data) - 1)]
     number = (first >= 48) & (first <= 57)
     capital = ((first >= 65) & (first <= 90)) | ((first == 0xC3) & (second >= 0x80) & (second <= 0x9E))
@@ -59,20 +63,30 @@ def templates(chunk: pa.Array) -> Templates:
     begins = np.concatenate(([True], (ended[words.start[1:]] > ended[words.end[:-1]]) | (words.row[1:] != words.row[:-1])))
     unit = np.concatenate(([False], number[:-1] & ~begins[1:])) & np.isin(plain, _unit_hashes())
     slot = np.select([number, unit, capital & ~begins], [NUMBER, UNIT, NAME], np.uint64(0))
-    at, hashes = textscan.windows(words.row, np.where(slot > 0, textscan.mix(slot), plain), WINDOW)
+    typed = _cut(words.row, plain, slot)
+    spelled = _cut(words.row, plain, np.where(slot == NUMBER, slot, np.uint64(0)))
+    index = np.minimum(spelled.at[:, None] + np.arange(WINDOW), len(slot) - 1)
+    differs = ((slot[index] > NUMBER) & (words.row[index] == spelled.row[:, None])).any(1)
+    spelled = Templates(*(x[differs] for x in spelled))._replace(spelled=np.ones(differs.sum(), bool))
+    found = Templates(*(np.concatenate(x) for x in zip(typed, spelled)))
+    return found._replace(at=found.at - np.searchsorted(words.row, found.row))
+
+
+def _cut(rows: np.ndarray, plain: np.ndarray, slot: np.ndarray) -> Templates:
+    """The windows over all texts' words, where ``slot`` gives the kind of placeholder or 0; ``at`` counts from the first text."""
+    at, hashes = textscan.windows(rows, np.where(slot > 0, textscan.mix(slot), plain), WINDOW)
     index = at[:, None] + np.arange(WINDOW)
     inside = index < len(slot)
     index = np.minimum(index, len(slot) - 1)
-    inside &= words.row[index] == words.row[at][:, None]
+    inside &= rows[index] == rows[at][:, None]
     said = (inside & (slot[index] == 0)).sum(1) >= LEAST_LITERAL
     at, index, inside = at[said], index[said], inside[said]
-    start = np.searchsorted(words.row, words.row[at])
     values = np.where(inside & (slot[index] > 0), plain[index], np.uint64(0)).view(np.int64)
-    return Templates(words.row[at], at - start, hashes[said], values)
+    return Templates(rows[at], at, hashes[said], np.zeros(len(at), bool), values)
 
 
 def _windows(rows: DataFrame, known: np.ndarray | None = None) -> DataFrame:
-    """(id, at, window, vals) of rows (id, text); with ``known``, a bitmap, only windows that the benchmark may have."""
+    """(id, at, window, spelled, vals) of rows (id, text); with ``known``, a bitmap, only windows that the benchmark may have."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,10 +97,11 @@ def _windows(rows: DataFrame, known: np.ndarray | None = None) -> DataFrame:
                     found = Templates(*(x[(known[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1] for x in found))
                 values = pa.ListArray.from_arrays(pa.array(np.arange(0, found.values.size + 1, WINDOW, dtype=np.int32)), pa.array(found.values.ravel()))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(first + found.row)), pa.array(found.at), pa.array(found.hash.view(np.int64)), values], ["id", "at", "window", "vals"])
+                    [batch.column(0).take(pa.array(first + found.row)), pa.array(found.at), pa.array(found.hash.view(np.int64)), pa.array(found.spelled), values],
+                    ["id", "at", "window", "spelled", "vals"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.select("id", "text").mapInArrow(cut, f"id {kind}, at long, window long, vals array<long>")
+    return rows.select("id", "text").mapInArrow(cut, f"id {kind}, at long, window long, spelled boolean, vals array<long>")
 
 
 def _key() -> Column:
@@ -105,17 +120,23 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     flags = np.zeros(FILTER_BITS, bool)
     flags[bits] = True
     windows = _windows(documents.select(_key().alias("id"), "text"), np.packbits(flags, bitorder="little"))
-    of = items.selectExpr("window", "id as item_id", "at as item_at", "vals as item_values")
+    of = items.selectExpr("window", "id as item_id", "at as item_at", "spelled as item_spelled", "vals as item_values")
     pairs = F.filter(F.arrays_zip(F.col("item_values").alias("a"), F.col("vals").alias("b")), lambda x: x["a"] != 0)
-    hits = materialize(windows.join(of, "window").select("item_id", "item_at", F.col("id").alias("key"), (F.col("at") - F.col("item_at")).alias("shift"), pairs.alias("pairs")).distinct())
+    hits = materialize(windows.join(of, "window").select("item_id", "item_at", "item_spelled", F.col("id").alias("key"), (F.col("at") - F.col("item_at")).alias("shift"), pairs.alias("pairs")).distinct())
 
     by = ["key", "item_id", "shift"]
     values = hits.select(*by, F.explode("pairs").alias("p")).distinct().groupBy(by).agg(
         F.count("*").alias("n"), F.count_distinct("p.a").alias("n_a"), F.sum((F.col("p.a") != F.col("p.b")).cast("int")).alias("changed"))
     fits = hits.join(values, by, "left").where("n is null or n = n_a")
-    size = items.groupBy(F.col("id").alias("item_id")).agg(F.count_distinct("at").alias("size"))
-    found = fits.groupBy("key", "item_id").agg(F.count_distinct("item_at").alias("n_windows"), (F.coalesce(F.max("changed"), F.lit(0)) == 0).alias("same_values"))
-    return found.join(size, "item_id").where(F.col("n_windows") >= F.least(F.lit(LEAST_WORDS - WINDOW + 1), "size")).select(
+    # Typed windows with few plain words are left out, so a short question may have fewer of them than spelled ones.
+    typed = F.when(~F.col("item_spelled"), F.col("item_at"))
+    size = items.groupBy(F.col("id").alias("item_id")).agg(
+        F.count_distinct("at").alias("size"), F.count_distinct(F.when(~F.col("spelled"), F.col("at"))).alias("n_typed"))
+    found = fits.groupBy("key", "item_id").agg(
+        F.count_distinct("item_at").alias("n_windows"), F.count_distinct(typed).alias("typed"), (F.coalesce(F.max("changed"), F.lit(0)) == 0).alias("same_values"))
+    least = F.lit(LEAST_WORDS - WINDOW + 1)
+    enough = (F.col("n_windows") >= F.least(least, "size")) | ((F.col("typed") > 0) & (F.col("typed") >= F.least(least, "n_typed")))
+    return found.join(size, "item_id").where(enough).select(
         "key", "item_id", "n_windows", (F.col("n_windows") / F.col("size")).alias("share"), "same_values")
 
 
