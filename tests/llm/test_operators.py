@@ -82,6 +82,15 @@ def test_questions_in_capitals(spark):
     assert {r["doc_id"] for r in decontaminate.leaks(documents(spark, texts), benchmark).collect()} == {0, 1, 2}
 
 
+def test_equal_values_that_become_different(spark):
+    numbers = "She bought {} red apples and {} green pears at the market before walking home again."
+    names = "When {} had left the house in the morning the neighbours saw that a window stood open and they called for help until {} came back."
+    texts = [numbers.format(3, 4), names.format("Tom", "Bob"), names.format("Ann", "Bob")]
+    benchmark = spark.createDataFrame([(1, numbers.format(2, 2)), (2, names.format("Tom", "Tom"))], "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"], r["same_values"]) for r in decontaminate.leaks(documents(spark, texts), benchmark).collect()}
+    assert got == {(0, 1, False), (1, 2, False), (2, 2, False)}
+
+
 def test_fuzzy_passages(spark):
     passage = words(80)
     changed = passage[:30] + words(1) + passage[31:]

@@ -2,8 +2,8 @@
 
 Texts become templates: numbers, names and units turn into typed placeholders.  Windows of template words are joined by
 hash with those of the benchmark.  Capitals tell names only in ordinary spelling, so windows with names or units are also
-joined as plain lower-case words, which finds questions written in capitals or without any.  Along one alignment of a document with a question, each value of the question must
-always stand for the same value in the document; else the likeness is chance.
+joined as plain lower-case words, which finds questions written in capitals or without any.  Along one alignment of a document with a question, each name or unit of the question must
+always stand for the same one in the document; windows where it doesn't are chance.  Equal numbers may become different.
 """
 
 from __future__ import annotations
@@ -81,7 +81,8 @@ def _cut(rows: np.ndarray, plain: np.ndarray, slot: np.ndarray) -> Templates:
     inside &= rows[index] == rows[at][:, None]
     said = (inside & (slot[index] == 0)).sum(1) >= LEAST_LITERAL
     at, index, inside = at[said], index[said], inside[said]
-    values = np.where(inside & (slot[index] > 0), plain[index], np.uint64(0)).view(np.int64)
+    # The lowest bit tells numbers from the other values.
+    values = np.where(inside & (slot[index] > 0), (plain[index] | np.uint64(1)) ^ (slot[index] != NUMBER).astype(np.uint64), np.uint64(0)).view(np.int64)
     return Templates(rows[at], at, hashes[said], np.zeros(len(at), bool), values)
 
 
@@ -125,15 +126,17 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = materialize(windows.join(of, "window").select("item_id", "item_at", "item_spelled", F.col("id").alias("key"), (F.col("at") - F.col("item_at")).alias("shift"), pairs.alias("pairs")).distinct())
 
     by = ["key", "item_id", "shift"]
-    values = hits.select(*by, F.explode("pairs").alias("p")).distinct().groupBy(by).agg(
-        F.count("*").alias("n"), F.count_distinct("p.a").alias("n_a"), F.sum((F.col("p.a") != F.col("p.b")).cast("int")).alias("changed"))
-    fits = hits.join(values, by, "left").where("n is null or n = n_a")
+    fixed = hits.select(*by, F.explode("pairs").alias("p")).where("p.a & 1 = 0").groupBy(*by, "p.a").agg(F.min("p.b").alias("low"), F.max("p.b").alias("high"))
+    torn = fixed.where("low <> high").groupBy(by).agg(F.collect_set("a").alias("torn"))
+    fits = hits.join(torn, by, "left").withColumn("fits", F.col("torn").isNull() | ~F.exists("pairs", lambda p: F.array_contains("torn", p["a"])))
+    # A place of the question is unchanged if any of its windows there has the question's own values.
+    places = fits.groupBy("key", "item_id", "item_at").agg(
+        F.bool_or("fits").alias("fits"), F.bool_or(F.col("fits") & ~F.col("item_spelled")).alias("typed"),
+        F.bool_or(F.forall("pairs", lambda p: p["a"] == p["b"])).alias("same"))
     # Typed windows with few plain words are left out, so a short question may have fewer of them than spelled ones.
-    typed = F.when(~F.col("item_spelled"), F.col("item_at"))
     size = items.groupBy(F.col("id").alias("item_id")).agg(
         F.count_distinct("at").alias("size"), F.count_distinct(F.when(~F.col("spelled"), F.col("at"))).alias("n_typed"))
-    found = fits.groupBy("key", "item_id").agg(
-        F.count_distinct("item_at").alias("n_windows"), F.count_distinct(typed).alias("typed"), (F.coalesce(F.max("changed"), F.lit(0)) == 0).alias("same_values"))
+    found = places.groupBy("key", "item_id").agg(F.count_if("fits").alias("n_windows"), F.count_if("typed").alias("typed"), F.bool_and("same").alias("same_values"))
     least = F.lit(LEAST_WORDS - WINDOW + 1)
     enough = (F.col("n_windows") >= F.least(least, "size")) | ((F.col("typed") > 0) & (F.col("typed") >= F.least(least, "n_typed")))
     return found.join(size, "item_id").where(enough).select(
