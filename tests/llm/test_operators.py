@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, linededup, nearest, packing, passages, repeats, resample, similar, toxicity, urlfilter
+from tidemark.llm import decontaminate, linededup, nearest, packing, passages, queries, repeats, resample, similar, toxicity, urlfilter
 
 random.seed(5)
 VOCABULARY = ["".join(random.choice("abcdefghij") for _ in range(5)) for _ in range(2000)]
@@ -140,6 +140,13 @@ def test_toxicity_catches_misspellings_and_held_out_texts(spark):
     assert got[300] >= 0.5 > got[301] == got[302]
 
 
+@pytest.mark.parametrize("labelled", [[], [(None, None)], [(i, 1) for i in range(40)]])
+def test_no_text_is_toxic_without_usable_labels(spark, tmp_path, labelled):
+    spark.createDataFrame(labelled, "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    table = documents(spark, [" ".join(words(20)) for _ in range(40)] + ODD)
+    assert queries.without_toxic(spark, table, str(tmp_path)).count() == table.count()
+
+
 def test_plan_fills_sequences():
     counts = {n: random.randrange(1, 40) for n in random.sample(range(1, 101), 60)}
     room = Counter()

@@ -26,6 +26,7 @@ FUZZY_LENGTH = 5
 CONTEXT_BYTES = 48
 FEATURES = ("plain_exact", "quoted_exact", "plain_misspelled", "quoted_misspelled")
 PRIOR = np.array([1.0, 0.25, 0.8, 0.2])
+NOTHING_KNOWN = np.array([-30.0] + [0.0] * len(FEATURES))
 SCORE_TYPE = "struct<score: double, hits: int, quoted: int>"
 _OPENS_QUOTE = re.compile(r"[\"“„«‘][^\"”»’]*$|\b(?:said|says|wrote|quote[ds]?|called|the words?|the term)\b[^.!?]*$", re.I)
 _CLOSES_QUOTE = re.compile(r"^[^\"“„«‘]*[\"”»’]|^[^.!?]*\b(?:said|says|wrote|he quoted|is an insult|is a slur)\b", re.I)
@@ -165,7 +166,7 @@ def train(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_
     """Learn lexicon and weights from at most ``max_rows`` labelled documents, those with the smallest hash of their id.
 
     ``documents`` has doc_id and text, ``labels`` doc_id and toxic (0 or 1); rows with nulls are not used.  Without
-    usable labels, the lexicon is empty and every text scores one half.
+    usable labels of both kinds, or without terms that tell them apart, nothing speaks against a text and all score near 0.
     """
     chosen = (labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
@@ -187,10 +188,10 @@ def train(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_
     # At most a few hundred words lie within one edit of a term, so this set is bounded by the lexicon.
     ordinary = rows.where("toxic = 0").select("text").mapInArrow(resembling, "hash long")
     ordinary = np.array([r["hash"] for r in ordinary.distinct().collect()], np.int64).view(np.uint64)
-    model = ToxicityModel(tuple(terms), automaton, ordinary, np.zeros(len(FEATURES) + 1))
+    model = ToxicityModel(tuple(terms), automaton, ordinary, NOTHING_KNOWN)
     counts = F.arrow_udf(lambda texts: pa.array(list(model.features(texts)), pa.list_(pa.float64())), "array<double>")
     sample = rows.select("toxic", counts("text").alias("x")).collect()
-    if not sample:
+    if not terms or not 0 < toxic < total:
         return model
     return replace(model, weights=_fit(np.array([r["x"] for r in sample]), np.array([r["toxic"] for r in sample])))
 
