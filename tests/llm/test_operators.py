@@ -66,6 +66,13 @@ def test_line_runs(spark):
     assert got == {0: (texts[0], 0, "x"), 1: ("x\ny", 3, "x"), 2: ("b", 0, "x"), 3: (None, 0, "x"), 4: ("", 0, "x"), 5: ("q", 3, "x")}
 
 
+def test_single_long_lines(spark):
+    line = "The quick brown fox jumps over the lazy dog."
+    texts = [f"a\n{line}\nb", f"c\n{line}\nd", line, f"x\n{line}\n}}", f"y\n{line}\n}}"]
+    got = {r["doc_id"]: r["text"] for r in linededup.dedup_lines(documents(spark, texts)).collect()}
+    assert got == {0: texts[0], 1: "c\nd", 2: "", 3: "x\n}", 4: "y"}
+
+
 def test_reparameterised_questions(spark):
     question = "If {} walks {} km in {} hours, how far does {} get from the old town in one day?"
     texts = [question.format("Tom", 5, 2, "Tom"), "Hm. " + question.format("Ann", 7, 3, "Ann"), question.format("Ann", 7, 3, "Bob"), *ODD, " ".join(words(60))]

@@ -3,7 +3,8 @@
 Every document is a sequence of line ids, and every line starts a suffix.  Prefix doubling names each suffix by its
 first 1, 2, 4, ... lines, from the names of two shorter prefixes.  Suffixes that share the name of ``min_lines`` lines
 form one interval of the suffix array, whose common prefix is at least that long; all but the first suffix of an
-interval begin a later copy.  Copies that touch or overlap join into the maximal repeated run.
+interval begin a later copy.  Copies that touch or overlap join into the maximal repeated run.  A line of MIN_BYTES says
+enough to be a run by itself, whatever its neighbours; shorter ones, such as a bracket or a "Yes.", repeat by chance.
 """
 
 from __future__ import annotations
@@ -15,25 +16,31 @@ from pyspark.sql import functions as F
 from tidemark.llm.storage import keyed, materialize
 
 MIN_LINES = 2
+MIN_BYTES = 20
 
 
 def _doubled(names: Column, step: int) -> Column:
     """Name longer prefixes: each from its own name and that of the suffix ``step`` lines on."""
     return F.when(F.size(names) > step, F.zip_with(
         F.slice(names, F.lit(1), F.size(names) - step), F.slice(names, F.lit(step + 1), F.size(names) - step),
-        lambda a, b: F.struct(a["first"].alias("first"), b["last"].alias("last"), F.xxhash64(a["name"], b["name"]).alias("name"))))
+        lambda a, b: F.struct(a["first"].alias("first"), b["last"].alias("last"), (a["long"] & b["long"]).alias("long"), F.xxhash64(a["name"], b["name"]).alias("name"))))
 
 
 def suffixes(rows: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """(row_id, first, last, name) of every run of ``min_lines`` lines; blank lines belong to no run but may lie inside."""
+    """(row_id, first, last, name) of every long line and every run of ``min_lines`` lines that aren't all long.
+
+    Blank lines belong to no run but may lie inside.
+    """
     lines = F.split(F.col("doc.text"), "\n")
     names = F.filter(F.transform(lines, lambda line, i: F.struct(
-        i.alias("first"), i.alias("last"), F.when(F.trim(line) != "", F.xxhash64(F.trim(line))).alias("name"))), lambda x: x["name"].isNotNull())
-    table, length = rows.select("row_id", names.alias("names")), 1
+        i.alias("first"), i.alias("last"), (F.octet_length(F.trim(line)) >= MIN_BYTES).alias("long"), F.when(F.trim(line) != "", F.xxhash64(F.trim(line))).alias("name"))), lambda x: x["name"].isNotNull())
+    table, length = rows.select("row_id", names.alias("names")).select("row_id", "names", F.filter("names", lambda x: x["long"]).alias("alone")), 1
     while length < min_lines:
         step = min(length, min_lines - length)
-        table, length = table.select("row_id", _doubled(F.col("names"), step).alias("names")), length + step
-    return table.select("row_id", F.inline("names"))
+        table, length = table.select("row_id", _doubled(F.col("names"), step).alias("names"), "alone"), length + step
+    mixed = F.filter("names", lambda x: ~x["long"])
+    runs = F.when(F.col("names").isNull(), F.col("alone")).otherwise(F.concat("alone", mixed))
+    return table.select("row_id", F.inline(runs)).drop("long")
 
 
 def later_copies(rows: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
