@@ -60,6 +60,14 @@ def test_similar_classes_equal_brute_force(spark):
     assert similar.drop_similar(documents(spark, texts)).count() == len(set(root))
 
 
+def test_links_count_all_similar_texts(spark, monkeypatch):
+    monkeypatch.setattr(similar, "BLOCK_TEXTS", 4)
+    base = words(200)
+    texts = [" ".join(base[:i] + words(1) + base[i + 1 :]) for i in range(10, 190, 15)]
+    got = similar.join_similar(documents(spark, texts + texts[:2])).collect()
+    assert {r["links"] for r in got} == {len(texts) - 1} and sum(r["copies"] for r in got) == 4
+
+
 def test_line_runs(spark):
     texts = ["a\nb\nc\nd", "x\nb\n\nc\ny", "b", None, "", "q\nq\nq\nq"]
     got = {r["doc_id"]: (r["text"], r["n_removed"], r["row_id"]) for r in linededup.dedup_lines(documents(spark, texts)).collect()}

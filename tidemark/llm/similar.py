@@ -1,9 +1,8 @@
 """Join documents whose sets of five-word runs are similar, by an LSH forest and exact verification.
 
 Each tree of the forest is a trie of MinHash signatures, kept sorted by prefix.  Documents match where they share a
-prefix, which starts at full length and is shortened until the forest finds similar pairs at the wanted recall.  A
-group that shares a prefix isn't compared pair by pair: its members are compared with one of them, and then only pairs
-that are still unconnected.
+prefix, which starts at full length and is shortened until the forest finds similar pairs at the wanted recall.  All
+pairs of different texts that share a prefix are compared, block against block; equal texts are compared once.
 """
 
 from __future__ import annotations
@@ -24,6 +23,8 @@ SIMILARITY = 0.8
 TREES = 32
 DEPTH = 12
 RECALL = 0.995
+BLOCK_TEXTS = 256
+BLOCK_BYTES = 1 << 20
 
 
 def matched_prefix(similarity: float = SIMILARITY, recall: float = RECALL, trees: int = TREES, depth: int = DEPTH) -> int:
@@ -79,43 +80,76 @@ def _shingles(texts: pa.Array) -> pa.Array:
     return pa.array(sets, pa.list_(pa.int64()))
 
 
+def _pairs(shared: DataFrame) -> DataFrame:
+    """(a, b, cell) for all pairs of texts that share a prefix, each once, from rows (key, id, bytes).
+
+    The members of a prefix are dealt into blocks, and a cell holds the pairs of two blocks, so that neither a common
+    prefix nor long texts make one task large.
+    """
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("bytes") / BLOCK_BYTES)).cast("int")
+    sizes = shared.groupBy("key").agg(F.count("*").alias("n"), blocks.alias("blocks")).where("n > 1")
+    dealt = materialize(shared.join(sizes, "key").select("key", "id", "blocks", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block")))
+    others = dealt.select("key", F.col("id").alias("b"), F.col("block").alias("of_b"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    both = dealt.withColumnRenamed("id", "a").join(others, ["key", "block"]).where("a < b")
+    return both.groupBy("a", "b").agg(F.min(F.struct("key", "block", "of_b")).alias("cell"))
+
+
+def _similar(similarity: float):
+    """A column of the pairs, of those in a cell, whose sets have at least that Jaccard similarity."""
+
+    def similar(members: pa.Array, pairs: pa.Array) -> pa.Array:
+        out = []
+        for own, wanted in zip(members, pairs):
+            ids, sets = own.values.field("id").to_numpy(), own.values.field("shingles")
+            order, size = np.argsort(ids), sets.value_lengths().to_numpy().astype(np.int64)
+            codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)[1]
+            ends = np.cumsum(size)
+            a, b = (order[np.searchsorted(ids, wanted.values.field(x).to_numpy(), sorter=order)] for x in "ab")
+            by_a = np.argsort(a, kind="stable")
+            a, b, found = a[by_a], b[by_a], []
+            for one, first, last in zip(*(x.tolist() for x in _runs(a))):
+                held = np.zeros(len(codes), bool)
+                held[codes[ends[one] - size[one] : ends[one]]] = True
+                shared = np.add.reduceat(held[codes], ends - size, dtype=np.int64)[b[first:last]]
+                near = shared >= similarity * (size[one] + size[b[first:last]] - shared)
+                found += [{"a": ids[one], "b": x} for x in ids[b[first:last][near]]]
+            out.append(found)
+        return pa.array(out, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+
+    return F.arrow_udf(similar, "array<struct<a: long, b: long>>")
+
+
+def _runs(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The values of a sorted array, and where each begins and ends."""
+    value, first = np.unique(x, return_index=True)
+    return value, first, np.append(first[1:], len(x))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose sets have at least that Jaccard similarity."""
-    a, b = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
-    both = pairs.join(a, "a").join(b, "b").where(
-        F.least(F.size("of_a"), F.size("of_b")) >= similarity * F.greatest(F.size("of_a"), F.size("of_b")))
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return both.where(shared >= similarity * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
+    """The pairs (a, b) whose sets have at least that Jaccard similarity; a cell reads each of its sets once."""
+    members = pairs.select("cell", F.explode(F.array("a", "b")).alias("id")).distinct().join(sets, "id")
+    members = members.groupBy("cell").agg(F.collect_list(F.struct("id", "shingles")).alias("members"))
+    wanted = pairs.groupBy("cell").agg(F.collect_list(F.struct("a", "b")).alias("pairs"))
+    return members.join(wanted, "cell").select(F.inline(_similar(similarity)("members", "pairs")))
 
 
 def similar_classes(rows: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
     """(row_id, class_id, copies, links) for every row of keyed documents.
 
-    ``copies`` counts the other rows with the same set of word runs, ``links`` the verified links between its text and
-    different ones.  ``class_id`` is the smallest row_id that links or copies lead to.  Texts without words stand alone.
+    ``copies`` counts the other rows with the same set of word runs, ``links`` the different
+    texts that are similar to its own.  ``class_id`` is the smallest row_id that links or copies lead to.  Texts without words stand alone.
     """
     sketch = _sketch(TREES, matched_prefix(similarity, recall))
-    made = materialize(rows.select("row_id", sketch("doc.text").alias("s")).select("row_id", "s.*"))
+    made = materialize(rows.select("row_id", F.octet_length("doc.text").alias("bytes"), sketch("doc.text").alias("s")).select("row_id", "bytes", "s.*"))
     own = made.select("row_id", "content")
     texts = materialize(own.where("content is not null").groupBy("content").agg(F.min("row_id").alias("id"), F.count("*").alias("n")))
     firsts = made.join(texts.select(F.col("id").alias("row_id")), "row_id", "left_semi").withColumnRenamed("row_id", "id")
-    keys = firsts.select("id", F.posexplode("keys").alias("tree", "key")).select("id", F.xxhash64("tree", "key").alias("key"))
-    groups = keys.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    shared = materialize(keys.join(groups.select("key", "hub"), "key"))
-    compared = rows.join(shared.select(F.col("id").alias("row_id")).distinct(), "row_id", "left_semi")
+    keys = firsts.select("id", "bytes", F.posexplode("keys").alias("tree", "key")).select("id", "bytes", F.xxhash64("tree", "key").alias("key"))
+    pairs = materialize(_pairs(keys))
+    compared = rows.join(pairs.select(F.explode(F.array("a", "b")).alias("row_id")).distinct(), "row_id", "left_semi")
     sets = materialize(compared.select(F.col("row_id").alias("id"), F.arrow_udf(_shingles, "array<long>")("doc.text").alias("shingles")))
-
-    links = materialize(_verified(shared.where("id <> hub").selectExpr("id as a", "hub as b").distinct(), sets, similarity))
+    links = materialize(_verified(pairs, sets, similarity))
     roots = components(links)
-    # Members of a group that lie in different components may still be linked: compare those outside its main one with all.
-    placed = materialize(shared.join(roots, "id", "left").select("key", "id", "hub", F.coalesce("root", "id").alias("root")))
-    split = placed.groupBy("key").agg(F.mode("root").alias("main"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    others = placed.join(split, "key").where("root <> main").selectExpr("key", "id as a", "root as root_a", "main")
-    open_pairs = others.join(placed, "key").where("root <> root_a and a <> hub and id <> hub and (root = main or a < id)")
-    more = materialize(_verified(open_pairs.selectExpr("least(a, id) as a", "greatest(a, id) as b").distinct(), sets, similarity))
-    links = links.union(more)
-    if not more.isEmpty():
-        roots = components(links)
 
     counts = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
     classes = texts.join(roots, "id", "left").join(counts, "id", "left").select("content", F.coalesce("root", "id").alias("class_id"), "n", "links")
