@@ -114,6 +114,23 @@ def test_fuzzy_passages(spark):
     assert {(r["doc_id"], r["of_doc_id"]) for r in got} == {(1, 0), (3, 0)}
 
 
+def test_passage_put_together_from_two_documents(spark):
+    halves = words(40), words(40)
+    texts = [" ".join(words(60) + p + words(60)) for p in (halves[0], halves[1], halves[0] + halves[1], halves[0] + halves[1])]
+    got = passages.shared_passages(documents(spark, texts)).collect()
+    assert {(r["doc_id"], r["of_doc_id"], r["end"] - r["start"], r["identity"]) for r in got} == {(3, 2, 80, 1.0)}
+
+
+def test_passages_with_many_changed_words(spark):
+    texts = []
+    for _ in range(40):
+        passage = words(60)
+        changed = [random.choice(VOCABULARY) if i % 6 == 3 else w for i, w in enumerate(passage)]
+        texts += [" ".join(words(50) + p + words(50)) for p in (passage, changed)]
+    got = {(r["doc_id"], r["of_doc_id"]) for r in passages.shared_passages(documents(spark, texts)).collect()}
+    assert len(got & {(i + 1, i) for i in range(0, 80, 2)}) >= 36 and all(a == b + 1 for a, b in got)
+
+
 def test_nearest_equals_brute_force(spark):
     vectors = np.random.default_rng(1).normal(size=(300, 8)).tolist()
     rows = list(enumerate(vectors + [vectors[0]] * 30)) + [(900, None), (920, [0.0] * 8), (940, [float("nan")] * 8), (960, [None] * 8)]
