@@ -3,7 +3,9 @@
 import os
 import tempfile
 
-from tidemark.sources.kafka import labelled, ordered_messages, print_stream, topic_lines
+import pytest
+
+from tidemark.sources.kafka import labelled, ordered_messages, print_stream, publish_lines, topic_lines
 from tidemark.sources.tables import read_text_stream
 
 
@@ -25,6 +27,11 @@ def test_messages_follow_the_order_column(spark):
     assert [x for p in sorted(parts) for x in parts[p]] == list(range(5000))
 
 
+def test_publishing_needs_the_partition_count():
+    with pytest.raises(TypeError, match="partitions"):
+        publish_lines(None, "host:9092", "topic")
+
+
 def test_label_column(spark):
     assert labelled(spark.range(1), "warnings").collect()[0].asDict() == {"label": "warnings", "id": 0}
     assert labelled(spark.range(1), None).columns == ["id"]

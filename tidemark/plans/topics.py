@@ -46,7 +46,7 @@ def topic_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     return b.select("seq", to_line("user_id", "item_id", "category_id", "behavior", "ts").alias("value"))
 
 
-def publish_replay(spark: SparkSession, base_dir: str, servers: str, topic: str, partitions: int = 1) -> None:
+def publish_replay(spark: SparkSession, base_dir: str, servers: str, topic: str, partitions: int) -> None:
     """Write the messages of :func:`topic_replay` to a topic in ``seq`` order."""
     publish_lines(topic_replay(spark, base_dir), servers, topic, partitions)
 

@@ -45,7 +45,7 @@ def ordered_messages(lines: DataFrame, partitions: int, value_col: str = "value"
     return ranges.select(F.spark_partition_id().alias("partition"), F.col(value_col).cast("string").alias("value"))
 
 
-def publish_lines(lines: DataFrame, servers: str, topic: str, partitions: int = 1, value_col: str = "value",
+def publish_lines(lines: DataFrame, servers: str, topic: str, partitions: int, value_col: str = "value",
                   order_col: str = "seq") -> None:
     """Write one message per row to a topic with at least ``partitions``
     partitions, as fast as it accepts them.  With one partition, readers
