@@ -1,8 +1,8 @@
-"""Join documents whose sets of five-word runs are similar, by an LSH forest and exact verification.
+"""Join documents whose sets of five-word runs are similar, by MinHash prefixes and exact verification.
 
-Each tree of the forest is a trie of MinHash signatures, kept sorted by prefix.  Documents match where they share a
-prefix, which starts at full length and is shortened until the forest finds similar pairs at the wanted recall.  All
-pairs of different texts that share a prefix are compared, block against block; equal texts are compared once.
+Every text has a MinHash signature in each of TREES trees.  Documents match where they share a prefix of one; its length
+is the greatest that finds similar pairs at the wanted recall.  All pairs of different texts that share a prefix are
+compared, block against block; equal texts are compared once.
 """
 
 from __future__ import annotations
