@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, linededup, nearest, packing, passages, repeats, resample, similar, toxicity, urlfilter
+from tidemark.llm import collocations, decontaminate, importance, linededup, nearest, packing, passages, repeats, resample, secretscan, similar, toxicity, urlfilter
 
 TOXIC_FROM = 0.5
 #: Hosts and path prefixes that the operators list by hand; the longest that fits an address decides.
@@ -88,6 +88,29 @@ def resampled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return resample.resample(documents, documents.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi"))
 
 
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, base_dir, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents, a tenth of them ranked: those drawn for their likeness to the benchmark's texts."""
+    return importance.draw(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def _span_list(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+
+def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each document holds passwords, keys or tokens, with counts and a checksum of the three basic kinds."""
+    found = secretscan.find_secrets(_table(spark, base_dir, "documents").select("doc_id", "text")).select("doc_id", "secrets")
+    kinds = ["assign", "access", "hex"]
+    counts = [F.size(F.array_remove(F.transform("secrets", lambda x: x["kind"] == F.lit(kind)), False)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    basic = F.filter("secrets", lambda x: x["kind"].isin(kinds))
+    return found.select("doc_id", *counts, F.sha2(_span_list(basic), 256).alias("base_sha256"), _span_list(F.col("secrets")).alias("spans"))
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop the documents that the toxicity model rejects."""
     return docs.where(_toxicity(docs, _table(spark, base_dir, "labels"))["score"] < TOXIC_FROM)
