@@ -1,9 +1,12 @@
 """Find phrases whose words occur together far more often than apart, per language.
 
 A phrase can only be frequent if its parts are, so phrases grow word by word: tasks count hashes of those whose parts are
-frequent, and the hashes that reach the least count become a filter of fixed size.  Phrases that pass the last filters are
+frequent, and the hashes that reach the least count become a filter of fixed size.  Phrases that pass the filters are
 candidates.  They are put into tries, each with a bounded number of them, and every trie is sent to all tasks, where the
 states of all text positions advance together.  Only these exact counts enter the result; the filters decide nothing else.
+
+Nearly every task holds nearly every frequent phrase, but one has to spell it out.  So each text gets a luck, at least k
+for one text in 2^k, and the filters also tell how lucky the luckiest text with a phrase is: only that one spells it.
 """
 
 from __future__ import annotations
@@ -28,8 +31,12 @@ LONGEST = 3
 #: A phrase goes if a longer one has at least this percentage of its occurrences.
 COVERED = 50
 TOP = 2000
-PHRASES_PER_TRIE = 500_000
-FILTER_BITS = 1 << 24
+PHRASES_PER_TRIE = 400_000
+FILTER_CELLS = 1 << 24
+_BLOCK = 1 << 16
+#: Hashes are 48 bits long; the bits below make room for a text's luck.
+_LUCK_BITS = np.uint64(6)
+_HASH_BITS = np.uint64(48)
 CHUNK_BYTES = 1 << 20
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -61,7 +68,7 @@ class Words(NamedTuple):
         total = seeds[self.row[first]]
         for k in range(n):
             total = total * _FACTOR + self.hash[first + k]
-        return textscan.mix(total)
+        return textscan.mix(total) >> (np.uint64(64) - _HASH_BITS)
 
     def spaced(self) -> tuple[np.ndarray, np.ndarray]:
         """The words' bytes with a space after words that a piece goes on after, and a line end after others; where each word starts."""
@@ -106,9 +113,13 @@ def _seeds(langs: list[str]) -> np.ndarray:
     return np.array([int.from_bytes(hashlib.blake2b(x.encode(), digest_size=8).digest(), "little") for x in langs], np.uint64)
 
 
-def _passes(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = hashes % np.uint64(FILTER_BITS)
-    return (known[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+def _luck(words: Words, texts: int) -> np.ndarray:
+    """A whole number for each text that depends on its words alone: k or more for one text in 2^k, and 62 at most."""
+    total = np.zeros(texts, np.uint64)
+    first = np.flatnonzero(np.concatenate(([True], words.row[1:] != words.row[:-1])))
+    total[words.row[first]] = np.add.reduceat(words.hash, first)
+    total = textscan.mix(total) | np.uint64(1 << 62)
+    return np.bitwise_count((total & (~total + np.uint64(1))) - np.uint64(1)).astype(np.uint64)
 
 
 def _grown(words: Words, n: int, shorter: np.ndarray) -> np.ndarray:
@@ -120,46 +131,55 @@ def _grown(words: Words, n: int, shorter: np.ndarray) -> np.ndarray:
 
 
 def _frequent(rows: DataFrame, n: int, known: list[np.ndarray], least: int) -> np.ndarray:
-    """The filter that passes the hash of every phrase of ``n`` words with at least ``least`` occurrences, and few others."""
+    """The filter for phrases of ``n`` words with ``least`` or more occurrences, by their hash modulo its size.
+
+    It holds 0 where there are none.  Else it holds one more than the luck of the luckiest text with a phrase, the least of
+    them where several phrases meet.  Its size is fixed; where it fills up, more candidates are counted, and none is lost.
+    """
 
     def make():
         def count(words: Words, langs: list[str], which: np.ndarray) -> pa.RecordBatch:
             seeds, first = _seeds(langs)[which], words.runs(max(1, n - 1))
             if n > 1:
-                first = _grown(words, n, first[_passes(known[-1], words.hashes(first, n - 1, seeds))])
-            hashes, counts = np.unique(words.hashes(first, n, seeds), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], ["hash", "n"])
+                first = _grown(words, n, first[known[-1][words.hashes(first, n - 1, seeds) % np.uint64(FILTER_CELLS)] > 0])
+            marked = np.sort(words.hashes(first, n, seeds) << _LUCK_BITS | _luck(words, len(which))[words.row[first]])
+            hashes = marked >> _LUCK_BITS
+            last = np.flatnonzero(np.concatenate((hashes[1:] != hashes[:-1], np.ones(min(1, len(hashes)), bool))))
+            luck = (marked[last] & ((np.uint64(1) << _LUCK_BITS) - np.uint64(1))).astype(np.int64)
+            return pa.RecordBatch.from_arrays([pa.array(hashes[last].astype(np.int64)), pa.array(np.diff(last, prepend=-1)), pa.array(luck)], ["hash", "n", "luck"])
 
         return count
 
-    often = _per_chunk(rows, "hash long, n long", make).groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    # The low bits of an unsigned value, which the tasks use, are those of the signed one.
-    place = F.col("hash").bitwiseAND(F.lit(FILTER_BITS - 1))
-    bits = often.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast((hash & {FILTER_BITS - 1}) & 63 as int))")).alias("bits")).toArrow()
-    known = np.zeros(FILTER_BITS >> 6, np.int64)
-    known[bits["at"].to_numpy()] = bits["bits"].to_numpy()
-    return known.view(np.uint64)
+    def pack(group: pa.Table) -> pa.Table:
+        cell = group["hash"].to_numpy() % FILTER_CELLS
+        luck = np.full(_BLOCK, 255, np.uint8)
+        np.minimum.at(luck, cell % _BLOCK, group["luck"].to_numpy().astype(np.uint8))
+        return pa.table({"block": [int(cell[0]) // _BLOCK], "luck": [(luck + np.uint8(1)).tobytes()]})
+
+    counts = _per_chunk(rows, "hash long, n long, luck long", make).groupBy("hash").agg(F.sum("n").alias("n"), F.max("luck").alias("luck"))
+    often = counts.where(F.col("n") >= least).select("hash", "luck")
+    known = np.zeros((FILTER_CELLS // _BLOCK, _BLOCK), np.uint8)
+    for row in often.groupBy(F.floor(F.col("hash") % FILTER_CELLS / _BLOCK)).applyInArrow(pack, "block long, luck binary").toLocalIterator():
+        known[row["block"]] = np.frombuffer(row["luck"], np.uint8)
+    return known.ravel()
 
 
 def _candidates(rows: DataFrame, known: list[np.ndarray]) -> DataFrame:
     """(lang, phrase) of all phrases that pass the filters, once each."""
 
     def make():
-        seen = np.zeros(0, np.uint64)
-
         def spell(words: Words, langs: list[str], which: np.ndarray) -> pa.RecordBatch:
-            nonlocal seen
-            seeds, lang, phrase, first = _seeds(langs)[which], [], [], words.runs(1)
-            raw = words.data.tobytes()
-            for n, passed in enumerate(known, 1):
+            seeds, luck, first = _seeds(langs)[which], _luck(words, len(which)), words.runs(1)
+            raw, lang, phrase = words.data.tobytes(), [], []
+            for n, cells in enumerate(known, 1):
                 first = _grown(words, n, first) if n > 1 else first
                 hashes = words.hashes(first, n, seeds)
-                first, hashes = (x[_passes(passed, hashes)] for x in (first, hashes))
-                own, index = np.unique(hashes, return_index=True)
-                new = index[~np.isin(own, seen, kind="sort")]
-                seen = np.concatenate((seen, hashes[new]))
-                lang += [langs[i] for i in which[words.row[first[new]]]]
-                phrase += [b" ".join(raw[words.start[i + k] : words.end[i + k]] for k in range(n)) for i in first[new].tolist()]
+                cell = cells[hashes % np.uint64(FILTER_CELLS)]
+                mine = np.flatnonzero((cell > 0) & (luck[words.row[first]] + np.uint64(1) >= cell))
+                new = first[mine[np.unique(hashes[mine], return_index=True)[1]]]
+                lang += [langs[i] for i in which[words.row[new]]]
+                phrase += [b" ".join(raw[words.start[i + k] : words.end[i + k]] for k in range(n)) for i in new.tolist()]
+                first = first[cell > 0]
             return pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), pa.array(phrase, pa.binary()).cast(pa.string())], ["lang", "phrase"])
 
         return spell

@@ -33,6 +33,7 @@ class DoubleArrayTrie:
             depth += 1
             longer = longer[size[longer] > depth]
         self.key[state] = order
+        self.base, self.owner, self.key = (x.astype(np.int32) for x in (self.base, self.owner, self.key))
 
     def _grow(self, slots: int) -> int:
         """Add free slots and return the first."""
