@@ -7,7 +7,7 @@ import os
 import duckdb
 
 FEEDS = ["user_behavior", "access_log", "market_log", "ad_click_log", "login_log", "order_log", "pay_receipts",
-         "topic_lines"]
+         "topic_lines", "province_cities"]
 
 
 def duck(base_dir: str):

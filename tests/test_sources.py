@@ -46,7 +46,7 @@ def test_text_files_as_a_stream(spark):
     query = lines.writeStream.format("memory").queryName("text_lines").trigger(availableNow=True).start()
     query.awaitTermination()
     rows = spark.table("text_lines").collect()
-    assert sorted(r.value for r in rows) == ["1,x", "1,x", "2,y"] and len({r.line_id for r in rows}) == 3
+    assert sorted(r.line for r in rows) == ["1,x", "1,x", "2,y"] and len({r.block for r in rows}) == 2
     printed = print_stream(lines, "lines", tempfile.mkdtemp(prefix="printed-"))
     printed.processAllAvailable()
     assert printed.lastProgress["sink"]["numOutputRows"] == 3

@@ -1,9 +1,12 @@
 """Streaming jobs equal their batch twins over non-late rows, across several
 micro-batches and a stop and restart from the checkpoint."""
 
+import glob
 import os
+import random
 import tempfile
 import time
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -16,7 +19,7 @@ from tidemark.schemas import FEEDS
 from tidemark.session import new_run_dir
 from tidemark.sources.access_log import parse_access_log
 from tidemark.sources.lines import parse_topic
-from tidemark.sources.tables import read_table, read_table_stream
+from tidemark.sources.tables import read_table, read_table_stream, read_text_stream
 from tidemark.streaming import jobs as sj
 
 PARTS = 4
@@ -128,7 +131,7 @@ def test_changelog_replays_to_ranking(spark, sf_small):
     feed_dir = tempfile.mkdtemp(prefix="feed-")
     write_parts(spark, sf_small, "user_behavior", "seq", feed_dir, [1, 2, 3, 4])
     changes = sj.hot_items_changelog(spark, feed_dir, 1)
-    assert changes.where(~F.col("is_add")).count() >= 0
+    assert changes.where(~F.col("is_add")).count() > 0
     want = sj.sql_top5(nonlate(read_table(spark, sf_small, "user_behavior"), 3))
     assert rows_of_spark(sj.apply_changelog(changes)) == rows_of_spark(want)
 
@@ -143,28 +146,114 @@ def test_second_attempt_and_abandoned_attempt(spark, sf_small):
     second = sj.hot_items_job(run)
     second.step(batch, 0)
     abandoned = sj.hot_items_job(run)
-    abandoned._write(batch.limit(50).withColumn("late", F.lit(False)).withColumn("prev_max_ts", F.lit(None).cast("long")),
-                     "intake", "batch_id=1")
+    for table in ("open", "ranking"):
+        abandoned._write(spark.read.parquet(first.path(table)).drop("batch_id", "attempt").limit(50), table, 1)
     second.finish(spark)
     want = trending.hot_items(nonlate(batch, 3))
     got = second.result(spark, "ranking").select(*want.columns)
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
-@pytest.mark.parametrize("by_ip", [False, True])
-def test_burst_stream_exact_with_short_lookback(spark, sf_small, by_ip):
-    """With a one-second slice most keys' runs begin before it; the keys that
-    may are read in full, so the result stays exact."""
-    feed_dir = tempfile.mkdtemp(prefix="feed-")
-    write_parts(spark, sf_small, "login_log", "seq", feed_dir, [1, 2, 3, 4])
-    make = sj.ip_bursts_job if by_ip else sj.login_bursts_job
-    job = make(new_run_dir(spark, "test-short-lookback"), lookback_s=1)
-    job.run(read_table_stream(spark, feed_dir, "login_log", 1), end_of_input=True)
-    rows = nonlate(read_table(spark, sf_small, "login_log"), 3)
-    want = logins.ip_fail_bursts(rows) if by_ip else logins.user_fail_bursts(rows)
+@pytest.mark.parametrize("make_job, output, make_row", [
+    (sj.hot_items_job, "ranking", lambda i: (i % 40, i % 7, 1, "pv", i, i)),
+    (sj.order_timeouts_job, "alerts", lambda i: (i // 3, "create", "", i, i)),
+    (sj.login_bursts_job, "warnings", lambda i: (i % 3, "10.0.0.1", "fail", i // 2, i)),
+])
+def test_a_batch_reads_as_much_however_long_the_stream_runs(spark, make_job, output, make_row):
+    """Two hours of steady made-up rows per micro-batch."""
+    job, rows, read, kept = make_job(new_run_dir(spark, "test-bounded")), 7200, [], []
+    feed = {sj.hot_items_job: "user_behavior", sj.order_timeouts_job: "order_log", sj.login_bursts_job: "login_log"}[make_job]
+    emit = job.outputs[output]
+
+    def watched(before, lo, hi):
+        read.append({f for f in before.inputFiles() if "/open/" in f})
+        return emit(before, lo, hi)
+    job.outputs[output] = watched
+    for n in range(4):
+        job.step(spark.createDataFrame([make_row(i) for i in range(n * rows, (n + 1) * rows)], FEEDS[feed]), n)
+        kept.append(spark.read.parquet(job.path("open", f"batch_id={n}")).count())
+        assert all(f"/batch_id={n - 1}/" in f for f in read[-1])
+    assert max(kept[1:]) - min(kept[1:]) <= 3 and kept[-1] < rows
+    left = glob.glob(job.path("open", "*", "attempt=*").removeprefix("file:"))
+    assert sorted(os.path.basename(os.path.dirname(f)) for f in left) == ["batch_id=2", "batch_id=3"]
+
+
+def test_burst_that_spans_batches(spark):
+    """Attacks without a pause, cut at any second, give the bursts of the whole log; logins are made up."""
+    rows = [(1, "10.0.0.1", "success" if i == 37 else "fail", i // 2, i) for i in range(120)]
+    job = sj.ip_bursts_job(new_run_dir(spark, "test-spanning"))
+    for n in range(12):
+        job.step(spark.createDataFrame(rows[n * 10 : n * 10 + 10], FEEDS["login_log"]), n)
+    job.finish(spark)
+    want = logins.ip_fail_bursts(spark.createDataFrame(rows, FEEDS["login_log"]))
     assert rows_of_spark(job.result(spark, "warnings").select(*want.columns)) == rows_of_spark(want)
 
 
+def messages(spark, rows):
+    """Behaviour messages (partition, offset, ts) of a topic, made up for the test."""
+    lines = [("user_behavior", p, o, f"1,{o % 3},4,pv,{ts}") for p, o, ts in rows]
+    return spark.createDataFrame(lines, "topic string, partition int, offset long, value string")
+
+
+def test_partitions_in_time_order_give_no_late_line(spark):
+    start, jobs = 1_700_000_000, []
+    for make in (sj.topic_hot_items_job, sj.topic_events_job):
+        job = make(new_run_dir(spark, "test-partitions"))
+        for n in range(2):
+            rows = [(p, n * 50 + i, start + (n * 50 + i) * 60 + p) for p in range(4) for i in range(50)]
+            job.step(messages(spark, rows).withColumn("line_id", F.shiftleft(F.col("partition").cast("long"), 48).bitwiseOR(F.col("offset"))), n)
+        job.finish(spark)
+        assert job.late_rows(spark).count() == 0
+        jobs.append(job)
+    totals = sj.topic_event_totals(jobs[1], spark).agg(F.sum("events"), F.sum("late")).first()
+    assert tuple(totals) == (400, 0)
+    assert jobs[0].result(spark, "ranking").groupBy("window_end").agg(F.sum("views").alias("n")).agg(F.max("n")).first()[0] == 240
+
+
+def test_topic_totals_over_batches_and_a_restart(spark):
+    rng, start = random.Random(2), 1_700_000_000
+    offsets, log = Counter(), []
+    for i in range(600):
+        p = rng.choice([0, 0, 0, 1, 2]) if i < 400 else 3
+        log.append((p, offsets[p], start + i * 20 - rng.choice([0, 0, 0, 2, 4, 9000])))
+        offsets[p] += 1
+    largest, want = {}, {}
+    for p, _, ts in log:
+        late = ts < largest.get(p, 0) - 3
+        largest[p] = max(ts, largest.get(p, 0))
+        want.setdefault((ts // 3600 + 1) * 3600, [0, 0])[late] += 1
+    run = new_run_dir(spark, "test-totals")
+    for n in range(6):
+        job = sj.topic_events_job(run)
+        job.step(messages(spark, log[n * 100 : n * 100 + 100]), n)
+        if n == 3:  # the batch is done again after a failure
+            job = sj.topic_events_job(run)
+            job.step(messages(spark, log[300:400]), 3)
+    got = sj.topic_event_totals(job, spark).select(F.unix_seconds("window_end"), "events", "late").collect()
+    assert {r[0]: [r[1], r[2]] for r in got} == want
+
+
+def test_web_errors_from_text_files(spark, sf_small, tmp_path):
+    """Files that arrive one after another, in many blocks, are read in line order."""
+    rows = read_table(spark, sf_small, "access_log").orderBy("line_id").collect()
+    run, folder = new_run_dir(spark, "test-web-errors"), tmp_path / "logs"
+    folder.mkdir()
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        for n in range(3):
+            part = rows[n * len(rows) // 3 : (n + 1) * len(rows) // 3]
+            (folder / f"{9 - n}.log").write_text("".join(r["line"] + "\n" for r in part), encoding="utf-8", newline="")
+            job = sj.web_errors_job(run)
+            job.run(read_text_stream(spark, str(folder)), end_of_input=n == 2)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    parsed = parse_access_log(read_table(spark, sf_small, "access_log"), tokens={"status": 8}).rows
+    want = weblog.errors_per_minute(nonlate(parsed.withColumn("ts", F.unix_seconds("ts")), 60, "line_id"))
+    assert rows_of_spark(job.result(spark, "minutes")) == rows_of_spark(want)
+    assert want.agg(F.sum("client_errors") + F.sum("server_errors")).first()[0] > 0
+
+
 @pytest.mark.parametrize("feed, make_job, output, batch", [
     ("ad_click_log", sj.ad_cap_job, "kept", ads.capped_clicks),
     ("login_log", sj.login_pairs_job, "matches", lambda rows: logins.consecutive_fails(rows, 2)),

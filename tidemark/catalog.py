@@ -6,11 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import ads, logins, market, orders, quality, topics, traffic, trending, weblog
+from tidemark.plans import ads, alerts, logins, market, orders, quality, topics, traffic, trending, weblog
 from tidemark.streaming import jobs as streams
 
-_MODULES = (trending, traffic, weblog, ads, logins, orders, market, topics, quality)
-_HELPERS = {"parsed_access_log", "parsed_topic", "late_rows", "publish_replay"}
+_MODULES = (trending, traffic, weblog, ads, logins, orders, market, topics, quality, alerts)
+_HELPERS = {"parsed_access_log", "parsed_topic", "late_rows", "publish_replay", "publish_alerts", "repaired_topic"}
 _STREAMS = (
     "hot_items_stream", "hot_items_topic_stream", "page_views_stream", "unique_visitors_stream_upsert",
     "url_views_stream", "ad_clicks_capped_stream", "ad_province_stream", "login_fail_bursts_stream",
@@ -30,7 +30,7 @@ def side_outputs() -> dict[str, dict[str, Callable[[SparkSession, str], DataFram
         "ad_clicks_capped": warnings,
         "ad_province_counts": warnings,
         "ad_province_runs": warnings,
-        "order_pay_outcomes": {"timeouts": orders.order_unpaid_timeouts},
+        "order_pay_outcomes": {"timeouts": lambda spark, base_dir: orders.order_pay_outcomes(spark, base_dir).where("result = 'timeout'")},
         "access_log_parse": {"rejects": lambda spark, base_dir: weblog.parsed_access_log(spark, base_dir).rejects},
         "behavior_lines_parse": {"rejects": _topic_rejects("user_behavior")},
         "ad_click_lines_parse": {"rejects": _topic_rejects("ad_click")},

@@ -7,7 +7,9 @@ Days are local calendar days (UTC+8 by default), so the counters reset at
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import string
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import LOCAL_OFFSET_S, event_time, local_day
@@ -77,3 +79,22 @@ def province_counts(kept: DataFrame, size_s: int = DAY, slide_s: int = FIVE_SECO
     runs = sliding_count_runs(kept.select("province", "ts"), "ts", ["province"], size_s, slide_s, "clicks")
     rows = expand_runs(runs, ["province"], slide_s, "clicks", lo_s, hi_s)
     return rows.select(event_time("window_end_s").alias("window_end"), "province", "clicks")
+
+
+def _place(name: str) -> Column:
+    """A place's name without outer spaces, A-Z in lower case."""
+    return F.translate(F.trim(name), string.ascii_uppercase, string.ascii_lowercase)
+
+
+def city_anomalies(clicks: DataFrame, province_cities: DataFrame, offset_s: int = LOCAL_OFFSET_S) -> DataFrame:
+    """Per ad and local day, clicks without a city and clicks from a city that
+    isn't listed for their province.  Clicks are counted per place before the
+    list is looked up, so a popular city is one row per ad and day."""
+    places = clicks.groupBy("ad_id", local_day("ts", offset_s).alias("day"), _place("province").alias("province"), _place("city").alias("city")).agg(
+        F.count(F.lit(1)).alias("n"))
+    listed = province_cities.select(_place("province").alias("province"), _place("city").alias("city"), F.lit(True).alias("usual")).distinct()
+    no_city = F.coalesce(F.col("city") == "", F.lit(True))
+    g = places.join(listed, ["province", "city"], "left").groupBy("ad_id", "day").agg(
+        F.sum("n").alias("clicks"), F.sum(F.when(no_city, F.col("n")).otherwise(0)).alias("no_city"),
+        F.sum(F.when(~no_city & F.col("usual").isNull(), F.col("n")).otherwise(0)).alias("unusual_city"))
+    return g.where("no_city + unusual_city > 0")

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import floor_div
+from tidemark.operators.groups import linked_groups
 from tidemark.operators.scan import last_marked_before, with_previous
 
 HORIZON_S = 2
@@ -74,17 +75,31 @@ def _burst_starts(seg: DataFrame, key: str, horizon_s: int) -> DataFrame:
     return chained.select("k", "s", F.inline(F.aggregate("seconds", start, place, lambda acc: acc["out"])))
 
 
-def fail_bursts(logins: DataFrame, key: str = "user_id", horizon_s: int = HORIZON_S,
-                min_fails: int = MIN_FAILS) -> DataFrame:
-    """Warnings per key: ``key``, first_ts, last_ts, fails, users (distinct
-    user ids among the burst's failures)."""
+def _placed(logins: DataFrame, key: str, horizon_s: int) -> DataFrame:
+    """Failures and successes with ``first_ts``, when the burst began that each belongs to."""
     ev = (logins.where(F.col("status").isin(FAIL, SUCCESS))
           .select(key, *([] if key == "user_id" else ["user_id"]), "ts", "seq",
                   (F.col("status") == FAIL).alias("is_fail")))
     seg = _segments(ev, key, horizon_s)
     starts = _burst_starts(seg, key, horizon_s)
-    placed = seg.join(starts, F.col(key).eqNullSafe(F.col("k")) & (F.col("segment") == F.col("s"))
-                      & (F.col("ts") == F.col("second")))
+    return seg.join(starts, F.col(key).eqNullSafe(F.col("k")) & (F.col("segment") == F.col("s"))
+                    & (F.col("ts") == F.col("second")))
+
+
+def open_burst_rows(logins: DataFrame, key: str, before_ts: int, horizon_s: int = HORIZON_S) -> DataFrame:
+    """Rows before ``before_ts`` whose bursts can still grow or be cancelled
+    by rows from then on, in the columns of ``logins``.  The rows of earlier
+    bursts change nothing any more."""
+    placed = _placed(logins.where(F.col("ts") < before_ts), key, horizon_s)
+    status = F.when(F.col("is_fail"), F.lit(FAIL)).otherwise(F.lit(SUCCESS))
+    return placed.where(F.col("first_ts") >= before_ts - horizon_s).withColumn("status", status).select(*logins.columns)
+
+
+def fail_bursts(logins: DataFrame, key: str = "user_id", horizon_s: int = HORIZON_S,
+                min_fails: int = MIN_FAILS) -> DataFrame:
+    """Warnings per key: ``key``, first_ts, last_ts, fails, users (distinct
+    user ids among the burst's failures)."""
+    placed = _placed(logins, key, horizon_s)
     users = F.lit(1) if key == "user_id" else F.count_distinct(F.when(F.col("is_fail"), F.col("user_id")))
     # A success ends its segment, so it can only cancel the burst that it falls into.
     bursts = placed.groupBy(key, "segment", "first_ts").agg(
@@ -124,3 +139,14 @@ def consecutive_fails(logins: DataFrame, steps: int = 2, within_s: int = HORIZON
     return r.where(ok).select("user_id", F.col(f"prev{back}_seq").alias("first_seq"), F.col("seq").alias("last_seq"),
                               F.col(f"prev{back}_ts").alias("first_ts"), F.col("ts").alias("last_ts"),
                               F.lit(MSG).alias("msg"))
+
+
+def attack_groups(logins: DataFrame, min_fails: int = MIN_FAILS) -> DataFrame:
+    """Users and addresses that failed logins connect: user_id, group_id (the
+    group's smallest user), and how many users and addresses the group has."""
+    fails = logins.where((F.col("status") == FAIL) & (F.col("ip") != ""))
+    links = fails.groupBy("user_id", "ip").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_fails).select("user_id", "ip")
+    groups = linked_groups(links, "user_id", "ip")
+    ips = links.join(groups, "user_id").groupBy("group_id").agg(F.count_distinct("ip").alias("ips"))
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("users")).join(ips, "group_id")
+    return groups.join(sizes, "group_id").select("user_id", "group_id", "users", "ips")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import event_time, floor_div
-from tidemark.operators.scan import running_sum
+from tidemark.operators.scan import last_marked_before, running_sum
 
 DAY_MS = 86_400_000
 UNINSTALL = "uninstall"
@@ -54,3 +54,16 @@ def users_daily_approx(market: DataFrame, rsd: float = 0.01) -> DataFrame:
     rows = market.where(F.col("channel").isNotNull())
     g = rows.groupBy(_day().alias("d"), "channel").agg(F.approx_count_distinct("user_id", rsd).alias("users_est"))
     return g.select(F.date_from_unix_date(F.col("d").cast("int")).alias("day"), "channel", "users_est")
+
+
+def install_attribution(market: DataFrame) -> DataFrame:
+    """Each install (distinct user and time) with the user's latest view or
+    download before it.  At equal times installs come first, so that only
+    earlier contacts count."""
+    contact = F.col("behavior").isin("view", "download") & F.col("channel").isNotNull()
+    events = market.where(contact).select("user_id", "ts_ms", "seq", "channel", F.lit(True).alias("is_contact")).unionByName(
+        market.where(F.col("behavior") == "install").select("user_id", "ts_ms").distinct().select(
+            "user_id", "ts_ms", F.lit(-(1 << 62)).alias("seq"), F.lit(None).cast("string").alias("channel"), F.lit(False).alias("is_contact")))
+    found = last_marked_before(events, ["user_id"], "ts_ms", "seq", F.col("is_contact"), "contact", 3_600_000, F.col("channel"))
+    return found.where(~F.col("is_contact")).select(
+        "user_id", F.col("ts_ms").alias("install_ts_ms"), F.col("contact.ts").alias("contact_ts_ms"), F.col("contact.value").alias("channel"))

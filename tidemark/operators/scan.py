@@ -137,15 +137,17 @@ def with_previous(df: DataFrame, partition_cols: Sequence[str], ts_col: str, tie
 
 
 def last_marked_before(df: DataFrame, partition_cols: Sequence[str], ts_col: str, tie_col: str,
-                       mark: Column, out_col: str, bucket_s: int = 3600) -> DataFrame:
+                       mark: Column, out_col: str, bucket_s: int = 3600,
+                       value: Column | None = None) -> DataFrame:
     """Add ``out_col``: (ts, tie) of the latest row at or before each row, in
     (``ts_col``, ``tie_col``) order within the partition, for which ``mark``
-    holds.  Computed per (partition, time bucket) with the latest mark of
+    holds, with that row's ``value`` if one is asked for.  Computed per (partition, time bucket) with the latest mark of
     earlier buckets carried over, like :func:`with_previous`; a bucket
     column left by ``with_previous(keep_bucket=True)`` is reused, so the
     rows are not shuffled again."""
     keys = list(partition_cols)
-    marked = F.when(mark, F.struct(F.col(ts_col).alias("ts"), F.col(tie_col).alias("tie")))
+    marked = F.when(mark, F.struct(F.col(ts_col).alias("ts"), F.col(tie_col).alias("tie"),
+                                   *([] if value is None else [value.alias("value")])))
     b = df if _B in df.columns else df.withColumn(_B, F.floor(F.col(ts_col) / F.lit(bucket_s)).cast("long"))
     b = b.withColumn("_m", marked)
     w_in = Window.partitionBy(*keys, _B).orderBy(ts_col, tie_col).rowsBetween(Window.unboundedPreceding, 0)

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import leaderboard
-from tidemark.functions.time import event_time, floor_div
+from tidemark.functions.time import event_time, floor_div, tumbling_end
 from tidemark.operators.ranking import top_n
 from tidemark.operators.windows import sliding_counts
 
 TEN_MINUTES = 600
 TEN_SECONDS = 10
+MINUTE = 60
 
 
 def with_epoch(requests: DataFrame) -> DataFrame:
@@ -24,6 +25,15 @@ def url_views_sliding(requests: DataFrame, size_s: int = TEN_MINUTES, slide_s: i
     return counts.select("url", event_time("window_end_s").alias("window_end"), "views")
 
 
+def errors_per_minute(requests: DataFrame, size_s: int = MINUTE) -> DataFrame:
+    """Requests (status, ts in epoch seconds) per minute, and those with a
+    three-digit status that begins with 4 or 5 apart."""
+    g = requests.groupBy(tumbling_end("ts", size_s).alias("we")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        *[F.count_if(F.col("status").rlike(rf"^{first}[0-9]{{2}}\z")).alias(name) for first, name in ((4, "client_errors"), (5, "server_errors"))])
+    return g.select(event_time("we").alias("window_end"), "requests", "client_errors", "server_errors")
+
+
 def hot_urls(url_counts: DataFrame, n: int = 5) -> DataFrame:
     """Top ``n`` URLs per window by views descending, then URL by code point."""
     ranked = top_n(url_counts, ["window_end"], [F.col("views").desc(), F.col("url").asc()], n)

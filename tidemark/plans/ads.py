@@ -35,3 +35,8 @@ def ad_province_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def ad_province_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """The same counts as runs of consecutive windows with equal count."""
     return ads.province_runs(ads.capped_clicks(_clicks(spark, base_dir)))
+
+
+def ad_click_city_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clicks per ad and day whose city is empty or not usual for their province."""
+    return ads.city_anomalies(read_table(spark, base_dir, "ad_click_log"), read_table(spark, base_dir, "province_cities"))

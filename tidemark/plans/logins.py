@@ -46,3 +46,8 @@ def user_risk_daily(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.coalesce("login_bursts", F.lit(0)).cast("long").alias("login_bursts"),
                     F.coalesce("failed_logins", F.lit(0)).cast("long").alias("failed_logins"),
                     F.coalesce("ad_floods", F.lit(0)).cast("long").alias("ad_floods"))
+
+
+def login_attack_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts and addresses that repeated failed logins connect."""
+    return logins.attack_groups(_logins(spark, base_dir))

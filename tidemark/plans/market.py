@@ -30,3 +30,8 @@ def market_channel_share_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 def market_users_daily_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct app users per channel and day."""
     return mk.users_daily_approx(_market(spark, base_dir))
+
+
+def install_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The marketing channel that each app install is credited to."""
+    return mk.install_attribution(_market(spark, base_dir))

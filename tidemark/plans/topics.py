@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.topics import arrival_counts, reject_reasons_hourly
+from tidemark.operators.topics import arrival_counts, reject_reasons_hourly, repair_rejects
 from tidemark.sources.kafka import publish_lines
 from tidemark.sources.lines import Parsed, parse_topic, to_line
 from tidemark.sources.tables import read_table
@@ -54,3 +54,14 @@ def publish_replay(spark: SparkSession, base_dir: str, servers: str, topic: str,
 def topic_reject_reasons_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Malformed messages per topic, reason and arrival hour."""
     return reject_reasons_hourly(read_table(spark, base_dir, "topic_lines"))
+
+
+def topic_lines_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected topic lines, repaired where that is possible."""
+    return repair_rejects(read_table(spark, base_dir, "topic_lines"))
+
+
+def repaired_topic(spark: SparkSession, base_dir: str, topic: str) -> Parsed:
+    """Typed rows of one topic's repaired lines; the rejects are those that stay in quarantine."""
+    lines = topic_lines_repair(spark, base_dir)
+    return parse_topic(lines.withColumn("value", F.coalesce("repaired", "value")), topic)

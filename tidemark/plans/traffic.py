@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.operators import sessions
 from tidemark.operators import traffic as tf
 from tidemark.sources.tables import read_table
 
@@ -40,3 +41,8 @@ def unique_visitors_running(spark: SparkSession, base_dir: str) -> DataFrame:
 def category_visitors_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Views and exact distinct viewers per category and hour."""
     return tf.category_visitors(_behavior(spark, base_dir))
+
+
+def user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's visits, separated by 30 minutes without an action."""
+    return sessions.user_sessions(_behavior(spark, base_dir))

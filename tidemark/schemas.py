@@ -67,6 +67,12 @@ TOPIC_LINES = T.StructType([
     T.StructField("arrived_at", T.TimestampType()),
 ])
 
+PROVINCE_CITIES = T.StructType([
+    T.StructField("entry_id", T.LongType()),
+    T.StructField("province", T.StringType()),
+    T.StructField("city", T.StringType()),
+])
+
 FEEDS = {
     "user_behavior": USER_BEHAVIOR,
     "access_log": ACCESS_LOG,
@@ -76,4 +82,5 @@ FEEDS = {
     "order_log": ORDER_LOG,
     "pay_receipts": PAY_RECEIPTS,
     "topic_lines": TOPIC_LINES,
+    "province_cities": PROVINCE_CITIES,
 }

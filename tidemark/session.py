@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def create_session(app_name: str = "tidemark", master: str | None = None,
@@ -55,3 +55,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job_name: str) -> str:
     """A fresh folder for one run of a job below the checkpoint root."""
     return os.path.join(checkpoint_root(spark), f"{job_name}-{uuid.uuid4().hex[:12]}")
+
+
+def write_and_read(df: DataFrame) -> DataFrame:
+    """Write ``df`` once below the checkpoint root and read it back, so that
+    later steps neither compute it again nor lose it with an executor."""
+    path = new_run_dir(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -37,9 +37,11 @@ def _tokens(lines: DataFrame) -> DataFrame:
     return lines.select("line_id", "line", parts.alias("parts"), ts.alias("ts"), reason.alias("reason"))
 
 
-def parse_access_log(lines: DataFrame, reject_bad: bool = False) -> Parsed:
+def parse_access_log(lines: DataFrame, reject_bad: bool = False, tokens: dict[str, int] | None = None) -> Parsed:
     """Split ``lines`` (line_id, line) into typed requests and a quarantine.
 
+    ``tokens`` names further columns and the tokens they hold, counted from
+    0; they are null where a line is shorter.
     With ``reject_bad`` the job fails on the first unreadable line instead.
     """
     t = _tokens(lines)
@@ -54,6 +56,7 @@ def parse_access_log(lines: DataFrame, reject_bad: bool = False) -> Parsed:
         F.try_element_at(p, F.lit(2)).alias("user_id"),
         "ts",
         F.try_element_at(p, F.lit(6)).alias("method"),
-        F.try_element_at(p, F.lit(7)).alias("url"))
+        F.try_element_at(p, F.lit(7)).alias("url"),
+        *[F.try_element_at(p, F.lit(i + 1)).alias(name) for name, i in (tokens or {}).items()])
     rejects = t.where(F.col("reason").isNotNull()).select("line_id", "line", "reason")
     return Parsed(rows, rejects)

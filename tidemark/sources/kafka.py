@@ -15,14 +15,15 @@ OFFSET_BITS = 48
 
 
 def topic_lines(records: DataFrame) -> DataFrame:
-    """Raw lines of a topic's records: line_id, topic, partition, value text
-    and the broker arrival time.
+    """Raw lines of a topic's records: line_id, topic, partition, offset,
+    value text and the broker arrival time.
 
-    Offsets count within one partition only, so ``line_id`` holds both: it
-    is unique in the topic, and within a partition it follows the arrival.
+    Offsets count within one partition only, so ``line_id`` holds both and is
+    unique in the topic.  Only ``offset`` tells which of a partition's lines
+    came first, and nothing orders lines of different partitions.
     """
     line_id = F.shiftleft(F.col("partition").cast("long"), OFFSET_BITS).bitwiseOR(F.col("offset"))
-    return records.select(line_id.alias("line_id"), "topic", "partition", F.col("value").cast("string").alias("value"),
+    return records.select(line_id.alias("line_id"), "topic", "partition", "offset", F.col("value").cast("string").alias("value"),
                           F.col("timestamp").alias("arrived_at"))
 
 

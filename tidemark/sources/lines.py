@@ -11,6 +11,7 @@ their line_id, value and a reason; optionally the job fails instead.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,7 @@ INTEGER_TEXT = r"^-?[0-9]+\z"
 # Accepted event times, epoch seconds: 2000-01-01 inclusive to 2100-01-01 exclusive.
 TS_MIN = 946684800
 TS_MAX = 4102444800
+TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 BEHAVIOR_LAYOUT = (("user_id", "long"), ("item_id", "long"), ("category_id", "int"), ("behavior", "text"),
                    ("ts", "long"))
@@ -64,25 +66,44 @@ def invalid_reason(value: Column, layout) -> Column:
     return _typed(F.split(value, ",", -1), layout)[1]
 
 
-def parse_lines(lines: DataFrame, layout, reject_bad: bool = False) -> Parsed:
-    """Parse ``lines`` (line_id, value) of one topic with ``layout``."""
+def rejection(topic: Column, value: Column) -> Column:
+    """Why a message doesn't fit the layout of its topic (NULL when it fits)."""
+    reason = F.lit("unknown topic")
+    for name, layout in LAYOUTS.items():
+        reason = F.when(topic == name, invalid_reason(value, layout)).otherwise(reason)
+    return reason
+
+
+def parse_lines(lines: DataFrame, layout, reject_bad: bool = False, keep: Sequence[str] = ()) -> Parsed:
+    """Parse ``lines`` (line_id, value) of one topic with ``layout``; the rows also have the columns in ``keep``."""
     fields = F.split(F.col("value"), ",", -1)
     cols, reason = _typed(fields, layout)
-    t = lines.select("line_id", "value", *cols, reason.alias("reason"))
+    t = lines.select("line_id", "value", *keep, *cols, reason.alias("reason"))
     if reject_bad:
         t = t.withColumn("reason", F.when(F.col("reason").isNotNull(), F.raise_error(
             F.concat(F.lit("malformed line "), F.col("line_id").cast("string"), F.lit(": "), F.col("reason")))))
     names = [n for n, _ in layout]
-    rows = t.where(F.col("reason").isNull()).select("line_id", *names)
+    rows = t.where(F.col("reason").isNull()).select("line_id", *keep, *names)
     rejects = t.where(F.col("reason").isNotNull()).select("line_id", "value", "reason")
     return Parsed(rows, rejects)
 
 
-def parse_topic(topic_lines: DataFrame, topic: str, reject_bad: bool = False) -> Parsed:
+def parse_topic(topic_lines: DataFrame, topic: str, reject_bad: bool = False, keep: Sequence[str] = ()) -> Parsed:
     """Parse the messages of one topic of the raw topic table."""
-    return parse_lines(topic_lines.where(F.col("topic") == topic), LAYOUTS[topic], reject_bad)
+    return parse_lines(topic_lines.where(F.col("topic") == topic), LAYOUTS[topic], reject_bad, keep)
 
 
 def to_line(*cols: str) -> Column:
     """Join columns with commas, numbers in plain decimal, NULL as an empty field."""
     return F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
+
+
+def repaired(value: Column) -> Column:
+    """A line without a leading byte-order mark, a trailing carriage return
+    and spaces around its fields, and with a time in milliseconds or as UTC text put into epoch seconds."""
+    whole = F.regexp_replace(F.regexp_replace(value, "^\ufeff", ""), r"\r\z", "")
+    fields = F.transform(F.split(whole, ",", -1), lambda x: F.trim(x))
+    last = F.element_at(fields, -1)
+    written = F.when(last.rlike(TIME_TEXT), F.unix_seconds(F.try_to_timestamp(F.concat(last, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss xx"))))
+    ts = F.when(last.rlike(r"^[0-9]{13}\z"), F.left(last, F.lit(10))).otherwise(F.coalesce(written.cast("string"), last))
+    return F.array_join(F.concat(F.slice(fields, F.lit(1), F.size(fields) - 1), F.array(ts)), ",")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.schemas import FEEDS
@@ -58,11 +58,26 @@ def read_text_lines(spark: SparkSession, path: str, value_col: str = "value") ->
                                         F.col("value").alias(value_col))
 
 
-def read_text_stream(spark: SparkSession, folder: str, value_col: str = "value") -> DataFrame:
-    """Stream the lines of text files as they appear in ``folder``.
+def read_text_stream(spark: SparkSession, folder: str, value_col: str = "line",
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the lines of text files as they appear in ``folder``, with the
+    place of each line's file block; :func:`number_lines` puts a micro-batch in order.
+    Lines end at a line feed only."""
+    reader = spark.readStream.option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.text(folder).select(F.col("value").alias(value_col), F.struct(
+        "_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_block_start").alias("block"))
+
+
+def number_lines(batch: DataFrame) -> DataFrame:
+    """A micro-batch of :func:`read_text_stream` with ``line_id``, which
+    follows the age of the files, their names and the lines' order in them.
 
-    Streams can't number lines, so ``line_id`` is a hash of the file's name
-    and the line: equal lines of one file share it.
+    A task reads a block from top to bottom, so its counter gives the order
+    within the block.  The blocks, a small table, are ranked and come first.
     """
-    return spark.readStream.text(folder).select(
-        F.xxhash64("_metadata.file_path", "value").alias("line_id"), F.col("value").alias(value_col))
+    blocks = batch.select("block").distinct().select("block", F.row_number().over(Window.orderBy("block")).cast("long").alias("nth"))
+    within = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    lines = batch.withColumn("within", within).join(blocks, "block")
+    return lines.withColumn("line_id", F.shiftleft("nth", 33).bitwiseOR(F.col("within"))).drop("block", "nth", "within")

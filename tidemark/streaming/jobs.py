@@ -2,8 +2,7 @@
 
 Each job is an :class:`EventTimeJob` (exact lateness bound, idempotent
 micro-batches, checkpointed restart) whose outputs are the batch operators
-applied to the slice of accepted rows that can still change a result
-becoming final at the new watermark.  ``run_*`` functions consume a feed
+applied to the new rows and those that are still open.  ``run_*`` functions consume a feed
 folder to its end inside a fresh job folder below ``spark.checkpoint.dir``
 and return the final table.
 """
@@ -15,31 +14,23 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import LOCAL_OFFSET_S, SECONDS_PER_DAY, event_time, floor_div
-from tidemark.operators import ads, logins, orders, traffic, trending, weblog
+from tidemark.functions.time import LOCAL_OFFSET_S, SECONDS_PER_DAY, event_time, floor_div, tumbling_end
+from tidemark.operators import ads, logins, orders, topics, traffic, trending, weblog
 from tidemark.operators.market import kept_events
+from tidemark.operators.ranking import top_n
 from tidemark.session import new_run_dir
 from tidemark.sources.access_log import parse_access_log
 from tidemark.sources.lines import parse_topic
-from tidemark.sources.tables import read_table_stream
-from tidemark.streaming.incremental import EventTimeJob, between, ts_range
+from tidemark.sources.tables import number_lines, read_table_stream, read_text_stream
+from tidemark.streaming.incremental import EventTimeJob, between
 
 BEHAVIOR_BOUND_S = 3
 LOG_BOUND_S = 60
 ORDER_BOUND_S = 0
-# Slice of recent events the streaming burst detectors read per micro-batch;
-# keys whose run of failures may have begun before it are read in full.
-BURST_LOOKBACK_S = 3600
 
 
-def _minus(v: int | None, d: int) -> int | None:
-    return None if v is None else v - d
-
-
-def _day_start(v: int | None) -> int | None:
+def _day_start(v: int) -> int:
     """Start (epoch s) of the UTC+8 day holding second ``v``."""
-    if v is None:
-        return None
     return ((v + LOCAL_OFFSET_S) // SECONDS_PER_DAY) * SECONDS_PER_DAY - LOCAL_OFFSET_S
 
 
@@ -50,51 +41,79 @@ def closed_windows(df: DataFrame, lo: int | None, hi: int | None, col: str = "wi
 
 # -- trending items --------------------------------------------------------------
 
-def _hot_items_emit(acc: DataFrame, lo, hi) -> DataFrame:
-    rows = ts_range(acc.where(F.col("behavior") == trending.VIEW), "ts", _minus(lo, trending.HOUR), hi)
+def _hot_items_emit(rows: DataFrame, lo, hi) -> DataFrame:
     return closed_windows(trending.hot_items(rows), lo, hi)
 
 
+def _recent_views(rows: DataFrame, watermark: int) -> DataFrame:
+    return rows.where((F.col("behavior") == trending.VIEW) & (F.col("ts") > watermark - trending.HOUR))
+
+
 def hot_items_job(job_dir: str) -> EventTimeJob:
     """Top 5 items per sliding hour; each window's ranking is appended once it closes."""
-    return EventTimeJob(job_dir, {"ranking": _hot_items_emit}, BEHAVIOR_BOUND_S,
+    return EventTimeJob(job_dir, {"ranking": _hot_items_emit}, BEHAVIOR_BOUND_S, _recent_views,
                         prepare=lambda b: (b.select("item_id", "behavior", "ts", "seq"), None))
 
 
 def topic_hot_items_job(job_dir: str) -> EventTimeJob:
     """The trending-items job fed by raw behaviour lines of the topic; lines
-    that do not parse go to ``rejects`` and are never counted."""
+    that do not parse go to ``rejects`` and are never counted.
+
+    Lines read from a topic carry their partition and offset, and lateness is
+    judged within the partition.  Other lines are in the order of ``line_id``.
+    """
     def prepare(batch: DataFrame):
-        parsed = parse_topic(batch, "user_behavior")
-        return parsed.rows.select("item_id", "behavior", "ts", "line_id"), parsed.rejects
-    return EventTimeJob(job_dir, {"ranking": _hot_items_emit}, BEHAVIOR_BOUND_S, order_col="line_id",
-                        prepare=prepare)
+        if "offset" not in batch.columns:
+            batch = batch.withColumn("partition", F.lit(0)).withColumn("offset", F.col("line_id"))
+        parsed = parse_topic(batch, "user_behavior", keep=("partition", "offset"))
+        return parsed.rows.select("item_id", "behavior", "ts", "partition", "offset"), parsed.rejects
+    return EventTimeJob(job_dir, {"ranking": _hot_items_emit}, BEHAVIOR_BOUND_S, _recent_views, order_col="offset",
+                        clock_col="partition", prepare=prepare)
+
+
+def topic_events_job(job_dir: str) -> EventTimeJob:
+    """Hourly event totals of all topics, with the late ones counted apart.
+
+    Each micro-batch adds its own counts per topic and hour, since messages
+    may be as late as they like; :func:`topic_event_totals` sums them up.
+    Only the clock of each topic partition is carried on.
+    """
+    def counts(_, rows: DataFrame):
+        return {"counts": topics.hourly_events(rows)}
+    bound = F.when(F.col("topic") == "order", ORDER_BOUND_S).otherwise(BEHAVIOR_BOUND_S)
+    return EventTimeJob(job_dir, {}, bound, order_col="offset", clock_col="source", prepare=topics.timed_messages, on_batch=counts)
+
+
+def topic_event_totals(job: EventTimeJob, spark: SparkSession) -> DataFrame:
+    """The totals so far of a job made by :func:`topic_events_job`."""
+    return job.result(spark, "counts").groupBy("topic", "window_end").agg(F.sum("events").alias("events"), F.sum("late").alias("late"))
 
 
 def page_views_job(job_dir: str) -> EventTimeJob:
     """One merged total of behaviour rows per closed hour."""
-    def emit(acc, lo, hi):
-        rows = ts_range(acc, "ts", _minus(lo, traffic.HOUR), hi)
-        return closed_windows(traffic.page_views(rows), lo, hi)
-    return EventTimeJob(job_dir, {"totals": emit}, BEHAVIOR_BOUND_S,
+    return EventTimeJob(job_dir, {"totals": lambda rows, lo, hi: closed_windows(traffic.page_views(rows), lo, hi)}, BEHAVIOR_BOUND_S,
+                        lambda rows, watermark: rows.where(traffic.hour_end("ts") > watermark),
                         prepare=lambda b: (b.select("behavior", "ts", "seq"), None))
 
 
 def visitors_upsert_job(job_dir: str) -> EventTimeJob:
     """Hourly bitmap visitor counts, upserted after every micro-batch.
 
-    The set bits of each window's bitmap are the distinct offsets of its
-    accepted views.  After each micro-batch the windows it touched are
-    recounted from all their accepted views and written as updates; the
-    current table is the latest update per window end.
+    After each micro-batch the windows it touched are recounted and written
+    as updates; the current table is the latest update per window end.  One
+    view per user is kept of each hour that can still change.
     """
-    def on_batch(fresh: DataFrame, acc: DataFrame, batch_id: int):
-        touched = fresh.where(F.col("behavior") == trending.VIEW).select(
-            traffic.hour_end("ts").alias("we")).distinct()
-        views = acc.drop("batch_id").withColumn("we", traffic.hour_end("ts")).join(touched, "we", "left_semi")
-        counts = traffic.unique_visitors_bitmap(views.drop("we"))
-        return {"updates": counts}
-    return EventTimeJob(job_dir, {}, BEHAVIOR_BOUND_S, on_batch=on_batch,
+    def on_batch(before: DataFrame | None, rows: DataFrame):
+        views = rows.where(~F.col("late") & (F.col("behavior") == trending.VIEW)).drop("late").withColumn("we", traffic.hour_end("ts"))
+        touched = views.select("we").distinct()
+        if before is not None:
+            views = views.unionByName(before.withColumn("we", traffic.hour_end("ts")).join(touched, "we", "left_semi"))
+        return {"updates": traffic.unique_visitors_bitmap(views.drop("we"))}
+
+    def still_open(rows: DataFrame, watermark: int) -> DataFrame:
+        views = rows.where(F.col("behavior") == trending.VIEW).withColumn("we", traffic.hour_end("ts"))
+        return views.where(F.col("we") > watermark).dropDuplicates(["user_id", "we"]).drop("we")
+    return EventTimeJob(job_dir, {}, BEHAVIOR_BOUND_S, still_open, on_batch=on_batch,
                         prepare=lambda b: (b.select("user_id", "behavior", "ts", "seq"), None))
 
 
@@ -106,9 +125,7 @@ def latest_per_key(updates: DataFrame, keys: list[str], value_cols: list[str], v
 
 def sql_top5(rows: DataFrame) -> DataFrame:
     """Row numbers 1-5 of items per hopping hour window over all behaviours."""
-    counts = trending.hopping_counts(rows)
-    from tidemark.operators.ranking import top_n
-    ranked = top_n(counts, ["window_end"], [F.col("cnt").desc(), F.col("item_id").asc()], 5, "row_num")
+    ranked = top_n(trending.hopping_counts(rows), ["window_end"], [F.col("cnt").desc(), F.col("item_id").asc()], 5, "row_num")
     return ranked.select("item_id", "window_end", F.col("row_num").cast("int").alias("row_num"))
 
 
@@ -120,22 +137,19 @@ def changelog_job(job_dir: str) -> EventTimeJob:
     in the old ranking are retracted and rows only in the new one added.
     Replaying the log in step order rebuilds the current ranking.
     """
-    def on_batch(fresh: DataFrame, acc: DataFrame, batch_id: int):
-        ends = trending.hopping_counts(fresh.select("item_id", "ts")).select("window_end").distinct()
-        lo = fresh.agg(F.min("ts")).first()[0]
-        if lo is None:
-            empty = acc.sparkSession.createDataFrame(
-                [], "is_add boolean, item_id bigint, window_end timestamp, row_num int")
-            return {"changes": empty}
-        scope = ts_range(acc, "ts", lo - trending.HOUR, None).select("item_id", "ts", "batch_id")
-        new = sql_top5(scope.drop("batch_id")).join(ends, "window_end", "left_semi")
-        old = sql_top5(scope.where(F.col("batch_id") < batch_id).drop("batch_id")).join(ends, "window_end", "left_semi")
-        cols = ["item_id", "window_end", "row_num"]
-        retract = old.select(*cols).exceptAll(new.select(*cols)).select(F.lit(False).alias("is_add"), *cols)
-        add = new.select(*cols).exceptAll(old.select(*cols)).select(F.lit(True).alias("is_add"), *cols)
-        return {"changes": retract.unionByName(add)}
-    return EventTimeJob(job_dir, {}, BEHAVIOR_BOUND_S, on_batch=on_batch,
-                        prepare=lambda b: (b.select("item_id", "ts", "seq"), None))
+    cols = ["item_id", "window_end", "row_num"]
+
+    def on_batch(before: DataFrame | None, rows: DataFrame):
+        fresh = rows.where(~F.col("late")).drop("late")
+        new = sql_top5(fresh if before is None else fresh.unionByName(before))
+        if before is None:
+            return {"changes": new.select(F.lit(True).alias("is_add"), *cols)}
+        ends = trending.hopping_counts(fresh).select("window_end").distinct()
+        old, new = (x.join(ends, "window_end", "left_semi").select(*cols) for x in (sql_top5(before), new))
+        return {"changes": old.exceptAll(new).select(F.lit(False).alias("is_add"), *cols).unionByName(
+            new.exceptAll(old).select(F.lit(True).alias("is_add"), *cols))}
+    return EventTimeJob(job_dir, {}, BEHAVIOR_BOUND_S, lambda rows, watermark: rows.where(F.col("ts") > watermark - trending.HOUR),
+                        on_batch=on_batch, prepare=lambda b: (b.select("item_id", "ts", "seq"), None))
 
 
 def apply_changelog(changes: DataFrame) -> DataFrame:
@@ -151,126 +165,133 @@ def url_views_job(job_dir: str) -> EventTimeJob:
     """Per-URL counts over ten-minute windows sliding by ten seconds, one-minute bound."""
     def prepare(batch: DataFrame):
         parsed = parse_access_log(batch)
-        return parsed.rows.withColumn("ts_s", F.unix_seconds("ts")), parsed.rejects
+        return parsed.rows.select("line_id", "url", "ts", F.unix_seconds("ts").alias("ts_s")), parsed.rejects
 
-    def emit(acc, lo, hi):
-        rows = ts_range(acc, "ts_s", _minus(lo, weblog.TEN_MINUTES), hi)
+    def emit(rows, lo, hi):
         return closed_windows(weblog.url_views_sliding(rows), lo, hi).select("url", "window_end", "views")
-    return EventTimeJob(job_dir, {"counts": emit}, LOG_BOUND_S, ts_col="ts_s", order_col="line_id",
-                        prepare=prepare)
+    return EventTimeJob(job_dir, {"counts": emit}, LOG_BOUND_S, lambda rows, watermark: rows.where(F.col("ts_s") > watermark - weblog.TEN_MINUTES),
+                        ts_col="ts_s", order_col="line_id", prepare=prepare)
+
+
+def web_errors_job(job_dir: str) -> EventTimeJob:
+    """Requests and failed ones per closed minute, from a stream of log files
+    as :func:`read_text_stream` gives it; unreadable lines go to ``rejects``."""
+    def prepare(batch: DataFrame):
+        parsed = parse_access_log(number_lines(batch), tokens={"status": 8})
+        return parsed.rows.select("line_id", "status", F.unix_seconds("ts").alias("ts")), parsed.rejects
+
+    def emit(rows, lo, hi):
+        return closed_windows(weblog.errors_per_minute(rows), lo, hi)
+    return EventTimeJob(job_dir, {"minutes": emit}, LOG_BOUND_S, lambda rows, watermark: rows.where(tumbling_end("ts", weblog.MINUTE) > watermark),
+                        order_col="line_id", prepare=prepare)
 
 
 # -- ad clicks ---------------------------------------------------------------------
 
-def _capped_slice(acc: DataFrame, lo, hi):
-    """Clicks of the UTC+8 days that hold times in ``[lo, hi)``, before ``hi``."""
-    start = None if lo is None else _day_start(lo)
-    return ts_range(acc, "ts", start, hi)
+def _cap_warnings(rows: DataFrame, lo, hi) -> DataFrame:
+    return ads.blacklist_warnings(rows).where(between("ts", lo, hi, lo_open=False, hi_closed=False))
+
+
+def _clicks_since(rows: DataFrame, start: int) -> DataFrame:
+    """The clicks since ``start`` that can count in a pair's day: no later one moves another back below the cap."""
+    ranked = ads.ranked_clicks(rows.where(F.col("ts") >= start))
+    return ranked.where(F.col("click_no") <= ads.CAP + 1).select(*rows.columns)
 
 
 def ad_cap_job(job_dir: str) -> EventTimeJob:
     """Daily click cap: kept clicks as they become final, warnings aside.
 
     A click is final once the watermark has passed its time, since one with
-    the watermark's own time may still arrive and be accepted; its position in
-    the day is counted over the day's accepted clicks.  Older days are never
-    read again, so per-pair state lasts one day.
+    the watermark's own time may still arrive and be accepted.  Each pair's
+    first clicks of the day are kept until the day is over.
     """
-    def kept(acc, lo, hi):
-        k, _ = ads.split_capped(_capped_slice(acc, lo, hi))
-        return k.where(between("ts", lo, hi, lo_open=False, hi_closed=False))
-
-    def warnings(acc, lo, hi):
-        _, w = ads.split_capped(_capped_slice(acc, lo, hi))
-        return w.where(between("ts", lo, hi, lo_open=False, hi_closed=False))
-    return EventTimeJob(job_dir, {"kept": kept, "warnings": warnings}, BEHAVIOR_BOUND_S)
+    def kept(rows, lo, hi):
+        return ads.capped_clicks(rows).where(between("ts", lo, hi, lo_open=False, hi_closed=False))
+    return EventTimeJob(job_dir, {"kept": kept, "warnings": _cap_warnings}, BEHAVIOR_BOUND_S,
+                        lambda rows, watermark: _clicks_since(rows, _day_start(watermark)))
 
 
 def ad_province_job(job_dir: str) -> EventTimeJob:
     """Cap, warnings and one-day sliding province counts of closed windows."""
-    def counts(acc, lo, hi):
-        start = None if lo is None else _day_start(lo - ads.DAY + 1)
-        rows = ts_range(acc, "ts", start, hi)
-        k, _ = ads.split_capped(rows)
-        return ads.province_counts(k, lo_s=None if lo is None else F.lit(lo),
+    def counts(rows, lo, hi):
+        return ads.province_counts(ads.capped_clicks(rows), lo_s=None if lo is None else F.lit(lo),
                                    hi_s=None if hi is None else F.lit(hi))
-
-    def warnings(acc, lo, hi):
-        _, w = ads.split_capped(_capped_slice(acc, lo, hi))
-        return w.where(between("ts", lo, hi, lo_open=False, hi_closed=False))
-    return EventTimeJob(job_dir, {"counts": counts, "warnings": warnings}, BEHAVIOR_BOUND_S)
+    return EventTimeJob(job_dir, {"counts": counts, "warnings": _cap_warnings}, BEHAVIOR_BOUND_S,
+                        lambda rows, watermark: _clicks_since(rows, _day_start(watermark - ads.DAY + 1)))
 
 
 # -- logins ------------------------------------------------------------------------
 
-def _bursts_since(acc: DataFrame, key: str, detect, lo, hi, lookback_s: int) -> DataFrame:
-    """Bursts of ``detect`` with deadlines in ``[lo, hi)``, exactly.
+def _bursts_job(job_dir: str, key: str, detect) -> EventTimeJob:
+    """Bursts of ``detect``, each written once when the watermark passes its
+    deadline.  Only the rows of bursts that aren't over are kept."""
+    def emit(rows, lo, hi):
+        found = detect(rows).withColumn("_d", F.col("first_ts") + logins.HORIZON_S)
+        return found.where(between("_d", lo, hi, lo_open=False, hi_closed=False)).drop("_d")
 
-    Bursts are found over the last ``lookback_s`` seconds before ``lo``.  A
-    key's first failure or success in that slice opens a fresh segment when
-    it lies more than the horizon after the slice start; otherwise the
-    key's run may have begun earlier, and for those keys alone the whole
-    accepted history is used.
-    """
-    start = _minus(lo, logins.HORIZON_S + lookback_s)
-    rows = ts_range(acc, "ts", start, hi)
-    if start is None:
-        found = detect(rows)
-    else:
-        events = rows.where(F.col("status").isin(logins.FAIL, logins.SUCCESS))
-        unsure = (events.groupBy(key).agg(F.min("ts").alias("_first"))
-                  .where(F.col("_first") - F.lit(start) <= logins.HORIZON_S).select(key))
-        found = detect(rows.join(unsure, key, "left_anti")).unionByName(
-            detect(ts_range(acc, "ts", None, hi).join(unsure, key, "left_semi")))
-    b = found.withColumn("_d", F.col("first_ts") + logins.HORIZON_S)
-    return b.where(between("_d", lo, hi, lo_open=False, hi_closed=False)).drop("_d")
-
-
-def login_bursts_job(job_dir: str, lookback_s: int = BURST_LOOKBACK_S) -> EventTimeJob:
-    """Burst warnings, each written once when the watermark passes its deadline."""
-    def emit(acc, lo, hi):
-        return _bursts_since(acc, "user_id", logins.user_fail_bursts, lo, hi, lookback_s)
-    return EventTimeJob(job_dir, {"warnings": emit}, BEHAVIOR_BOUND_S)
-
-
-def ip_bursts_job(job_dir: str, lookback_s: int = BURST_LOOKBACK_S) -> EventTimeJob:
-    """Per-address burst warnings, written once the watermark passes their deadline."""
-    def emit(acc, lo, hi):
-        rows = acc.where(F.col("ip").isNotNull() & (F.col("ip") != ""))
-        return _bursts_since(rows, "ip", logins.ip_fail_bursts, lo, hi, lookback_s)
-    return EventTimeJob(job_dir, {"warnings": emit}, BEHAVIOR_BOUND_S)
+    def still_open(rows: DataFrame, watermark: int) -> DataFrame:
+        return logins.open_burst_rows(rows, key, watermark).unionByName(rows.where(F.col("ts") >= watermark))
+    columns = [key, *({"user_id"} - {key}), "status", "ts", "seq"]
+    return EventTimeJob(job_dir, {"warnings": emit}, BEHAVIOR_BOUND_S, still_open, prepare=lambda b: (b.select(*columns), None))
+
+
+def login_bursts_job(job_dir: str) -> EventTimeJob:
+    """Burst warnings per user."""
+    return _bursts_job(job_dir, "user_id", logins.user_fail_bursts)
+
+
+def ip_bursts_job(job_dir: str) -> EventTimeJob:
+    """Burst warnings per client address."""
+    return _bursts_job(job_dir, "ip", logins.ip_fail_bursts)
 
 
 def login_pairs_job(job_dir: str) -> EventTimeJob:
     """Adjacent failed-login pairs, each written once its second row is final."""
-    def emit(acc, lo, hi):
-        rows = ts_range(acc, "ts", _minus(lo, logins.HORIZON_S), hi)
+    def emit(rows, lo, hi):
         return logins.consecutive_fails(rows, 2).where(between("last_ts", lo, hi, lo_open=False, hi_closed=False))
-    return EventTimeJob(job_dir, {"matches": emit}, BEHAVIOR_BOUND_S)
+    return EventTimeJob(job_dir, {"matches": emit}, BEHAVIOR_BOUND_S, lambda rows, watermark: rows.where(F.col("ts") >= watermark - logins.HORIZON_S))
 
 
 # -- orders ------------------------------------------------------------------------
 
+def _with_waiting(rows: DataFrame, waiting: DataFrame, watermark: int) -> DataFrame:
+    """The creates that are ``waiting`` (order_id, ts, seq) from before the watermark, and all rows since."""
+    waiting = waiting.where(F.col("ts") < watermark).withColumn("event_type", F.lit(orders.CREATE))
+    return waiting.select(*rows.columns).unionByName(rows.where(F.col("ts") >= watermark))
+
+
+def _order_rows(batch: DataFrame):
+    return batch.select("order_id", "event_type", "ts", "seq"), None
+
+
 def order_timeouts_job(job_dir: str, timeout_s: int = orders.TIMEOUT_S) -> EventTimeJob:
     """Unpaid-order alerts: a create's alert is written once the watermark
-    passes its deadline without a pay; state older than a deadline is never read."""
-    def emit(acc, lo, hi):
-        rows = ts_range(acc, "ts", _minus(lo, timeout_s), hi)
+    passes its deadline without a pay.  A create is kept until then or until it is paid."""
+    def emit(rows, lo, hi):
         t = orders.unpaid_timeouts(rows, timeout_s).withColumn("_d", F.col("create_ts") + timeout_s)
         return t.where(between("_d", lo, hi, lo_open=False, hi_closed=False)).drop("_d")
-    return EventTimeJob(job_dir, {"alerts": emit}, ORDER_BOUND_S)
+
+    def still_open(rows: DataFrame, watermark: int) -> DataFrame:
+        unpaid = orders.unpaid_timeouts(rows, timeout_s).where(F.col("create_ts") + timeout_s >= watermark)
+        return _with_waiting(rows, unpaid.select("order_id", F.col("create_ts").alias("ts"), F.lit(None).cast("long").alias("seq")), watermark)
+    return EventTimeJob(job_dir, {"alerts": emit}, ORDER_BOUND_S, still_open, prepare=_order_rows)
 
 
 def order_outcomes_job(job_dir: str, timeout_s: int = orders.TIMEOUT_S) -> EventTimeJob:
-    """Success (main output) or time-out (side output) of every create row."""
-    def judged(acc, lo, hi):
-        rows = ts_range(acc, "ts", _minus(lo, timeout_s), hi, inclusive_hi=True)
-        o = orders.pay_outcomes(rows, timeout_s).withColumn("_d", F.col("create_ts") + timeout_s)
-        return o.where(between("_d", lo, hi)).drop("_d")
-    return EventTimeJob(job_dir, {
-        "success": lambda a, lo, hi: judged(a, lo, hi).where(F.col("result") == "success"),
-        "timeout": lambda a, lo, hi: judged(a, lo, hi).where(F.col("result") == "timeout"),
-    }, ORDER_BOUND_S)
+    """Success (main output) or time-out (side output) of every create row,
+    written once the watermark passes its pay or its deadline."""
+    decided = F.coalesce(F.col("pay_ts") + 1, F.col("create_ts") + timeout_s)
+
+    def judged(result: str):
+        def emit(rows, lo, hi):
+            o = orders.pay_outcomes(rows, timeout_s).where(F.col("result") == result).withColumn("_d", decided)
+            return o.where(between("_d", lo, hi)).drop("_d")
+        return emit
+
+    def still_open(rows: DataFrame, watermark: int) -> DataFrame:
+        undecided = orders.pay_outcomes(rows, timeout_s).where(decided > watermark)
+        return _with_waiting(rows, undecided.select("order_id", F.col("create_ts").alias("ts"), F.col("create_seq").alias("seq")), watermark)
+    return EventTimeJob(job_dir, {r: judged(r) for r in ("success", "timeout")}, ORDER_BOUND_S, still_open, prepare=_order_rows)
 
 
 # -- runs over a feed folder -----------------------------------------------------------
@@ -291,6 +312,20 @@ def hot_items_topic_stream(spark: SparkSession, base_dir: str, max_files: int |
     return job.result(spark, "ranking")
 
 
+def topic_events_stream(spark: SparkSession, messages: DataFrame) -> DataFrame:
+    """Hourly totals of a stream of topic messages (topic, partition, offset, value)."""
+    job = topic_events_job(new_run_dir(spark, "topic_events_stream"))
+    job.run(messages)
+    return topic_event_totals(job, spark)
+
+
+def web_errors_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed requests per minute of the access-log files in ``folder``."""
+    job = web_errors_job(new_run_dir(spark, "web_errors_stream"))
+    job.run(read_text_stream(spark, folder), end_of_input=True)
+    return job.result(spark, "minutes")
+
+
 def page_views_stream(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
     job = _run(spark, page_views_job(new_run_dir(spark, "page_views_stream")), base_dir, "user_behavior", max_files)
     return job.result(spark, "totals")
