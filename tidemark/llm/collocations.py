@@ -14,11 +14,13 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +33,8 @@ LONGEST = 3
 #: A phrase goes if a longer one has at least this percentage of its occurrences.
 COVERED = 50
 TOP = 2000
-PHRASES_PER_TRIE = 400_000
+PHRASES_PER_TRIE = 200_000
+TRIES_PER_PASS = 6
 FILTER_CELLS = 1 << 24
 _BLOCK = 1 << 16
 #: Hashes are 48 bits long; the bits below make room for a text's luck.
@@ -82,7 +85,7 @@ class Words(NamedTuple):
         return data[keep], np.cumsum(size) - size
 
 
-def split(chunk: pa.Array) -> Words:
+def split(chunk: pa.Array, hashed: bool = True) -> Words:
     """Cut texts into words; a space or tab ends a word, and punctuation or a line end also ends a piece."""
     data, at = textscan.flat_bytes(chunk)
     data = _LOWER[data]
@@ -90,7 +93,7 @@ def split(chunk: pa.Array) -> Words:
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     start, end = edges[::2], edges[1::2]
     joined = ~np.logical_or.reduceat(_BREAK[data], end) if len(end) else np.zeros(0, bool)
-    return Words(np.searchsorted(at, start, "right") - 1, start, end, textscan.range_hashes(data, start, end), joined, data)
+    return Words(np.searchsorted(at, start, "right") - 1, start, end, textscan.range_hashes(data, start, end) if hashed else start[:0], joined, data)
 
 
 def _per_chunk(rows: DataFrame, schema: str, make: Callable[[], Callable[[Words, list[str], np.ndarray], pa.RecordBatch | None]]) -> DataFrame:
@@ -187,34 +190,42 @@ def _candidates(rows: DataFrame, known: list[np.ndarray]) -> DataFrame:
     return _per_chunk(rows, "lang string, phrase string", make).distinct()
 
 
-def _trie_counts(rows: DataFrame, phrases: DataFrame) -> DataFrame:
-    """(key, n) of the phrases (key, lang, phrase), counted in all texts with one trie; keys run from 0."""
-    table = phrases.select("key", F.concat_ws("\n", "lang", "phrase").cast("binary").alias("text")).orderBy("key").toArrow()
-    shared = rows.sparkSession.sparkContext.broadcast(DoubleArrayTrie(table["text"].to_pylist()))
-    size = len(table)
+def _trie(phrases: DataFrame) -> DoubleArrayTrie:
+    """The trie of phrases (key, lang, phrase), whose keys run from 0."""
+    texts = phrases.select("key", F.concat_ws("\n", "lang", "phrase").cast("binary").alias("text")).orderBy("key").toArrow()
+    return DoubleArrayTrie(texts["text"].to_pylist())
+
+
+def _trie_counts(rows: DataFrame, tries: dict[int, Broadcast[DoubleArrayTrie]]) -> DataFrame:
+    """(trie, key, n): how often the phrases of some tries occur, in one pass over all texts."""
+
+    def walk(trie: DoubleArrayTrie, state: np.ndarray, at: np.ndarray, data: np.ndarray) -> np.ndarray:
+        """The keys found, from a state and a place for every word."""
+        state, at, ended = state[state >= 0], at[state >= 0], [np.zeros(0, np.int32)]
+        while len(at):
+            byte = data[at]
+            ended.append(trie.key[state[(byte == _SPACE) | (byte == _LINE_END)]])
+            state, alive = trie.step(state, byte)
+            state, at = state[alive], at[alive] + 1
+        keys = np.concatenate(ended)
+        return keys[keys >= 0]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, total = shared.value, np.zeros(size, np.int64)
+        total = {i: np.zeros(t.value.key.max(initial=0) + 1, np.int64) for i, t in tries.items()}
         for batch in batches:
             langs = batch.column(0).dictionary_encode()
-            roots = np.array([trie.walk(x.encode() + b"\n") for x in langs.dictionary.to_pylist()], np.int64)[langs.indices.to_numpy()]
+            which = langs.indices.to_numpy()
+            roots = {i: np.array([t.value.walk(x.encode() + b"\n") for x in langs.dictionary.to_pylist()], np.int64)[which] for i, t in tries.items()}
             for first, chunk in textscan.chunks(batch.column(1), CHUNK_BYTES):
-                words = split(chunk)
+                words = split(chunk, hashed=False)
                 data, at = words.spaced()
-                state = roots[first + words.row]
-                state, at = state[state >= 0], at[state >= 0]
-                ended = []
-                while len(at):
-                    byte = data[at]
-                    ended.append(trie.key[state[(byte == _SPACE) | (byte == _LINE_END)]])
-                    state, alive = trie.step(state, byte)
-                    state, at = state[alive], at[alive] + 1
-                keys = np.concatenate([np.zeros(0, np.int64), *ended])
-                total += np.bincount(keys[keys >= 0], minlength=size)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["key", "n"])
-
-    return rows.select("lang", "text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+                for i, t in tries.items():
+                    total[i] += np.bincount(walk(t.value, roots[i][first + words.row], at, data), minlength=len(total[i]))
+        for i, counts in total.items():
+            used = np.flatnonzero(counts)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(used), i)), pa.array(used), pa.array(counts[used])], ["trie", "key", "n"])
+
+    return rows.select("lang", "text").mapInArrow(count, "trie long, key long, n long").groupBy("trie", "key").agg(F.sum("n").alias("n"))
 
 
 def phrase_counts(documents: DataFrame, least: int = LEAST, longest: int = LONGEST) -> DataFrame:
@@ -227,12 +238,15 @@ def phrase_counts(documents: DataFrame, least: int = LEAST, longest: int = LONGE
     tries = max(1, math.ceil(found.count() / PHRASES_PER_TRIE))
     trie = F.pmod(F.xxhash64("lang", "phrase"), F.lit(tries))
     keyed = materialize(found.withColumn("trie", trie).withColumn("key", F.row_number().over(Window.partitionBy("trie").orderBy("lang", "phrase")).cast("long") - 1))
-    counts = None
-    for i in range(tries):
-        own = keyed.where(F.col("trie") == i)
-        counted = materialize(own.join(_trie_counts(rows, own), "key").select("lang", "phrase", "n").where(F.col("n") >= least))
-        counts = counted if counts is None else counts.union(counted)
-    return counts
+    counts = []
+    for i in range(0, tries, TRIES_PER_PASS):
+        own = range(i, min(tries, i + TRIES_PER_PASS))
+        shared = {j: documents.sparkSession.sparkContext.broadcast(_trie(keyed.where(F.col("trie") == j))) for j in own}
+        counted = keyed.where(F.col("trie").isin(*own)).join(_trie_counts(rows, shared), ["trie", "key"])
+        counts.append(materialize(counted.select("lang", "phrase", "n").where(F.col("n") >= least)))
+        for trie in shared.values():
+            trie.unpersist()
+    return reduce(DataFrame.union, counts)
 
 
 def word_totals(documents: DataFrame) -> DataFrame:
