@@ -150,3 +150,22 @@ def attack_groups(logins: DataFrame, min_fails: int = MIN_FAILS) -> DataFrame:
     ips = links.join(groups, "user_id").groupBy("group_id").agg(F.count_distinct("ip").alias("ips"))
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("users")).join(ips, "group_id")
     return groups.join(sizes, "group_id").select("user_id", "group_id", "users", "ips")
+
+
+def takeovers(logins: DataFrame, min_fails: int = MIN_FAILS) -> DataFrame:
+    """Users who first get in from an address after failures from there, and had got in from another one before.
+
+    Failures count if no success of the same user and address precedes
+    them.  That is found per (user, address, hour), so a long attack on one
+    account is spread over tasks.
+    """
+    rows = logins.where(F.col("status").isin(FAIL, SUCCESS) & (F.col("ip") != "")).select("user_id", "ip", "status", "ts", "seq")
+    success = F.col("status") == SUCCESS
+    placed = last_marked_before(rows, ["user_id", "ip"], "ts", "seq", success, "got_in")
+    before = F.col("got_in").isNull()
+    pairs = placed.groupBy("user_id", "ip").agg(
+        F.min(F.when(before, F.col("ts"))).alias("first_fail_ts"), F.min(F.when(success, F.struct("ts", "seq"))).alias("success"),
+        F.count_if(before).alias("fails")).where("success is not null")
+    known = rows.where(success).groupBy("user_id").agg(F.min(F.struct("ts", "seq")).alias("first"))
+    found = pairs.where(F.col("fails") >= min_fails).join(known, "user_id").where(F.col("first") < F.col("success"))
+    return found.select("user_id", "ip", "first_fail_ts", F.col("success.ts").alias("success_ts"), "fails")

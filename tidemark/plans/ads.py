@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import ads
+from tidemark.operators import ads, journeys
 from tidemark.sources.tables import read_table
 
 
@@ -40,3 +40,8 @@ def ad_province_runs(spark: SparkSession, base_dir: str) -> DataFrame:
 def ad_click_city_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clicks per ad and day whose city is empty or not usual for their province."""
     return ads.city_anomalies(read_table(spark, base_dir, "ad_click_log"), read_table(spark, base_dir, "province_cities"))
+
+
+def ad_purchase_credit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clicks of every ad within the daily cap, and the shop purchases that followed them."""
+    return journeys.purchase_credit(ads.capped_clicks(_clicks(spark, base_dir)), read_table(spark, base_dir, "user_behavior"))

@@ -51,3 +51,8 @@ def user_risk_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 def login_attack_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accounts and addresses that repeated failed logins connect."""
     return logins.attack_groups(_logins(spark, base_dir))
+
+
+def login_takeovers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts that someone got into from a new address after failed attempts there."""
+    return logins.takeovers(_logins(spark, base_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import sessions
+from tidemark.operators import journeys, sessions
 from tidemark.operators import traffic as tf
 from tidemark.sources.tables import read_table
 
@@ -46,3 +46,8 @@ def category_visitors_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
 def user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each user's visits, separated by 30 minutes without an action."""
     return sessions.user_sessions(_behavior(spark, base_dir))
+
+
+def user_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many of the users who first came on a day are active again on each later day."""
+    return journeys.retention(_behavior(spark, base_dir))
