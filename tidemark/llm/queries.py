@@ -85,7 +85,7 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def resampled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The four fifths of all documents drawn for their likeness to those labelled as good."""
     documents, labels = _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")
-    return resample.resample(documents, documents.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi"))
+    return resample.resample(documents, resample.good_texts(documents, labels.where("quality = 1")))
 
 
 def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:

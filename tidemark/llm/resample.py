@@ -19,6 +19,8 @@ from tidemark.llm.storage import materialize
 
 BUCKETS = 1 << 15
 SHARE = 0.8
+#: Good documents that the target model is fitted on, at most; far more words than the model has buckets.
+MAX_GOOD_ROWS = 200_000
 TEMPERATURE = 0.005
 _BINS = 4096
 
@@ -47,6 +49,15 @@ def ngram_counts(texts: DataFrame) -> np.ndarray:
     return counts
 
 
+def good_texts(documents: DataFrame, good_ids: DataFrame, max_rows: int = MAX_GOOD_ROWS) -> DataFrame:
+    """Documents to fit the target model on: at most ``max_rows`` of ``good_ids``, those with the smallest hash of their id.
+
+    So bounded, the ids are sent to where the texts are, and no text is shuffled.
+    """
+    chosen = good_ids.where("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    return documents.join(F.broadcast(chosen), "doc_id", "left_semi")
+
+
 def weigh(documents: DataFrame, good: DataFrame) -> DataFrame:
     """(doc_id, weight, key): the mean log ratio of each document's n-grams, and the sum with its noise.
 
