@@ -68,6 +68,34 @@ def test_links_count_all_similar_texts(spark, monkeypatch):
     assert {r["links"] for r in got} == {len(texts) - 1} and sum(r["copies"] for r in got) == 4
 
 
+def test_large_groups_of_distant_variants(spark, monkeypatch):
+    """Classes and links equal brute force where most variants of a text are not similar to the group's hubs."""
+    monkeypatch.setattr(similar, "HUBS", 1)
+    monkeypatch.setattr(similar, "BLOCK_TEXTS", 16)
+    base, texts = words(120), []
+    for _ in range(60):
+        text = list(base)
+        for at in random.sample(range(120), random.choice((1, 2, 3, 4))):
+            text[at] = random.choice(VOCABULARY)
+        texts.append(" ".join(text))
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    near = [{b for b, y in enumerate(sets) if x != y and len(x & y) >= 0.8 * len(x | y)} for x in sets]
+    root = list(range(len(texts)))
+    for a, others in enumerate(near):
+        for b in others:
+            root = [root[a] if r == root[b] else r for r in root]
+    got = {r["doc_id"]: r for r in similar.join_similar(documents(spark, texts)).collect()}
+    assert [got[i]["links"] for i in range(len(texts))] == [len(x) for x in near]
+    assert all((got[a]["class_id"] == got[b]["class_id"]) == (root[a] == root[b]) for a, b in combinations(range(len(texts)), 2))
+
+
+def test_good_texts_are_bounded(spark):
+    table = documents(spark, [" ".join(words(5)) for _ in range(30)])
+    ids = table.where("doc_id < 20").select("doc_id")
+    chosen = {r["doc_id"] for r in resample.good_texts(table, ids.union(ids), 7).collect()}
+    assert len(chosen) == 7 and max(chosen) < 20 and resample.good_texts(table, ids).count() == 20
+
+
 def test_line_runs(spark):
     texts = ["a\nb\nc\nd", "x\nb\n\nc\ny", "b", None, "", "q\nq\nq\nq"]
     got = {r["doc_id"]: (r["text"], r["n_removed"], r["row_id"]) for r in linededup.dedup_lines(documents(spark, texts)).collect()}

@@ -1,17 +1,20 @@
 """Join documents whose sets of five-word runs are similar, by MinHash prefixes and exact verification.
 
 Every text has a MinHash signature in each of TREES trees.  Documents match where they share a prefix of one; its length
-is the greatest that finds similar pairs at the wanted recall.  All pairs of different texts that share a prefix are
-compared, block against block; equal texts are compared once.
+is the greatest that finds similar pairs at the wanted recall.  Equal texts are compared once, for all of them.
+
+Texts that share a prefix are first compared with a few of their number, which joins most of a class.  Where some stay
+apart, the whole group is compared, block against block.  Only links that join something are written, never all pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm import textscan
@@ -23,8 +26,11 @@ SIMILARITY = 0.8
 TREES = 32
 DEPTH = 12
 RECALL = 0.995
-BLOCK_TEXTS = 256
-BLOCK_BYTES = 1 << 20
+#: Texts of a group that all its others are compared with first; smaller groups are done after that.
+HUBS = 8
+#: What one task compares with as much again.
+BLOCK_TEXTS = 1024
+BLOCK_BYTES = 2 << 20
 
 
 def matched_prefix(similarity: float = SIMILARITY, recall: float = RECALL, trees: int = TREES, depth: int = DEPTH) -> int:
@@ -80,18 +86,81 @@ def _shingles(texts: pa.Array) -> pa.Array:
     return pa.array(sets, pa.list_(pa.int64()))
 
 
-def _pairs(shared: DataFrame) -> DataFrame:
-    """(a, b, cell) for all pairs of texts that share a prefix, each once, from rows (key, id, bytes).
-
-    The members of a prefix are dealt into blocks, and a cell holds the pairs of two blocks, so that neither a common
-    prefix nor long texts make one task large.
-    """
+def _dealt(members: DataFrame, key: str) -> DataFrame:
+    """Add ``n``, the size of each text's group, and deal groups of two and more into blocks."""
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("bytes") / BLOCK_BYTES)).cast("int")
-    sizes = shared.groupBy("key").agg(F.count("*").alias("n"), blocks.alias("blocks")).where("n > 1")
-    dealt = materialize(shared.join(sizes, "key").select("key", "id", "blocks", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block")))
-    others = dealt.select("key", F.col("id").alias("b"), F.col("block").alias("of_b"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    both = dealt.withColumnRenamed("id", "a").join(others, ["key", "block"]).where("a < b")
-    return both.groupBy("a", "b").agg(F.min(F.struct("key", "block", "of_b")).alias("cell"))
+    sizes = members.groupBy(key).agg(F.count("*").alias("n"), blocks.alias("blocks")).where("n > 1")
+    return members.join(sizes, key).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+
+
+def _hub_pairs(dealt: DataFrame) -> DataFrame:
+    """(a, b, cell) for the pairs of each text with the hubs of its groups, each pair once."""
+    order = Window.partitionBy("key").orderBy(F.xxhash64("id"), "id")
+    hubs = dealt.select("key", "id", "blocks", F.row_number().over(order).alias("place")).where(F.col("place") <= HUBS)
+    hubs = hubs.select("key", F.col("id").alias("hub"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    both = dealt.select("key", "id", "block").join(hubs, ["key", "block"]).where("id <> hub")
+    return both.groupBy(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).agg(F.min(F.struct("key", "block")).alias("cell"))
+
+
+def _cells(dealt: DataFrame, key: str, sets: DataFrame) -> DataFrame:
+    """One row for any two blocks of a group, and for each with itself, with the ``members`` of both."""
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    placed = dealt.join(sets, "id").select(key, "id", "root", "block", "shingles", other)
+    return placed.groupBy(key, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).agg(
+        F.collect_list(F.struct("block", "id", "root", "shingles")).alias("members"))
+
+
+def _neighbours(members: pa.StructArray, similarity: float) -> Iterator[tuple[int, np.ndarray]]:
+    """Each text of a cell with the later ones that are similar; of two blocks, only pairs across them are compared."""
+    block, sets = members.field("block").to_numpy(), members.field("shingles")
+    order = np.argsort(block, kind="stable")
+    sets, block = sets.take(pa.array(order)), block[order]
+    size = sets.value_lengths().to_numpy().astype(np.int64)
+    codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)[1]
+    starts = np.concatenate(([0], np.cumsum(size)))
+    second = int(np.searchsorted(block, block[-1])) if block[0] != block[-1] else 0
+    held = np.zeros(len(codes), bool)
+    for one in range(second or len(block) - 1):
+        first, own = second or one + 1, codes[starts[one] : starts[one + 1]]
+        held[own] = True
+        shared = np.add.reduceat(held[codes[starts[first] :]], starts[first:-1] - starts[first], dtype=np.int64)
+        held[own] = False
+        yield order[one], order[first + np.flatnonzero(shared >= similarity * (size[one] + size[first:] - shared))]
+
+
+def _joining(similarity: float):
+    """A column of links between a cell's similar texts that join different roots, no more than it takes."""
+
+    def joining(cells: pa.Array) -> pa.Array:
+        out = []
+        for cell in cells:
+            ids, root, found = cell.values.field("id").to_numpy(), cell.values.field("root").to_numpy().copy(), []
+            for one, others in _neighbours(cell.values, similarity):
+                for other in others[np.unique(root[others], return_index=True)[1]]:
+                    if root[other] != root[one]:
+                        found.append({"a": ids[one], "b": ids[other]})
+                        root[root == root[other]] = root[one]
+            out.append(found)
+        return pa.array(out, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+
+    return F.arrow_udf(joining, "array<struct<a: long, b: long>>")
+
+
+def _counting(similarity: float):
+    """A column of how many similar texts each text of a cell meets there."""
+
+    def counting(cells: pa.Array) -> pa.Array:
+        out = []
+        for cell in cells:
+            ids = cell.values.field("id").to_numpy()
+            links = np.zeros(len(ids), np.int64)
+            for one, others in _neighbours(cell.values, similarity):
+                links[one] += len(others)
+                links[others] += 1
+            out.append([{"id": i, "links": n} for i, n in zip(ids, links)])
+        return pa.array(out, pa.list_(pa.struct([("id", pa.int64()), ("links", pa.int64())])))
+
+    return F.arrow_udf(counting, "array<struct<id: long, links: long>>")
 
 
 def _similar(similarity: float):
@@ -133,41 +202,66 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     return members.join(wanted, "cell").select(F.inline(_similar(similarity)("members", "pairs")))
 
 
-def similar_classes(rows: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
-    """(row_id, class_id, copies, links) for every row of keyed documents.
+class Classes(NamedTuple):
+    """``rows``: (row_id, content) of all documents.  ``texts``: (content, id, n, bytes, root) of different texts with
+    words, ``id`` being the first row with a text and ``root`` the first of its class.  ``sets``: (id, shingles) of those that share a prefix."""
 
-    ``copies`` counts the other rows with the same set of word runs, ``links`` the different
-    texts that are similar to its own.  ``class_id`` is the smallest row_id that links or copies lead to.  Texts without words stand alone.
-    """
+    rows: DataFrame
+    texts: DataFrame
+    sets: DataFrame
+
+
+def find_classes(rows: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> Classes:
+    """Group keyed documents whose texts a chain of similar texts connects."""
     sketch = _sketch(TREES, matched_prefix(similarity, recall))
     made = materialize(rows.select("row_id", F.octet_length("doc.text").alias("bytes"), sketch("doc.text").alias("s")).select("row_id", "bytes", "s.*"))
-    own = made.select("row_id", "content")
-    texts = materialize(own.where("content is not null").groupBy("content").agg(F.min("row_id").alias("id"), F.count("*").alias("n")))
+    texts = materialize(made.where("content is not null").groupBy("content").agg(F.min("row_id").alias("id"), F.count("*").alias("n"), F.max("bytes").alias("bytes")))
     firsts = made.join(texts.select(F.col("id").alias("row_id")), "row_id", "left_semi").withColumnRenamed("row_id", "id")
     keys = firsts.select("id", "bytes", F.posexplode("keys").alias("tree", "key")).select("id", "bytes", F.xxhash64("tree", "key").alias("key"))
-    pairs = materialize(_pairs(keys))
-    compared = rows.join(pairs.select(F.explode(F.array("a", "b")).alias("row_id")).distinct(), "row_id", "left_semi")
+    dealt = materialize(_dealt(keys, "key"))
+    compared = rows.join(dealt.select(F.col("id").alias("row_id")).distinct(), "row_id", "left_semi")
     sets = materialize(compared.select(F.col("row_id").alias("id"), F.arrow_udf(_shingles, "array<long>")("doc.text").alias("shingles")))
-    links = materialize(_verified(pairs, sets, similarity))
+
+    links = materialize(_verified(materialize(_hub_pairs(dealt)), sets, similarity))
     roots = components(links)
+    # In groups larger than the hubs and one more, some pairs are still to be compared, unless all are in one class by now.
+    placed = dealt.where(F.col("n") > HUBS + 1).join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    apart = placed.groupBy("key").agg(F.min("root").alias("first"), F.max("root").alias("last")).where("first < last").select("key")
+    more = materialize(_cells(placed.join(apart, "key", "left_semi"), "key", sets).select(F.inline(_joining(similarity)("members"))))
+    if not more.isEmpty():
+        roots = components(links.union(more))
+    return Classes(made.select("row_id", "content"), materialize(texts.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))), sets)
 
-    counts = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
-    classes = texts.join(roots, "id", "left").join(counts, "id", "left").select("content", F.coalesce("root", "id").alias("class_id"), "n", "links")
-    return own.join(classes, "content", "left").select(
-        "row_id", F.coalesce("class_id", "row_id").alias("class_id"), (F.coalesce("n", F.lit(1)) - 1).alias("copies"), F.coalesce("links", F.lit(0)).alias("links"))
+
+def count_links(classes: Classes, similarity: float = SIMILARITY) -> DataFrame:
+    """(id, links): how many different texts are similar to each text of a class of several.
+
+    Similar texts are always in one class, so each class is compared with itself, in blocks; only sums leave a task.
+    """
+    members = _dealt(classes.texts.select("id", "bytes", "root"), "root")
+    met = _cells(members, "root", classes.sets).select(F.inline(_counting(similarity)("members")))
+    return met.groupBy("id").agg(F.sum("links").alias("links"))
 
 
 def join_similar(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """One row per document: doc_id, class_id (the doc_id of the first document of its class), class_row, copies and links."""
+    """One row per document: doc_id, class_id (the doc_id of the first document of its class), class_row, copies and links.
+
+    ``copies`` counts the other rows with the same set of word runs, ``links`` the different texts that are similar to
+    its own.  Texts without words stand alone.
+    """
     rows = keyed(documents)
-    classes = similar_classes(rows, similarity)
+    classes = find_classes(rows, similarity)
+    texts = classes.texts.join(count_links(classes, similarity), "id", "left").select("content", "root", "n", "links")
+    found = classes.rows.join(texts, "content", "left").select(
+        "row_id", F.coalesce("root", "row_id").alias("class_row"), (F.coalesce("n", F.lit(1)) - 1).alias("copies"), F.coalesce("links", F.lit(0)).alias("links"))
     ids = rows.select("row_id", F.col("doc.doc_id").alias("doc_id"))
-    return classes.join(ids, "row_id").join(ids.selectExpr("row_id as class_row", "doc_id as class_doc"), F.col("class_id") == F.col("class_row")).select(
-        "doc_id", F.col("class_doc").alias("class_id"), "class_row", "copies", "links")
+    return found.join(ids, "row_id").join(ids.selectExpr("row_id as class_row", "doc_id as class_id"), "class_row").select(
+        "doc_id", "class_id", "class_row", "copies", "links")
 
 
 def drop_similar(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Keep the first document of every class, with all its columns; documents without words are all kept."""
     rows = keyed(documents)
-    firsts = similar_classes(rows, similarity).where("class_id = row_id").select("row_id")
-    return rows.join(firsts, "row_id", "left_semi").select("doc.*")
+    classes = find_classes(rows, similarity)
+    firsts = classes.texts.where("id = root").select(F.col("id").alias("row_id"))
+    return rows.join(firsts.union(classes.rows.where("content is null").select("row_id")), "row_id", "left_semi").select("doc.*")
