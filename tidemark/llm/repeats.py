@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import textscan
-from tidemark.llm.storage import materialize
+from tidemark.llm.storage import materialize, passing_tables
 
 LENGTH = 400
 STEP = 23
@@ -123,37 +123,37 @@ _STRINGS = "around long, part int, core long, whole long, low int, high int"
 
 def repeated_starts(rows: DataFrame, length: int = LENGTH) -> DataFrame:
     """(row_id, spans): byte ranges of the texts of (row_id, text) that repeated strings of ``length`` cover."""
-    spots = materialize(rows.where(F.octet_length("text") >= length).select("row_id", "text").mapInArrow(_find_anchors(length), _SPOTS))
-    # First interval: all strings around an anchor.  Equal surroundings form one class; a seed with several needs a closer look.
-    classes = spots.groupBy("seed", "around").agg(F.count("*").alias("n"), F.min(F.struct("row_id", "at", "left", "right")).alias("one"))
-    classes = materialize(classes)
-    several = classes.groupBy("seed").agg(F.count("*").alias("classes")).where("classes > 1").select("seed")
-    looked = classes.where("n = 1").join(several, "seed", "left_semi").select("around")
-    partners = classes.join(several, "seed", "left_semi").select("around", "one.*")
-    by_row = partners.groupBy("row_id").agg(F.collect_list(F.struct("around", "at", "left", "right")).alias("spots"))
-    kind = "array<struct<around: long, left: int, bytes: binary>>"
-    near = materialize(rows.join(by_row, "row_id").select(F.explode(F.arrow_udf(_surroundings, kind)("text", "spots")).alias("s")).select("s.*"))
-
-    parts = materialize(near.mapInArrow(_strings(length, False), _STRINGS))
-    groups = parts.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min("around").alias("one"), F.first("part").alias("part"))
-    groups = materialize(groups)
-    open_cores = groups.groupBy("core").agg(F.count("*").alias("wholes")).where("wholes > 1").select("core")
-    singles = groups.join(open_cores, "core", "left_semi").select(F.col("one").alias("around"), "part", "whole")
-    strings = near.join(singles, "around").select("around", "left", "bytes", "part", "whole").mapInArrow(_strings(length, True), _STRINGS)
-    strings = materialize(strings.select("core", "whole", F.expr(f"shiftleft(1, low - part * {STEP})").alias("mask")))
-    again = strings.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
-    # Back to all members: a mask of repeated starts for each interval, then for all surroundings and texts that have it.
-    found = strings.join(again, "core", "left_semi").select("whole", "mask")
-    found = found.union(groups.where("n > 1").selectExpr("whole", f"{(1 << STEP) - 1} as mask")).groupBy("whole").agg(F.bit_or("mask").alias("mask"))
-    valid = F.expr(f"shiftleft(shiftleft(1, high - low + 1) - 1, low - part * {STEP})")
-    masks = parts.join(found, "whole").select("around", F.struct("part", F.col("mask").bitwiseAND(valid).alias("mask")).alias("m"))
-    ranges = masks.join(looked, "around", "left_semi").groupBy("around").agg(F.collect_list("m").alias("m"))
-    ranges = ranges.select("around", F.arrow_udf(_runs, "array<struct<low: int, high: int>>")("m").alias("s"))
-    inside = spots.join(ranges, "around").select("row_id", F.transform("s", lambda s: F.struct(
-        (F.col("at") - s["high"]).alias("start"), (F.col("at") - s["low"] + length).alias("end"))).alias("s"))
-    copied = classes.where("n > 1").select("around").join(spots, "around").where(F.col("left") + F.col("right") >= length).select(
-        "row_id", F.array(F.struct((F.col("at") - F.col("left")).alias("start"), (F.col("at") + F.col("right")).alias("end"))).alias("s"))
-    return inside.union(copied).groupBy("row_id").agg(F.flatten(F.collect_list("s")).alias("spans"))
+    spark = rows.sparkSession
+    with passing_tables(spark) as keep:
+        spots = keep(rows.where(F.octet_length("text") >= length).select("row_id", "text").mapInArrow(_find_anchors(length), _SPOTS))
+        # First interval: all strings around an anchor.  Equal surroundings form one class; a seed with several needs a closer look.
+        classes = keep(spots.groupBy("seed", "around").agg(F.count("*").alias("n"), F.min(F.struct("row_id", "at", "left", "right")).alias("one")))
+        several = classes.groupBy("seed").agg(F.count("*").alias("classes")).where("classes > 1").select("seed")
+        looked = classes.where("n = 1").join(several, "seed", "left_semi").select("around")
+        partners = classes.join(several, "seed", "left_semi").select("around", "one.*")
+        by_row = partners.groupBy("row_id").agg(F.collect_list(F.struct("around", "at", "left", "right")).alias("spots"))
+        kind = "array<struct<around: long, left: int, bytes: binary>>"
+        with passing_tables(spark) as keep_near:
+            near = keep_near(rows.join(by_row, "row_id").select(F.explode(F.arrow_udf(_surroundings, kind)("text", "spots")).alias("s")).select("s.*"))
+            parts = keep(near.mapInArrow(_strings(length, False), _STRINGS))
+            groups = keep(parts.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min("around").alias("one"), F.first("part").alias("part")))
+            open_cores = groups.groupBy("core").agg(F.count("*").alias("wholes")).where("wholes > 1").select("core")
+            singles = groups.join(open_cores, "core", "left_semi").select(F.col("one").alias("around"), "part", "whole")
+            strings = near.join(singles, "around").select("around", "left", "bytes", "part", "whole").mapInArrow(_strings(length, True), _STRINGS)
+            strings = keep(strings.select("core", "whole", F.expr(f"shiftleft(1, low - part * {STEP})").alias("mask")))
+        again = strings.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+        # Back to all members: a mask of repeated starts for each interval, then for all surroundings and texts that have it.
+        found = strings.join(again, "core", "left_semi").select("whole", "mask")
+        found = keep(found.union(groups.where("n > 1").selectExpr("whole", f"{(1 << STEP) - 1} as mask")).groupBy("whole").agg(F.bit_or("mask").alias("mask")))
+        valid = F.expr(f"shiftleft(shiftleft(1, high - low + 1) - 1, low - part * {STEP})")
+        masks = parts.join(found, "whole").select("around", F.struct("part", F.col("mask").bitwiseAND(valid).alias("mask")).alias("m"))
+        ranges = masks.join(looked, "around", "left_semi").groupBy("around").agg(F.collect_list("m").alias("m"))
+        ranges = ranges.select("around", F.arrow_udf(_runs, "array<struct<low: int, high: int>>")("m").alias("s"))
+        inside = spots.join(ranges, "around").select("row_id", F.transform("s", lambda s: F.struct(
+            (F.col("at") - s["high"]).alias("start"), (F.col("at") - s["low"] + length).alias("end"))).alias("s"))
+        copied = classes.where("n > 1").select("around").join(spots, "around").where(F.col("left") + F.col("right") >= length).select(
+            "row_id", F.array(F.struct((F.col("at") - F.col("left")).alias("start"), (F.col("at") + F.col("right")).alias("end"))).alias("s"))
+        return materialize(inside.union(copied).groupBy("row_id").agg(F.flatten(F.collect_list("s")).alias("spans")))
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -181,6 +181,6 @@ def cut_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     Every copy is removed, the first too.  A null text counts as empty; repeated rows are copies of one another.
     """
     rows = materialize(documents.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", "text"))
-    spans = materialize(repeated_starts(rows, length))
+    spans = repeated_starts(rows, length)
     cut = F.arrow_udf(_cut, "struct<n_bytes: long, n_removed: long, n_spans: long, kept: binary>")
     return rows.join(spans, "row_id", "left").select("doc_id", cut("text", "spans").alias("c")).select("doc_id", "c.*")

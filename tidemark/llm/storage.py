@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from tidemark.session import checkpoint_root
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _USUAL_BATCH_BYTES = "67108864b"
 SMALL_BATCH = "4m"
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def small_batches(spark: SparkSession) -> None:
@@ -24,12 +27,40 @@ def small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, SMALL_BATCH)
 
 
+def _write(df: DataFrame, path: str) -> DataFrame:
+    """Write a table and read it back; the shuffle files behind it are of no more use and go at once."""
+    spark = df.sparkSession
+    small_batches(spark)
+    before = spark.conf.get(_DROP_SHUFFLES)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _new_path(spark: SparkSession) -> str:
+    return f"{checkpoint_root(spark)}/tidemark-{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once and read it back, so later steps neither recompute it nor lose it with an executor."""
-    small_batches(df.sparkSession)
-    path = f"{checkpoint_root(df.sparkSession)}/tidemark-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _write(df, _new_path(df.sparkSession))
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function like ``materialize`` whose tables are deleted at the end of the ``with`` block.
+
+    Whatever is made from them must be written before that.
+    """
+    folder = _new_path(spark)
+    try:
+        yield lambda df: _write(df, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def keyed(documents: DataFrame) -> DataFrame:
