@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import textscan
-from tidemark.llm.storage import materialize, passing_tables
+from tidemark.llm.storage import in_ranges, materialize, passing_tables
 
 LENGTH = 400
 STEP = 23
@@ -121,6 +121,12 @@ def _runs(masks: pa.Array) -> pa.Array:
 _STRINGS = "around long, part int, core long, whole long, low int, high int"
 
 
+def _repeated(strings: DataFrame) -> DataFrame:
+    """(whole, mask) of the single strings that occur more than once."""
+    again = strings.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+    return strings.join(again, "core", "left_semi").groupBy("whole").agg(F.bit_or("mask").alias("mask"))
+
+
 def repeated_starts(rows: DataFrame, length: int = LENGTH) -> DataFrame:
     """(row_id, spans): byte ranges of the texts of (row_id, text) that repeated strings of ``length`` cover."""
     spark = rows.sparkSession
@@ -136,14 +142,13 @@ def repeated_starts(rows: DataFrame, length: int = LENGTH) -> DataFrame:
         with passing_tables(spark) as keep_near:
             near = keep_near(rows.join(by_row, "row_id").select(F.explode(F.arrow_udf(_surroundings, kind)("text", "spots")).alias("s")).select("s.*"))
             parts = keep(near.mapInArrow(_strings(length, False), _STRINGS))
-            groups = keep(parts.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min("around").alias("one"), F.first("part").alias("part")))
+            groups = in_ranges(parts, "core", lambda some: some.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min("around").alias("one"), F.first("part").alias("part")), keep)
             open_cores = groups.groupBy("core").agg(F.count("*").alias("wholes")).where("wholes > 1").select("core")
             singles = groups.join(open_cores, "core", "left_semi").select(F.col("one").alias("around"), "part", "whole")
             strings = near.join(singles, "around").select("around", "left", "bytes", "part", "whole").mapInArrow(_strings(length, True), _STRINGS)
             strings = keep(strings.select("core", "whole", F.expr(f"shiftleft(1, low - part * {STEP})").alias("mask")))
-        again = strings.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
         # Back to all members: a mask of repeated starts for each interval, then for all surroundings and texts that have it.
-        found = strings.join(again, "core", "left_semi").select("whole", "mask")
+        found = in_ranges(strings, "core", _repeated, keep)
         found = keep(found.union(groups.where("n > 1").selectExpr("whole", f"{(1 << STEP) - 1} as mask")).groupBy("whole").agg(F.bit_or("mask").alias("mask")))
         valid = F.expr(f"shiftleft(shiftleft(1, high - low + 1) - 1, low - part * {STEP})")
         masks = parts.join(found, "whole").select("around", F.struct("part", F.col("mask").bitwiseAND(valid).alias("mask")).alias("m"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +64,15 @@ def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def in_ranges(table: DataFrame, key: str, step: Callable[[DataFrame], DataFrame], keep: Callable[[DataFrame], DataFrame], ranges: int = 4) -> DataFrame:
+    """Apply ``step``, which groups or joins by ``key``, to one range of the key's hashes after the other.
+
+    Only one range at a time takes up disk for its shuffles; all ranges together hold every row.
+    """
+    part = F.pmod(F.xxhash64(key), F.lit(ranges))
+    return reduce(DataFrame.union, [keep(step(table.where(part == i))) for i in range(ranges)])
+
+
 def keyed(documents: DataFrame) -> DataFrame:
     """Write documents once as ``row_id`` (in table order) and ``doc``, a struct of all their columns.
 
