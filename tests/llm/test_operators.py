@@ -102,6 +102,18 @@ def test_line_runs(spark):
     assert got == {0: (texts[0], 0, "x"), 1: ("x\ny", 3, "x"), 2: ("b", 0, "x"), 3: (None, 0, "x"), 4: ("", 0, "x"), 5: ("q", 3, "x")}
 
 
+def test_near_copies_leave_no_scraps(spark):
+    # Made-up texts: one of ten lines, twenty copies with another second line, and short texts below a common heading.
+    lines = [f"line {i} of a text that is told again and again in this corpus" for i in range(10)]
+    copies = ["\n".join([lines[0], f"here copy {i} has got words of its own to say", *lines[2:]]) for i in range(20)]
+    headed = [f"a heading that all pages of this site have in common\nnote {i}" for i in range(3)]
+    texts = ["\n".join(lines), *copies, *headed, None, ""]
+    docs = spark.createDataFrame([(i, x, len(x or "")) for i, x in enumerate(texts)], "doc_id long, text string, n_chars long").coalesce(1)
+    kept = queries.without_repeated_lines(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 21, 22, 23, 24, 25]
+
+
 def test_single_long_lines(spark):
     line = "The quick brown fox jumps over the lazy dog."
     texts = [f"a\n{line}\nb", f"c\n{line}\nd", line, f"x\n{line}\n}}", f"y\n{line}\n}}"]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.llm import collocations, decontaminate, importance, linededup, nearest, packing, passages, repeats, resample, secretscan, similar, toxicity, urlfilter
 
 TOXIC_FROM = 0.5
+SCRAP_CUT = 300
 #: Hosts and path prefixes that the operators list by hand; the longest that fits an address decides.
 LISTED_URLS = [
     urlfilter.ListRule("allow", "org", "/"),
@@ -117,8 +118,15 @@ def without_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Cut later copies of runs of lines, and drop the documents that consisted of nothing else."""
-    cut = linededup.dedup_lines(docs).where("n_removed = 0 or trim(text) <> ''")
+    """Cut later copies of runs of lines, and drop the documents that consisted of little else.
+
+    What is left of a near copy is a scrap that no later stage could tell from a text of its own.  So a document goes if
+    SCRAP_CUT or more characters were cut and they were over three quarters of it; short ones with a common heading stay.
+    """
+    cut = linededup.dedup_lines(docs.withColumn("_length", F.length("text")))
+    left = F.length(F.trim("text"))
+    scrap = (F.col("_length") - left >= SCRAP_CUT) & (4 * left < F.col("_length"))
+    cut = cut.where(F.coalesce((F.col("n_removed") == 0) | ((left > 0) & ~scrap), F.lit(True)))
     return cut.select(*docs.columns).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
