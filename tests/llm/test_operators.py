@@ -183,6 +183,14 @@ def test_nearest_equals_brute_force(spark):
     assert len(got) == 17 * 20
 
 
+def test_queries_are_not_broadcast_once_per_block(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "BLOCK_ROWS", 20)
+    vectors = np.random.default_rng(2).normal(size=(100, 4)).tolist()
+    found = nearest.nearest(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0)
+    assert len(found.collect()) == 5 * 20
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_url_rules(spark):
     urls = ["http://A.example.org/es/1?x", "https://notexample.org/es/", "http://b.org", "no url", None, "http://bad-shop.net/en/9"]
     pages = spark.createDataFrame([*enumerate(urls), *((i, f"http://{'bad' if i % 2 else 'good'}-{i}.net/") for i in range(100, 200))], "page_id long, url string")
