@@ -32,6 +32,13 @@ def test_recommendations_are_new_to_the_user(spark, sf_small, odd_dir):
     assert journeys.recommendations(spark.createDataFrame([], USER_BEHAVIOR)).isEmpty()
 
 
+def test_users_served_in_parts_get_the_same(spark, sf_small):
+    behavior = spark.read.parquet(f"{sf_small}/user_behavior.parquet").where("user_id % 4 = 0")
+    whole, parts = (journeys.recommendations(behavior, rows_per_part=n) for n in (10**9, behavior.count() // 3))
+    rows = [sorted((r["user_id"], r["rank"], round(r["score"], 9)) for r in df.collect()) for df in (whole, parts)]
+    assert rows[0] == rows[1] and rows[0]
+
+
 def test_takeovers(spark):
     """Made-up logins of users who are attacked from address b."""
     home, tries = ("a", "success"), [("b", "fail")] * 2
