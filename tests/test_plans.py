@@ -5,7 +5,7 @@ the shuffle."""
 import pytest
 
 from tidemark.catalog import jobs
-from tidemark.plans import trending
+from tidemark.plans import trending, weblog
 
 BATCH = sorted(n for n in jobs() if not n.endswith("_stream") and n not in (
     "topic_ingest_landing", "market_channel_stream_updates", "hot_items_changelog"))
@@ -22,6 +22,17 @@ def test_no_pairwise_joins_or_python(spark, sf_small, name):
         assert bad not in plan, f"{name} plans {bad}"
 
 
+DEALT = ["hot_items_sql_views_top5", "hot_urls_top5"]
+
+
+@pytest.mark.parametrize("name", DEALT)
+def test_tasks_grow_in_number_and_not_in_size(spark, sf_small, monkeypatch, name):
+    module = trending if hasattr(trending, name) else weblog
+    monkeypatch.setattr(module, "tasks_for", lambda *_: 37)
+    plan = physical(getattr(module, name)(spark, sf_small))
+    assert ", 37), REPARTITION_BY_NUM" in plan
+
+
 def test_flagship_pushdown_pruning_and_group_limit(spark, sf_small):
     plan = physical(trending.hot_items_top5(spark, sf_small))
     assert "PushedFilters: [IsNotNull(behavior), EqualTo(behavior,pv)]" in plan

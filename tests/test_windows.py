@@ -26,6 +26,8 @@ def test_sliding_counts_and_runs(spark):
     want = _brute(rows, 60, 5)
     got = {(r.k, r.window_end_s): r["count"] for r in sliding_counts(df, "ts", ["k"], 60, 5).collect()}
     assert got == dict(want)
+    shared = sliding_counts(df, "ts", ["k"], 60, 5, tasks=3)
+    assert {(r.k, r.window_end_s): r["count"] for r in shared.collect()} == dict(want)
     runs = sliding_count_runs(df, "ts", ["k"], 60, 5)
     expanded = {(r.k, r.window_end_s): r["count"] for r in expand_runs(runs, ["k"], 5).collect()}
     assert expanded == dict(want)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import leaderboard
 from tidemark.functions.time import event_time, utc_text
+from tidemark.operators.dealing import deal
 from tidemark.operators.ranking import top_n
 from tidemark.operators.windows import sliding_counts
 
@@ -26,15 +27,16 @@ def views(behavior: DataFrame, kind: str | None = VIEW) -> DataFrame:
 
 
 def key_views_sliding(rows: DataFrame, key: str, size_s: int = HOUR, slide_s: int = FIVE_MINUTES,
-                      out_col: str = "views") -> DataFrame:
+                      out_col: str = "views", tasks: int | None = None) -> DataFrame:
     """Rows per ``key`` in every sliding window: ``window_end`` TIMESTAMP, key, count."""
-    counts = sliding_counts(rows, "ts", [key], size_s, slide_s, out_col)
+    counts = sliding_counts(rows, "ts", [key], size_s, slide_s, out_col, tasks)
     return counts.select(event_time("window_end_s").alias("window_end"), key, out_col)
 
 
-def item_views_sliding(behavior: DataFrame, size_s: int = HOUR, slide_s: int = FIVE_MINUTES) -> DataFrame:
+def item_views_sliding(behavior: DataFrame, size_s: int = HOUR, slide_s: int = FIVE_MINUTES,
+                       tasks: int | None = None) -> DataFrame:
     """View count of every item in every sliding window."""
-    return key_views_sliding(views(behavior).select("item_id", "ts"), "item_id", size_s, slide_s)
+    return key_views_sliding(views(behavior).select("item_id", "ts"), "item_id", size_s, slide_s, tasks=tasks)
 
 
 def top_keys(counts: DataFrame, key: str, count_col: str = "views", n: int = 5,
@@ -43,22 +45,25 @@ def top_keys(counts: DataFrame, key: str, count_col: str = "views", n: int = 5,
     return top_n(counts, ["window_end"], [F.col(count_col).desc(), F.col(key).asc()], n, rank_col)
 
 
-def hot_items(behavior: DataFrame, n: int = 5, size_s: int = HOUR, slide_s: int = FIVE_MINUTES) -> DataFrame:
+def hot_items(behavior: DataFrame, n: int = 5, size_s: int = HOUR, slide_s: int = FIVE_MINUTES,
+              tasks: int | None = None) -> DataFrame:
     """Top ``n`` viewed items per sliding window: window_end, rank, item_id, views."""
-    ranked = top_keys(item_views_sliding(behavior, size_s, slide_s), "item_id", n=n)
+    ranked = top_keys(item_views_sliding(behavior, size_s, slide_s, tasks), "item_id", n=n)
     return ranked.select("window_end", F.col("rank").cast("int"), "item_id", "views")
 
 
-def hot_categories(behavior: DataFrame, n: int = 5, size_s: int = HOUR, slide_s: int = FIVE_MINUTES) -> DataFrame:
+def hot_categories(behavior: DataFrame, n: int = 5, size_s: int = HOUR, slide_s: int = FIVE_MINUTES,
+                   tasks: int | None = None) -> DataFrame:
     """Top ``n`` viewed categories per sliding window (views with a category)."""
     rows = views(behavior).where(F.col("category_id").isNotNull()).select("category_id", "ts")
-    ranked = top_keys(key_views_sliding(rows, "category_id", size_s, slide_s), "category_id", n=n)
+    ranked = top_keys(key_views_sliding(rows, "category_id", size_s, slide_s, tasks=tasks), "category_id", n=n)
     return ranked.select("window_end", F.col("rank").cast("int"), "category_id", "views")
 
 
-def hopping_counts(behavior: DataFrame, size_s: int = HOUR, slide_s: int = FIVE_MINUTES) -> DataFrame:
+def hopping_counts(behavior: DataFrame, size_s: int = HOUR, slide_s: int = FIVE_MINUTES,
+                   tasks: int | None = None) -> DataFrame:
     """Rows per item in every hopping window over all behaviours: item_id, window_end, cnt."""
-    counts = key_views_sliding(behavior.select("item_id", "ts"), "item_id", size_s, slide_s, "cnt")
+    counts = key_views_sliding(behavior.select("item_id", "ts"), "item_id", size_s, slide_s, "cnt", tasks)
     return counts.select("item_id", "window_end", "cnt")
 
 
@@ -118,9 +123,8 @@ def item_behavior_daily(behavior: DataFrame, offset_s: int = 8 * 3600) -> DataFr
                  F.count_distinct(F.when(b == "buy", F.col("user_id"))).alias("buyers")))
 
 
-def dedup_behavior(behavior: DataFrame) -> DataFrame:
+def dedup_behavior(behavior: DataFrame, tasks: int | None = None) -> DataFrame:
     """Drop re-sent copies: rows equal in every field but ``seq`` (nulls
-    equal), keeping the first arrival.  A grouped minimum, so copies are
-    collapsed map-side before the shuffle."""
+    equal), keeping the first arrival."""
     keys = ["user_id", "item_id", "category_id", "behavior", "ts"]
-    return behavior.groupBy(*keys).agg(F.min("seq").alias("seq")).select(*keys, "seq")
+    return deal(behavior, tasks, "user_id", "item_id", "ts").groupBy(*keys).agg(F.min("seq").alias("seq")).select(*keys, "seq")

@@ -19,9 +19,10 @@ def with_epoch(requests: DataFrame) -> DataFrame:
     return requests.withColumn("ts_s", F.unix_seconds("ts"))
 
 
-def url_views_sliding(requests: DataFrame, size_s: int = TEN_MINUTES, slide_s: int = TEN_SECONDS) -> DataFrame:
+def url_views_sliding(requests: DataFrame, size_s: int = TEN_MINUTES, slide_s: int = TEN_SECONDS,
+                      tasks: int | None = None) -> DataFrame:
     """Requests per exact URL in every sliding window: url, window_end, views."""
-    counts = sliding_counts(with_epoch(requests).select("url", "ts_s"), "ts_s", ["url"], size_s, slide_s, "views")
+    counts = sliding_counts(with_epoch(requests).select("url", "ts_s"), "ts_s", ["url"], size_s, slide_s, "views", tasks)
     return counts.select("url", event_time("window_end_s").alias("window_end"), "views")
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import floor_div
+from tidemark.operators.dealing import deal
 
 
 def _check(size_s: int, slide_s: int) -> int:
@@ -26,24 +27,25 @@ def _check(size_s: int, slide_s: int) -> int:
 
 
 def pane_counts(df: DataFrame, ts_col: str, keys: Sequence[str], slide_s: int,
-                weight: Column | None = None) -> DataFrame:
+                weight: Column | None = None, tasks: int | None = None) -> DataFrame:
     """Rows (or summed ``weight``) per key and pane ``[p*slide, (p+1)*slide)``."""
     agg = F.count(F.lit(1)) if weight is None else F.sum(weight)
-    return (df.groupBy(*keys, floor_div(ts_col, slide_s).alias("pane"))
-            .agg(agg.cast("long").alias("n")))
+    rows = deal(df.withColumn("pane", floor_div(ts_col, slide_s)), tasks, *keys, "pane")
+    return rows.groupBy(*keys, "pane").agg(agg.cast("long").alias("n"))
 
 
 def sliding_counts(df: DataFrame, ts_col: str, keys: Sequence[str], size_s: int, slide_s: int,
-                   out_col: str = "count") -> DataFrame:
+                   out_col: str = "count", tasks: int | None = None) -> DataFrame:
     """Rows per key in every window of ``size_s`` sliding by ``slide_s``.
 
     Returns ``keys``, ``window_end_s`` (epoch seconds) and ``out_col`` for
     every window holding at least one row.  Computed from the runs of
     :func:`sliding_count_runs`: only pane counts and change points are
     shuffled, and each run is expanded in place, so no (key, window) pair is
-    hash-aggregated.
+    hash-aggregated.  For large tables, ``tasks`` says how many tasks share
+    the work.
     """
-    runs = sliding_count_runs(df, ts_col, keys, size_s, slide_s, out_col)
+    runs = sliding_count_runs(df, ts_col, keys, size_s, slide_s, out_col, tasks)
     return expand_runs(runs, keys, slide_s, out_col)
 
 
@@ -55,7 +57,7 @@ def tumbling_counts(df: DataFrame, ts_col: str, keys: Sequence[str], size_s: int
 
 
 def sliding_count_runs(df: DataFrame, ts_col: str, keys: Sequence[str], size_s: int, slide_s: int,
-                       out_col: str = "count") -> DataFrame:
+                       out_col: str = "count", tasks: int | None = None) -> DataFrame:
     """Sliding-window counts as runs of consecutive windows with equal count.
 
     A pane holding ``c`` rows adds ``c`` to the windows ending at panes
@@ -68,9 +70,10 @@ def sliding_count_runs(df: DataFrame, ts_col: str, keys: Sequence[str], size_s:
     Returns ``keys``, ``first_end_s``, ``last_end_s``, ``windows`` and ``out_col``.
     """
     n = _check(size_s, slide_s)
-    panes = pane_counts(df, ts_col, keys, slide_s)
-    changes = panes.select(*keys, (F.col("pane") + 1).alias("_k"), F.col("n").alias("_d")).unionByName(
-        panes.select(*keys, (F.col("pane") + n + 1).alias("_k"), (-F.col("n")).alias("_d")))
+    panes = pane_counts(df, ts_col, keys, slide_s, tasks=tasks)
+    enters = F.struct((F.col("pane") + 1).alias("_k"), F.col("n").alias("_d"))
+    leaves = F.struct((F.col("pane") + n + 1).alias("_k"), (-F.col("n")).alias("_d"))
+    changes = deal(panes, tasks, *keys).select(*keys, F.inline(F.array(enters, leaves)))
     points = changes.groupBy(*keys, "_k").agg(F.sum("_d").alias("_d")).where(F.col("_d") != 0)
     w = Window.partitionBy(*keys).orderBy("_k")
     runs = points.select(
