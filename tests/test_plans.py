@@ -24,7 +24,8 @@ def test_no_pairwise_joins_or_python(spark, sf_small, name):
 
 DEALT = [
     "hot_items_sql_views_top5", "hot_items_leaderboard", "hot_items_top5", "hot_items_sql_top5",
-    "behavior_hopping_counts", "item_views_sliding", "purchase_funnel", "hot_urls_top5"]
+    "behavior_hopping_counts", "item_views_sliding", "purchase_funnel", "behavior_dedup",
+    "hot_urls_top5"]
 
 
 @pytest.mark.parametrize("name", DEALT)
