@@ -4,12 +4,14 @@ import os
 import random
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, linededup, nearest, packing, passages, queries, repeats, resample, similar, toxicity, urlfilter
+from tidemark.llm import decontaminate, linededup, nearest, packing, passages, queries, repeats, resample, similar, storage, toxicity, urlfilter
+from tidemark.session import checkpoint_root
 
 random.seed(5)
 VOCABULARY = ["".join(random.choice("abcdefghij") for _ in range(5)) for _ in range(2000)]
@@ -41,6 +43,26 @@ def test_repeats_equal_brute_force(spark):
         assert got[i]["n_removed"] == gone.sum() and got[i]["n_spans"] == (np.diff(gone.astype(int), prepend=0) == 1).sum()
 
 
+def test_repeats_keep_few_tables_at_a_time(spark, monkeypatch):
+    """What is cut from the surroundings of repeats never lies on disk as a whole."""
+    base = words(400)
+    texts = [" ".join(base[:i] + words(1) + base[i + 1 :]) for i in range(0, 400, 2)]
+    root, write, sizes = Path(checkpoint_root(spark).removeprefix("file:")), storage._write, []
+
+    def size():
+        return sum(f.stat().st_size for f in root.rglob("*.parquet"))
+
+    def measured(df, path):
+        table = write(df, path)
+        sizes.append(size())
+        return table
+
+    before = size()
+    monkeypatch.setattr(storage, "_write", measured)
+    repeats.cut_repeats(documents(spark, texts)).count()
+    assert 4 * (max(sizes) - before) < 3 * sum(map(len, texts))
+
+
 def test_similar_classes_equal_brute_force(spark):
     texts = ODD + ODD[3:]
     for _ in range(15):
