@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, linededup, nearest, packing, passages, queries, repeats, resample, similar, storage, toxicity, urlfilter
+from tidemark.llm import decontaminate, graph, linededup, nearest, packing, passages, queries, repeats, resample, similar, storage, toxicity, urlfilter
 from tidemark.session import checkpoint_root
 
 random.seed(5)
@@ -90,6 +90,20 @@ def test_links_count_all_similar_texts(spark, monkeypatch):
     assert {r["links"] for r in got} == {len(texts) - 1} and sum(r["copies"] for r in got) == 4
 
 
+def test_near_copies_are_joined_by_few_links(spark, monkeypatch):
+    base, rows = words(200), []
+
+    def counted(df):
+        table = storage.materialize(df)
+        rows.append(table.count())
+        return table
+
+    monkeypatch.setattr(graph, "materialize", counted)
+    texts = [" ".join(base[:i] + words(1) + base[i + 1 :]) for i in range(0, 200, 2)]
+    assert {r["class_row"] for r in similar.join_similar(documents(spark, texts)).select("class_row").collect()} == {0}
+    assert len(texts) <= max(rows) <= 4 * len(texts)
+
+
 def test_large_groups_of_distant_variants(spark, monkeypatch):
     """Classes and links equal brute force where most variants of a text are not similar to the group's hubs."""
     monkeypatch.setattr(similar, "HUBS", 1)
