@@ -207,6 +207,13 @@ def test_passages_with_many_changed_words(spark):
     assert len(got & {(i + 1, i) for i in range(0, 80, 2)}) >= 36 and all(a == b + 1 for a, b in got)
 
 
+def test_passage_of_one_repeated_word(spark):
+    """The texts are made up; a word said again and again matches at each of its places."""
+    texts = [" ".join(words(30) + ["again"] * 70 + words(30)) for _ in range(3)]
+    got = passages.shared_passages(documents(spark, texts)).collect()
+    assert {(r["doc_id"], r["end"] - r["start"], r["identity"]) for r in got} == {(1, 70, 1.0), (2, 70, 1.0)}
+
+
 def test_nearest_equals_brute_force(spark):
     vectors = np.random.default_rng(1).normal(size=(300, 8)).tolist()
     rows = list(enumerate(vectors + [vectors[0]] * 30)) + [(900, None), (920, [0.0] * 8), (940, [float("nan")] * 8), (960, [None] * 8)]
