@@ -197,6 +197,29 @@ def test_passage_put_together_from_two_documents(spark):
     assert {(r["doc_id"], r["of_doc_id"], r["end"] - r["start"], r["identity"]) for r in got} == {(3, 2, 80, 1.0)}
 
 
+def test_unchanged_passage_whose_ends_stood_together_before(spark):
+    """Both ends of the passage also stand in earlier texts, around other words, and its middle in one more."""
+    start, middle, end = words(18), words(20), words(18)
+    parts = [start + words(20) + end, words(18) + middle + words(18), start + words(20) + end, start + middle + end, start + words(20) + end, start + middle + end]
+    got = passages.shared_passages(documents(spark, [" ".join(words(40) + p + words(40)) for p in parts])).collect()
+    assert {(r["doc_id"], r["of_doc_id"], r["end"] - r["start"], r["identity"]) for r in got} == {(5, 3, 56, 1.0)}
+
+
+def test_copies_with_changes_are_compared_with_few_texts(spark, monkeypatch):
+    """Work grows with the number of near copies, not with its square."""
+    base, compared, step = words(150), [], passages.in_ranges
+
+    def counted(*args):
+        done = step(*args)
+        compared.append(done.count())
+        return done
+
+    monkeypatch.setattr(passages, "in_ranges", counted)
+    texts = [" ".join(random.choice(VOCABULARY) if random.random() < 0.06 else w for w in base) for _ in range(200)]
+    got = passages.shared_passages(documents(spark, texts)).collect()
+    assert {r["doc_id"] for r in got} == set(range(1, 200)) and compared[0] < 200 * 8
+
+
 def test_passages_with_many_changed_words(spark):
     texts = []
     for _ in range(40):
